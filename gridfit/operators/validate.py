@@ -27,9 +27,9 @@ ERROR_ORDER = ("BAD_VALUE", "BAD_INDEX", "MISSING_CELL", "BAD_ROW", "BAD_COLUMN"
                "ENTRANCE_COUNT", "EXIT_COUNT")
 
 
-def _position_level(cells: DataFrame) -> DataFrame:
-    """Combine rows per (maze_id, pos); keeps what the maze-level checks need."""
-    return cells.groupBy("maze_id", "pos").agg(
+def _position_level(cells: DataFrame, keys: list[str]) -> DataFrame:
+    """Combine rows per (maze, pos); keeps what the maze-level checks need."""
+    return cells.groupBy(*keys, "pos").agg(
         F.count(F.lit(1)).alias("cnt"),
         F.bool_or(C.bad_value("border", "role")).alias("bad"),
         F.bool_and(F.col("cell_idx") == F.col("pos")).alias("idx_eq"),
@@ -42,8 +42,8 @@ def _position_level(cells: DataFrame) -> DataFrame:
     )
 
 
-def _maze_level(pc: DataFrame) -> DataFrame:
-    m = pc.groupBy("maze_id").agg(
+def _maze_level(pc: DataFrame, keys: list[str]) -> DataFrame:
+    m = pc.groupBy(*keys).agg(
         F.sum("cnt").alias("n"),
         F.count(F.lit(1)).alias("n_pos"),
         F.bool_or("bad").alias("bad"),
@@ -61,7 +61,7 @@ def _maze_level(pc: DataFrame) -> DataFrame:
              .withColumn("area", F.try_multiply("width", "height")))
 
 
-def _grid_failures(pc: DataFrame, dims: DataFrame) -> DataFrame:
+def _grid_failures(pc: DataFrame, dims: DataFrame, keys: list[str]) -> DataFrame:
     """First position below width*height whose row or column is wrong, per maze.
 
     Only meaningful when positions are unique (the index check passed), so the
@@ -70,28 +70,30 @@ def _grid_failures(pc: DataFrame, dims: DataFrame) -> DataFrame:
     p = F.col("pos")
     w = F.col("width")
     inside = (p >= 0) & (p < F.coalesce(F.col("area"), F.lit(2**62).cast("bigint")))
-    joined = pc.select("maze_id", "pos", "row_idx", "col_idx").join(dims, "maze_id")
+    joined = pc.select(*keys, "pos", "row_idx", "col_idx").join(dims, keys)
     err = (F.when(F.col("row_idx") != F.expr("pos div width"), F.lit("BAD_ROW"))
             .when(F.col("col_idx") != F.expr("pos % width"), F.lit("BAD_COLUMN")))
     guarded = F.when(inside & (w > 0), err)
     return (joined.withColumn("err", guarded)
                   .where(F.col("err").isNotNull())
-                  .groupBy("maze_id")
+                  .groupBy(*keys)
                   .agg(F.min(F.struct("pos", "err")).alias("g")))
 
 
-def maze_verdicts(cells: DataFrame) -> DataFrame:
+def maze_verdicts(cells: DataFrame, keys: list[str] | None = None) -> DataFrame:
     """Per maze: the measured facts and the first failing check.
 
-    Columns: maze_id, n, width, height, area, n_entrances, n_exits, error, bad_pos,
+    ``keys`` name a maze (default ``maze_id``; file versions use maze_id and modified_at).
+    Columns: keys, n, width, height, area, n_entrances, n_exits, error, bad_pos,
     surplus_cells, valid.
     """
-    pc = _position_level(cells)
-    m = _maze_level(pc)
+    keys = keys or ["maze_id"]
+    pc = _position_level(cells, keys)
+    m = _maze_level(pc, keys)
     # Areas can overflow for hostile coordinates; a null area is larger than any row count.
     grid = _grid_failures(pc, m.where("index_ok and not bad")
-                               .select("maze_id", "width", "area"))
-    v = m.join(grid, "maze_id", "left")
+                               .select(*keys, "width", "area"), keys)
+    v = m.join(grid, keys, "left")
     n, area = F.col("n"), F.col("area")
     # With unique positions 0..n-1, the first missing grid position is n, and any row or
     # column failure lies below it.
@@ -107,7 +109,7 @@ def maze_verdicts(cells: DataFrame) -> DataFrame:
     surplus = F.when(~structural,
                      F.coalesce(F.greatest(F.lit(0).cast("bigint"), n - area), F.lit(0)))
     return v.select(
-        "maze_id", "n", "width", "height", "area", "n_entrances", "n_exits",
+        *keys, "n", "width", "height", "area", "n_entrances", "n_exits",
         error.alias("error"),
         F.when(~structural & grid_err.isNotNull(), grid_pos).alias("bad_pos"),
         surplus.cast("bigint").alias("surplus_cells"),
@@ -147,7 +149,7 @@ def split_mazes(cells: DataFrame, verdicts: DataFrame | None = None) -> tuple[Da
 
 def check_indices(cells: DataFrame) -> DataFrame:
     """Per maze: ``n_rows`` and ``ok`` when pos and cell_idx both run 0..n-1, each once."""
-    m = _maze_level(_position_level(cells))
+    m = _maze_level(_position_level(cells, ["maze_id"]), ["maze_id"])
     return m.select("maze_id", F.col("n").alias("n_rows"), F.col("index_ok").alias("ok"))
 
 
@@ -183,7 +185,7 @@ def check_grid(cells: DataFrame) -> DataFrame:
     missing = (dims.join(lowest, "maze_id", "left").join(first_gap, "maze_id", "left")
                .select("maze_id", F.when(F.coalesce(F.col("lo") > 0, F.lit(True)), F.lit(0))
                        .otherwise(F.col("gap")).alias("miss")))
-    bad = _grid_failures(at, dims.select("maze_id", "width", "area"))
+    bad = _grid_failures(at, dims.select("maze_id", "width", "area"), ["maze_id"])
     out = dims.join(missing, "maze_id", "left").join(bad, "maze_id", "left")
     area_ok = F.coalesce(F.col("area"), F.lit(2**62).cast("bigint"))
     miss = F.when((F.col("width") > 0) & (F.col("height") > 0) & (F.col("miss") < area_ok),
