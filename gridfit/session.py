@@ -33,12 +33,17 @@ def work_dir(spark: SparkSession) -> str:
     """The shared folder named by the session's checkpoint directory.
 
     Jobs that cut lineage or stage intermediate tables write below it, so that a lost
-    executor never takes data with it. Raises when the session names no folder.
+    executor never takes data with it. A cluster session must name one
+    (``spark.checkpoint.dir``); only a local-mode session without one gets a fresh
+    folder of its own, since there every task shares the machine's disk.
     """
-    path = spark.sparkContext.getCheckpointDir()
+    sc = spark.sparkContext
+    path = sc.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
     if not path:
-        path = spark.conf.get("spark.checkpoint.dir", None)
-    if not path:
-        raise RuntimeError("set spark.checkpoint.dir (or sparkContext.setCheckpointDir) "
-                           "to a folder shared by all executors")
-    return path.rstrip("/")
+        if not sc.master.startswith("local"):
+            raise RuntimeError("set spark.checkpoint.dir to a folder shared by all executors")
+        import tempfile
+        path = tempfile.mkdtemp(prefix="gridfit-")
+    if not sc.getCheckpointDir():
+        sc.setCheckpointDir(path)
+    return (sc.getCheckpointDir() or path).rstrip("/")

@@ -50,8 +50,10 @@ def _norm(v, digits):
 
 
 def normalize_rows(rows, digits=6):
-    out = [tuple(_norm(x, digits) for x in r) for r in rows]
-    return sorted(out, key=lambda r: tuple((x is None, str(type(x)), str(x)) for x in r))
+    """Rows sorted by a rounded key; the rows keep full precision for comparison."""
+    keyed = [(tuple(_norm(x, digits) for x in r), tuple(_norm(x, 15) for x in r)) for r in rows]
+    keyed.sort(key=lambda kr: tuple((x is None, str(type(x)), str(x)) for x in kr[0]))
+    return [r for _, r in keyed]
 
 
 def spark_rows(df):
