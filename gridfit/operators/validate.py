@@ -22,6 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gridfit.functions import cells as C
+from gridfit.operators.blocks import join_by_block
 
 ERROR_ORDER = ("BAD_VALUE", "BAD_INDEX", "MISSING_CELL", "BAD_ROW", "BAD_COLUMN",
                "ENTRANCE_COUNT", "EXIT_COUNT")
@@ -70,7 +71,8 @@ def _grid_failures(pc: DataFrame, dims: DataFrame, keys: list[str]) -> DataFrame
     p = F.col("pos")
     w = F.col("width")
     inside = (p >= 0) & (p < F.coalesce(F.col("area"), F.lit(2**62).cast("bigint")))
-    joined = pc.select(*keys, "pos", "row_idx", "col_idx").join(dims, keys)
+    joined = join_by_block(pc.select(*keys, "pos", "row_idx", "col_idx"), dims,
+                           F.col("span"), keys)
     err = (F.when(F.col("row_idx") != F.expr("pos div width"), F.lit("BAD_ROW"))
             .when(F.col("col_idx") != F.expr("pos % width"), F.lit("BAD_COLUMN")))
     guarded = F.when(inside & (w > 0), err)
@@ -92,7 +94,7 @@ def maze_verdicts(cells: DataFrame, keys: list[str] | None = None) -> DataFrame:
     m = _maze_level(pc, keys)
     # Areas can overflow for hostile coordinates; a null area is larger than any row count.
     grid = _grid_failures(pc, m.where("index_ok and not bad")
-                               .select(*keys, "width", "area"), keys)
+                               .select(*keys, "width", "area", F.col("n").alias("span")), keys)
     v = m.join(grid, keys, "left")
     n, area = F.col("n"), F.col("area")
     # With unique positions 0..n-1, the first missing grid position is n, and any row or
@@ -134,8 +136,8 @@ def valid_cells(cells: DataFrame, dims: DataFrame | None = None) -> DataFrame:
     """
     if dims is None:
         dims = valid_dimensions(cells)
-    return (cells.join(dims, "maze_id")
-                 .where(F.col("pos") < F.col("n_cells")))
+    return (join_by_block(cells, dims, F.col("n_cells"))
+            .where(F.col("pos") < F.col("n_cells")))
 
 
 def split_mazes(cells: DataFrame, verdicts: DataFrame | None = None) -> tuple[DataFrame, DataFrame]:
@@ -185,7 +187,9 @@ def check_grid(cells: DataFrame) -> DataFrame:
     missing = (dims.join(lowest, "maze_id", "left").join(first_gap, "maze_id", "left")
                .select("maze_id", F.when(F.coalesce(F.col("lo") > 0, F.lit(True)), F.lit(0))
                        .otherwise(F.col("gap")).alias("miss")))
-    bad = _grid_failures(at, dims.select("maze_id", "width", "area"), ["maze_id"])
+    spans = present.groupBy("maze_id").agg((F.max("pos") + 1).alias("span"))
+    bad = _grid_failures(at, dims.join(spans, "maze_id").select("maze_id", "width", "area", "span"),
+                         ["maze_id"])
     out = dims.join(missing, "maze_id", "left").join(bad, "maze_id", "left")
     area_ok = F.coalesce(F.col("area"), F.lit(2**62).cast("bigint"))
     miss = F.when((F.col("width") > 0) & (F.col("height") > 0) & (F.col("miss") < area_ok),
