@@ -32,6 +32,15 @@ BUCKETS = 16
 FILE_KEYS = ["maze_id", "modified_at"]
 
 
+def default_out(spark: SparkSession, job: str, source_dir: str) -> str:
+    """A folder for ``job``'s tables and checkpoint, one per source folder, so a rerun on
+    the same source resumes and another source never picks up a foreign checkpoint."""
+    import hashlib
+
+    tag = hashlib.sha1(source_dir.rstrip("/").encode()).hexdigest()[:12]
+    return f"{work_dir(spark)}/{job}/{tag}"
+
+
 def _bucket(col: str, buckets: int = BUCKETS):
     return F.pmod(F.xxhash64(F.col(col)), F.lit(buckets)).cast("int").alias("bucket")
 
@@ -160,7 +169,7 @@ def _stage_batch(files: DataFrame, stage: str) -> tuple[DataFrame, DataFrame]:
 def stream_ingest_maze_files(spark: SparkSession, data_dir: str,
                              out_dir: str | None = None) -> DataFrame:
     """Stream the maze file table of ``data_dir`` through the ingest."""
-    out = (out_dir or f"{work_dir(spark)}/stream_ingest_maze_files").rstrip("/")
+    out = (out_dir or default_out(spark, "stream_ingest_maze_files", data_dir)).rstrip("/")
     return ingest_stream(spark, data_dir, out, "maze_files*.parquet")
 
 
@@ -218,7 +227,7 @@ def verdict_stream(spark: SparkSession, source_dir: str, cells: DataFrame, out:
 def stream_path_verdicts(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     from gridfit.plans.mazes import maze_cells
 
-    out = (out_dir or f"{work_dir(spark)}/stream_path_verdicts").rstrip("/")
+    out = (out_dir or default_out(spark, "stream_path_verdicts", data_dir)).rstrip("/")
     return verdict_stream(spark, data_dir, maze_cells(spark, data_dir), out, "routes*.parquet")
 
 
@@ -255,7 +264,7 @@ def loss_stream(spark: SparkSession, source_dir: str, sets: list[tuple], out: st
 def stream_points_loss(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     from gridfit.tables import read_table
 
-    out = (out_dir or f"{work_dir(spark)}/stream_points_loss").rstrip("/")
+    out = (out_dir or default_out(spark, "stream_points_loss", data_dir)).rstrip("/")
     sets = R.parameter_sets(read_table(spark, data_dir, "param_sets"), 4)
     return loss_stream(spark, data_dir, sets, out, "points*.parquet")
 
@@ -297,5 +306,5 @@ def monitor_stream(spark: SparkSession, source_dir: str, out: str, dim: int = 4,
 
 def stream_training_monitor(spark: SparkSession, data_dir: str,
                             out_dir: str | None = None) -> DataFrame:
-    out = (out_dir or f"{work_dir(spark)}/stream_training_monitor").rstrip("/")
+    out = (out_dir or default_out(spark, "stream_training_monitor", data_dir)).rstrip("/")
     return monitor_stream(spark, data_dir, out, pattern="fit_log*.parquet")
