@@ -55,3 +55,122 @@ def test_patient_fit_generalizes(spark, sf001):
     got = {r.split: r for r in patients.patient_target_fit(spark, sf001).collect()}
     assert got["test"].accuracy >= 0.70
     assert abs(got["test"].accuracy - got["train"].accuracy) <= 0.05
+
+
+def _mask(pdf, grp):
+    return (pdf.grp == grp).to_numpy() if grp else np.ones(len(pdf), bool)
+
+
+def test_weighted_fit_matches_numpy(spark, sf001, usable_rows):
+    pdf, X, y = usable_rows
+    w = pdf.weight.to_numpy(dtype=float)
+    for r in fitting.fit_weighted(spark, sf001).collect():
+        m = _mask(pdf, r.grp) & ~np.isnan(w)
+        sw = np.sqrt(w[m])
+        th = np.linalg.lstsq(X[m] * sw[:, None], y[m] * sw, rcond=None)[0]
+        assert np.allclose(r.theta, th, rtol=1e-8, atol=1e-8)
+        assert r.n == m.sum()
+
+
+def test_polynomial_fit_matches_numpy(spark, sf001, usable_rows):
+    pdf, X, y = usable_rows
+    for r in fitting.fit_polynomial(spark, sf001).collect():
+        m = _mask(pdf, r.grp)
+        x = X[m, 0]
+        A = np.stack([np.ones_like(x), x, x * x], axis=1)
+        th = np.linalg.lstsq(A, y[m], rcond=None)[0]
+        assert np.allclose(r.theta, th, rtol=1e-6, atol=1e-6)
+        assert math.isclose(r.loss, ((y[m] - A @ th) ** 2).sum(), rel_tol=1e-6)
+
+
+def test_step_limits_match_eigenvalues(spark, sf001, usable_rows):
+    pdf, X, _ = usable_rows
+    for r in fitting.stable_step_limit(spark, sf001).collect():
+        m = _mask(pdf, r.grp)
+        lam = np.linalg.eigvalsh(X[m].T @ X[m]).max()
+        assert math.isclose(r.lambda_max, lam, rel_tol=1e-9)
+        assert math.isclose(r.alpha_limit, 1 / lam, rel_tol=1e-9)
+
+
+def test_train_test_split_by_row_id(spark, sf001, usable_rows):
+    pdf, X, y = usable_rows
+    test = (pdf.row_id % 5 == 0).to_numpy()
+    for r in fitting.train_test_loss(spark, sf001).collect():
+        g = _mask(pdf, r.grp)
+        th = np.linalg.lstsq(X[g & ~test], y[g & ~test], rcond=None)[0]
+        m = g & (test if r.split == "test" else ~test)
+        loss = ((y[m] - X[m] @ th) ** 2).sum()
+        assert r.n == m.sum() and math.isclose(r.loss, loss, rel_tol=1e-8)
+
+
+def test_sweep_matches_row_by_row_descent(spark, sf001, usable_rows):
+    _, X, y = usable_rows
+    rules = fitting.read_rules(spark, sf001)
+    hist = {}
+    for r in fitting.sweep_schedules(spark, sf001).collect():
+        hist.setdefault(r.rule_id, {})[r.iteration] = r
+    for rid, rows in hist.items():
+        rule = rules[rid]
+        scale = 1 / len(y) if rule["reduction"] == "mean" else 1.0
+        theta = np.zeros(4)
+        for t in sorted(rows):
+            r = rows[t]
+            res = y - X @ theta
+            assert np.allclose(r.theta, theta, rtol=1e-7, atol=1e-9)
+            assert math.isclose(r.loss, (res @ res) * scale, rel_tol=1e-7)
+            theta = theta - r.alpha * (-2 * scale) * (X.T @ res)
+
+
+def test_multistart_marks_the_best(spark, sf001):
+    rows = fitting.fit_multistart(spark, sf001).collect()
+    finite = [r for r in rows if r.loss is not None and math.isfinite(r.loss)]
+    best = min(finite, key=lambda r: (r.loss, r.set_id))
+    assert [r.set_id for r in rows if r.best] == [best.set_id]
+
+
+def test_wide_fit_matches_numpy(spark, sf001):
+    emb = spark.read.parquet(f"{sf001}/embeddings.parquet").toPandas()
+    rows = [(np.asarray(e, float), float(l)) for e, l in zip(emb.embedding, emb.label)
+            if e is not None and len(e) == 64 and l is not None and np.all(np.isfinite(e))]
+    X = np.stack([np.append(e, 1.0) for e, _ in rows])
+    y = np.array([l for _, l in rows])
+    r = fitting.embeddings_wide_fit(spark, sf001).collect()[0]
+    th = np.linalg.lstsq(X, y, rcond=None)[0]
+    assert r.status == "ok" and r.n == len(y)
+    assert math.isclose(r.loss, ((y - X @ th) ** 2).sum(), rel_tol=1e-6)
+
+
+def test_stochastic_fits_descend(spark, sf001):
+    first = {r.grp: r for r in fitting.fit_minibatch_gd(spark, sf001).collect()}
+    again = {r.grp: r for r in fitting.fit_minibatch_gd(spark, sf001).collect()}
+    assert all(first[g].theta == again[g].theta for g in first)  # batches are reproducible
+    epochs = fitting.fit_sharded_sgd(spark, sf001).orderBy("epoch").collect()
+    assert epochs[-1].loss < epochs[0].loss
+
+
+def test_approximate_queries_within_bounds(spark, sf001):
+    from gridfit.plans import mazes
+
+    exact = mazes.duplicate_layouts(spark, sf001).collect()
+    approx = mazes.approx_distinct_layouts(spark, sf001).collect()[0]
+    distinct = approx.n_valid - sum(r.n_copies - 1 for r in exact)
+    assert abs(approx.layouts - distinct) <= 0.05 * distinct
+    sizes = sorted(r[1] for r in spark.read.parquet(f"{sf001}/maze_cells.parquet")
+                   .groupBy("maze_id").count().collect())
+    n = len(sizes)
+    for r in mazes.approx_maze_size_quantiles(spark, sf001).collect():
+        lo = sum(s < r.size for s in sizes)
+        hi = sum(s <= r.size for s in sizes)
+        assert r.n_mazes == n
+        assert lo - 0.01 * n <= r.q * n <= hi + 0.01 * n
+
+
+def test_rendered_documents_are_svg(spark, sf001):
+    import xml.etree.ElementTree as ET
+    from gridfit.plans import drawing
+
+    docs = drawing.render_maze_documents(spark, sf001).limit(20).collect()
+    assert docs
+    for d in docs:
+        root = ET.fromstring(d.svg)
+        assert root.attrib["width"] == str(d.width * 50)
