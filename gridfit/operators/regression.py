@@ -144,7 +144,7 @@ def _gram_stats_wide(df, dim, by, weight, total, features, label):
 
 def _map_stats(stats: DataFrame, fn: Callable[[Stats, dict], list[dict]], schema: str) -> DataFrame:
     """Run ``fn`` on every statistics row in ``mapInPandas``; ``fn`` returns output rows."""
-    out_schema = T._parse_datatype_string(schema)
+    out_schema = stats.sparkSession.createDataFrame([], schema).schema
     names = [f.name for f in out_schema.fields]
 
     def run(batches):

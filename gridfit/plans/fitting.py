@@ -15,7 +15,6 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from gridfit.functions.linalg import all_finite, dot_literal, is_finite
 from gridfit.operators import descent as D
@@ -120,7 +119,7 @@ def train_test_loss(spark: SparkSession, data_dir: str, test_mod: int = 5) -> Da
     stats = R.gram_stats(rows, DIM, ("grp", "split"))
     both = stats.groupBy("grp").agg(F.collect_list(F.struct("split", "n", "xtx", "xty", "yty"))
                                     .alias("splits"))
-    schema = T._parse_datatype_string("grp string, split string, loss double, n bigint, mse double")
+    schema = "grp string, split string, loss double, n bigint, mse double"
 
     def run(batches):
         for pdf in batches:
