@@ -16,7 +16,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gridfit.functions.linalg import all_finite, dot_literal, is_finite
+from gridfit.functions.linalg import all_finite
 from gridfit.operators import descent as D
 from gridfit.operators import regression as R
 from gridfit.session import work_dir

@@ -9,7 +9,7 @@ from gridfit.functions.linalg import dot_literal
 from gridfit.operators import regression as R
 from gridfit.schemas import PATIENT_MEASURES, PATIENTS
 from gridfit.session import work_dir
-from gridfit.sources.patients import allowed_ranges, check_patients
+from gridfit.sources.patients import check_patients
 from gridfit.tables import table_path
 
 

@@ -24,7 +24,7 @@ from gridfit.functions.linalg import dot_literal, feature, is_finite
 from gridfit.operators import paths as P
 from gridfit.operators import regression as R
 from gridfit.operators import training_logs as TL
-from gridfit.schemas import CELLS, FIT_LOG, MAZE_FILES, POINTS, ROUTES
+from gridfit.schemas import FIT_LOG, MAZE_FILES, POINTS, ROUTES
 from gridfit.session import work_dir
 from gridfit.sources import maze_files as MF
 
