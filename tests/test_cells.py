@@ -119,3 +119,29 @@ def test_results_do_not_depend_on_partitioning(spark):
     a = sorted(V.validate_mazes(cells).collect())
     b = sorted(V.validate_mazes(many).collect())
     assert a == b
+
+
+def _plan(df):
+    df.collect()
+    return df._jdf.queryExecution().executedPlan().toString()
+
+
+def test_per_maze_joins_are_keyed_by_position_block(spark):
+    """Joining per-maze facts back onto cells uses (maze_id, block), never maze_id alone."""
+    plan = _plan(V.validate_mazes(demo_cells(spark)))
+    assert "_block" in plan
+    plan = _plan(V.valid_cells(demo_cells(spark)))
+    assert "_block" in plan
+
+
+def test_hot_maze_is_split_into_blocks(spark):
+    from gridfit.operators.blocks import join_by_block
+
+    # A made-up maze of 10 positions split into blocks of 3, next to a one-cell maze.
+    rows = spark.createDataFrame([("hot", p) for p in range(10)] + [("small", 0)],
+                                 "maze_id string, pos long")
+    facts = spark.createDataFrame([("hot", 10), ("small", 1)], "maze_id string, span long")
+    joined = join_by_block(rows.withColumn("b", F.floor(F.col("pos") / 3)), facts,
+                           F.col("span"), block_rows=3)
+    assert joined.count() == 11
+    assert joined.select("b").distinct().count() == 4
