@@ -9,11 +9,11 @@ is reported, so one bad maze never fails a corpus:
                form a dense row-major grid (first failing position wins);
 ``ENTRANCE_COUNT`` / ``EXIT_COUNT``  exactly one entrance and one exit.
 
-The plan is one scan and two aggregation levels: rows are first combined per
-``(maze_id, pos)`` (a shuffle keyed by position, so a hot maze spreads over all partitions),
-then per maze with map-side partial aggregation. Only the grid check needs the width back on
-every position; that join is against a table with one row per maze, which AQE broadcasts
-after measuring it, or splits where one maze is skewed.
+The plan has two aggregation levels: rows are first combined per ``(maze_id, pos)`` (a
+shuffle keyed by position, so a hot maze spreads over all partitions), then per maze with
+map-side partial aggregation. The row and column checks need the maze's width; instead of
+joining it back onto every position, each row's implied width is aggregated per
+(maze, width) in a second, map-side-combined pass (see ``_grid_failures_by_width``).
 """
 
 from __future__ import annotations
@@ -82,6 +82,34 @@ def _grid_failures(pc: DataFrame, dims: DataFrame, keys: list[str]) -> DataFrame
                   .agg(F.min(F.struct("pos", "err")).alias("g")))
 
 
+def _grid_failures_by_width(cells: DataFrame, dims: DataFrame, keys: list[str]) -> DataFrame:
+    """First position below width*height whose row or column is wrong, per maze, for
+    mazes whose positions are exactly 0..n-1.
+
+    With unique positions and ``width = max col_idx + 1``, the row at ``p`` is in place iff
+    ``p - col_idx = row_idx * width``. Each row therefore implies one width,
+    ``(p - col_idx) / row_idx`` (none for a row-0 cell in place, -1 when no width fits),
+    and the first failure is the smallest ``p`` whose implied width differs from the
+    maze's. Grouping by (maze, implied width) is an aggregate that combines map-side (a
+    valid maze has at most two groups), so no per-position row is shuffled again.
+    """
+    p, r, c = F.col("pos"), F.col("row_idx"), F.col("col_idx")
+    u = p - c
+    implied = (F.when(r == 0, F.when(u == 0, F.lit(None).cast("bigint")).otherwise(F.lit(-1)))
+                .when((r > 0) & (u >= 0) & (F.pmod(u, r) == 0), F.expr("(pos - col_idx) div row_idx"))
+                .otherwise(F.lit(-1)))
+    by_width = (cells.withColumn("w", implied).where(F.col("w").isNotNull())
+                     .groupBy(*keys, "w")
+                     .agg(F.min(F.struct("pos", "row_idx", "col_idx")).alias("f")))
+    wrong = (by_width.join(dims, keys)
+                     .where((F.col("w") != F.col("width"))
+                            & (F.col("f.pos") < F.coalesce(F.col("area"), F.lit(2**62).cast("bigint")))))
+    first = wrong.groupBy(*keys, "width").agg(F.min("f").alias("f"))
+    err = F.when(F.col("f.row_idx") != F.expr("f.pos div width"), F.lit("BAD_ROW")) \
+           .otherwise(F.lit("BAD_COLUMN"))
+    return first.select(*keys, F.struct(F.col("f.pos").alias("pos"), err.alias("err")).alias("g"))
+
+
 def maze_verdicts(cells: DataFrame, keys: list[str] | None = None) -> DataFrame:
     """Per maze: the measured facts and the first failing check.
 
@@ -92,9 +120,8 @@ def maze_verdicts(cells: DataFrame, keys: list[str] | None = None) -> DataFrame:
     keys = keys or ["maze_id"]
     pc = _position_level(cells, keys)
     m = _maze_level(pc, keys)
-    # Areas can overflow for hostile coordinates; a null area is larger than any row count.
-    grid = _grid_failures(pc, m.where("index_ok and not bad")
-                               .select(*keys, "width", "area", F.col("n").alias("span")), keys)
+    grid = _grid_failures_by_width(cells, m.where("index_ok and not bad")
+                                   .select(*keys, "width", "area"), keys)
     v = m.join(grid, keys, "left")
     n, area = F.col("n"), F.col("area")
     # With unique positions 0..n-1, the first missing grid position is n, and any row or

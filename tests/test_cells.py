@@ -128,10 +128,19 @@ def _plan(df):
 
 def test_per_maze_joins_are_keyed_by_position_block(spark):
     """Joining per-maze facts back onto cells uses (maze_id, block), never maze_id alone."""
-    plan = _plan(V.validate_mazes(demo_cells(spark)))
-    assert "_block" in plan
-    plan = _plan(V.valid_cells(demo_cells(spark)))
-    assert "_block" in plan
+    assert "_block" in _plan(V.valid_cells(demo_cells(spark)))
+    assert "_block" in _plan(V.check_grid(demo_cells(spark)))
+
+
+def test_grid_check_by_implied_width_matches_general_check(spark, sf001):
+    """For mazes with indices 0..n-1 the fast grid check equals the general one."""
+    cells = spark.read.parquet(f"{sf001}/maze_cells.parquet")
+    fast = V.maze_verdicts(cells).where(F.col("error").isin("MISSING_CELL", "BAD_ROW", "BAD_COLUMN"))
+    general = V.check_grid(cells).select("maze_id", F.col("error").alias("g"),
+                                         F.col("bad_pos").alias("gp"))
+    joined = fast.join(general, "maze_id")
+    assert joined.count() == fast.count() > 0
+    assert joined.where((F.col("error") != F.col("g")) | (F.col("bad_pos") != F.col("gp"))).count() == 0
 
 
 def test_hot_maze_is_split_into_blocks(spark):
