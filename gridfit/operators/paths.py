@@ -7,7 +7,8 @@ not an entrance), ``BAD_END`` (last is not an exit), ``NOT_ALIGNED`` (two consec
 waypoints share neither row nor column). Jumps, repeats and walls are allowed.
 
 Cells are matched on ``(maze_id, cell_idx)``, a key that spreads a hot maze over all
-partitions. Only the corridor check orders waypoints, inside each path.
+partitions. The corridor check orders waypoints inside blocks of steps of each path, so a
+very long path is spread over many tasks too.
 """
 
 from __future__ import annotations
@@ -41,19 +42,41 @@ def resolve_paths(routes: DataFrame, cells: DataFrame) -> DataFrame:
                     "submitted_at"))
 
 
-def check_corridors(resolved: DataFrame) -> DataFrame:
+#: Steps per window block of a path in the corridor check.
+BLOCK_STEPS = 100_000
+
+
+def check_corridors(resolved: DataFrame, block_steps: int = BLOCK_STEPS) -> DataFrame:
     """Add ``aligned``: the waypoint shares a row or column with the previous one.
 
     True for a path's first waypoint; null when either waypoint is unresolved.
+
+    The previous waypoint is found without sending a whole path to one task: waypoints
+    are windowed per ``(path_id, step div block_steps)``, and the first waypoint of a
+    block takes the last waypoint of the nearest earlier block of its path, found by a
+    window over the (few) block summaries of each path.
     """
-    w = Window.partitionBy("path_id").orderBy(*ORDER)
-    prev_row, prev_col = F.lag("row_idx").over(w), F.lag("col_idx").over(w)
-    first = F.row_number().over(w) == 1
+    blk = F.floor(F.col("step") / F.lit(block_steps)).cast("bigint")
+    rows = resolved.withColumn("_blk", blk)
+    inner = Window.partitionBy("path_id", "_blk").orderBy(*ORDER)
+    rows = (rows.withColumn("_rn", F.row_number().over(inner))
+                .withColumn("_prow", F.lag("row_idx").over(inner))
+                .withColumn("_pcol", F.lag("col_idx").over(inner)))
+    last = (rows.groupBy("path_id", "_blk")
+                .agg(F.max_by(F.struct("row_idx", "col_idx"), F.struct(*ORDER)).alias("_last")))
+    blocks = Window.partitionBy("path_id").orderBy("_blk")
+    before = last.select("path_id", "_blk", F.lag("_last").over(blocks).alias("_before"))
+    rows = rows.join(before, ["path_id", "_blk"])
+    head = F.col("_rn") == 1
+    prev_row = F.when(head, F.col("_before.row_idx")).otherwise(F.col("_prow"))
+    prev_col = F.when(head, F.col("_before.col_idx")).otherwise(F.col("_pcol"))
+    first = head & F.col("_before").isNull()
     unresolved = F.col("row_idx").isNull() | prev_row.isNull()
     aligned = (F.when(first, F.lit(True))
                 .when(unresolved, F.lit(None).cast("boolean"))
                 .otherwise((F.col("row_idx") == prev_row) | (F.col("col_idx") == prev_col)))
-    return resolved.withColumn("aligned", aligned)
+    return (rows.withColumn("aligned", aligned)
+                .drop("_blk", "_rn", "_prow", "_pcol", "_before"))
 
 
 def path_verdicts(resolved: DataFrame) -> DataFrame:

@@ -25,3 +25,16 @@ def test_wrong_case_maze_is_unknown(spark):
     routes = spark.createDataFrame([("DEMO", 1, 0, 8, None)], "maze_id string, path_id long, "
                                    "step int, cell_idx long, submitted_at timestamp")
     assert P.validate_paths(routes, demo_cells(spark)).collect()[0].error == "UNKNOWN_CELL"
+
+
+def test_corridor_blocks_give_the_same_answer(spark, sf001):
+    """Splitting paths into tiny step blocks changes nothing."""
+    from gridfit.plans.mazes import maze_cells
+    from gridfit.plans.routes import read_routes
+
+    resolved = P.resolve_paths(read_routes(spark, sf001), maze_cells(spark, sf001))
+    cols = ["path_id", "step", "cell_idx", "aligned"]
+    whole = P.check_corridors(resolved).select(*cols)
+    split = P.check_corridors(resolved, block_steps=2).select(*cols)
+    assert whole.count() == split.count()
+    assert whole.exceptAll(split).count() == 0 and split.exceptAll(whole).count() == 0
