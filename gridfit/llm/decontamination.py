@@ -17,6 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from gridfit.llm.staging import broadcast_if_small, staged
 from gridfit.llm.words import ALPHANUMERIC, run_hashes, run_starts, word_hashes
 from gridfit.tables import read_table
 
@@ -177,6 +178,13 @@ def find_passages(documents: DataFrame, benchmark: DataFrame, doc_id: str = "doc
     return found.drop("text").withColumnRenamed("doc_id", doc_id)
 
 
+def clean_documents(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
+    """The rows of ``documents`` that hold no window of a benchmark item."""
+    hit = find_passages(documents, benchmark).where("size(spans) > 0").select("doc_id").distinct()
+    return documents.join(broadcast_if_small(staged(hit, "contaminated")), "doc_id", "left_anti").select(
+        *documents.columns)
+
+
 def n_covered(spans: str = "spans"):
     """Number of words in the spans."""
     return F.aggregate(spans, F.lit(0).cast("long"), lambda n, s: n + s["last"] - s["first"])

@@ -184,6 +184,13 @@ def near_duplicate_groups(documents: DataFrame, doc_id: str = "doc_id", text: st
             .withColumn("kept", F.col(doc_id).eqNullSafe(F.col("component_id"))))
 
 
+def without_near_duplicates(documents: DataFrame) -> DataFrame:
+    """The rows of ``documents`` with one document of each near-duplicate group."""
+    copies = near_duplicate_groups(documents).where("not kept").select("doc_id").distinct()
+    return documents.join(broadcast_if_small(staged(copies, "copies")), "doc_id", "left_anti").select(
+        *documents.columns)
+
+
 def near_duplicates(spark, data_dir: str) -> DataFrame:
     """Near-duplicate groups of all documents, and which document of each group to keep."""
     return near_duplicate_groups(read_table(spark, data_dir, "documents"))

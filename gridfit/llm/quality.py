@@ -63,28 +63,40 @@ def _repeated_words(grams: str) -> Column:
     return F.when(F.size(F.array_distinct(grams)) < F.size(grams), F.transform(at, covered)[0]).otherwise(0)
 
 
-def text_statistics(documents: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
+def text_statistics(documents: DataFrame, doc_id: str = "doc_id", text: str = "text",
+                    carried: tuple[str, ...] = ()) -> DataFrame:
     """Word, symbol and repetition counts per document, beside ``doc_id`` and ``text``.
 
+    ``carried`` columns are packed unchanged into the struct ``row``.
+
     ``n_dup_lines`` counts lines with a word that equal an earlier line, ``n_repeat_words``
     the words in three-word windows that the text holds twice or more.
     """
-    rows = documents.select(F.col(doc_id).alias("doc_id"), F.coalesce(F.col(text), F.lit("")).alias("text"))
-    rows = rows.select(
-        "doc_id", "text", F.array_remove(F.split("text", "[ \\t-\\r]+"), "").alias("words"),
-        F.filter(F.split("text", "\n"), lambda line: line.rlike("[^ \\t-\\r]")).alias("lines"))
+    row = ["row"] if carried else []
+    rows = documents.select(F.col(doc_id).alias("doc_id"), F.coalesce(F.col(text), F.lit("")).alias("text"),
+                            *[F.struct(*carried).alias(x) for x in row])
+    rows = _settled(rows, [*row, "doc_id", "text"], words=F.array_remove(F.split("text", "[ \\t-\\r]+"), ""),
+                    lines=F.filter(F.split("text", "\n"), lambda line: line.rlike("[^ \\t-\\r]")))
     triple = lambda k: F.xxhash64(F.get("words", k), F.get("words", k + 1), F.get("words", k + 2))
-    rows = rows.select(
-        "doc_id", "text", F.size("words").cast("long").alias("n_words"),
-        F.length(F.array_join("words", "")).cast("long").alias("word_chars"),
-        F.size("lines").cast("long").alias("n_lines"),
-        (F.size("lines") - F.size(F.array_distinct("lines"))).cast("long").alias("n_dup_lines"),
-        F.when(F.size("words") > 2, F.transform(F.sequence(F.lit(0), F.size("words") - 3), triple))
-        .otherwise(F.expr("cast(array() as array<long>)")).alias("grams"))
-    return rows.select(
-        "doc_id", "text", "n_words", "word_chars",
-        F.length(F.regexp_replace("text", "[^#*$%&|<>]+", "")).cast("long").alias("n_symbols"),
-        "n_lines", "n_dup_lines", _repeated_words("grams").cast("long").alias("n_repeat_words"))
+    rows = _settled(
+        rows, [*row, "doc_id", "text"], n_words=F.size("words").cast("long"),
+        word_chars=F.length(F.array_join("words", "")).cast("long"), n_lines=F.size("lines").cast("long"),
+        n_dup_lines=(F.size("lines") - F.size(F.array_distinct("lines"))).cast("long"),
+        grams=F.when(F.size("words") > 2, F.transform(F.sequence(F.lit(0), F.size("words") - 3), triple))
+        .otherwise(F.expr("cast(array() as array<long>)")))
+    return _settled(
+        rows, [*row, "doc_id", "text", "n_words", "word_chars", "n_lines", "n_dup_lines"],
+        n_symbols=F.length(F.regexp_replace("text", "[^#*$%&|<>]+", "")).cast("long"),
+        n_repeat_words=_repeated_words("grams").cast("long"))
+
+
+def _settled(rows: DataFrame, kept: list[str], **columns: Column) -> DataFrame:
+    """Adds columns that are worked out once per row, whatever is later done with them.
+
+    The optimizer copies a plain column's expression into every later filter and condition
+    that uses it. It doesn't do so with a generator's output.
+    """
+    return rows.select(*kept, F.inline(F.array(F.struct(*[value.alias(name) for name, value in columns.items()]))))
 
 
 def cascade_order(statistics: DataFrame, rules: tuple[Rule, ...] = RULES,
@@ -127,6 +139,14 @@ def quality_verdicts(documents: DataFrame, doc_id: str = "doc_id", text: str = "
                        "n_repeat_words", "base_failed", F.col("rejected_by").isNull().alias("kept"))
 
 
+def good_documents(documents: DataFrame) -> DataFrame:
+    """The rows of ``documents`` (doc_id, text and any others) that no rule rejects."""
+    statistics = text_statistics(documents, carried=tuple(documents.columns))
+    rules = cascade_order(text_statistics(documents))
+    base = Rule("base", "n_words < 50 or 100 * n_repeat_words > 50 * n_words")
+    return judged(statistics, [base, *rules]).where("rejected_by is null").select("row.*")
+
+
 def document_quality(spark, data_dir: str) -> DataFrame:
     """Quality statistics and verdict for all documents."""
     return quality_verdicts(read_table(spark, data_dir, "documents"))

@@ -48,6 +48,7 @@ def _byte_codes() -> np.ndarray:
 
 
 _CODES = _byte_codes()
+_EXACT_CODES = mix(np.arange(1001, 1257, dtype=np.uint64) * np.uint64(_BASE))
 
 
 @lru_cache(maxsize=2)
@@ -105,10 +106,7 @@ def word_hashes(column: pa.Array, inside: np.ndarray) -> tuple[np.ndarray, np.nd
         rows = offsets[np.searchsorted(offsets, at, "right"):np.searchsorted(offsets, stop)] - at
         first[rows], last[rows - 1] = word[rows], word[rows - 1]
         first, last = np.flatnonzero(first), np.flatnonzero(last)
-        powers, inverses = _powers(max(PIECE, 1 << (len(piece) - 1).bit_length()))
-        sums = np.zeros(len(piece) + 1, np.uint64)
-        np.cumsum(_CODES[piece] * powers[:len(piece)], out=sums[1:])
-        hashes.append(mix((sums[last + 1] - sums[first]) * inverses[first]))
+        hashes.append(RollingHash(piece, fold=True).spans(first, last + 1))
         begins.append(first + at)
         at = stop
     return np.concatenate(hashes), np.searchsorted(np.concatenate(begins), offsets)
@@ -153,7 +151,18 @@ def character_grams(column: pa.Array, size: int) -> Iterator[tuple[np.ndarray, n
         row = np.repeat(np.arange(len(column)), np.diff(np.searchsorted(first, offsets - at)))
         whole = last + at <= offsets[row + 1]
         first, last, row = first[whole], last[whole], row[whole]
-        powers, inverses = _powers(PIECE + 4096)
-        sums = np.zeros(len(piece) + 1, np.uint64)
-        np.cumsum(_CODES[piece] * powers[:len(piece)], out=sums[1:])
-        yield row, mix((sums[last] - sums[first]) * inverses[first])
+        yield row, RollingHash(piece, fold=True).spans(first, last)
+
+
+class RollingHash:
+    """Hashes of any byte ranges of a piece; ``fold`` treats A-Z as a-z."""
+
+    def __init__(self, piece: np.ndarray, fold: bool = False):
+        codes = _CODES if fold else _EXACT_CODES
+        self.powers, self.inverses = _powers(max(PIECE + 4096, 1 << (max(len(piece), 1) - 1).bit_length()))
+        self.sums = np.zeros(len(piece) + 1, np.uint64)
+        np.cumsum(codes[piece] * self.powers[:len(piece)], out=self.sums[1:])
+
+    def spans(self, first: np.ndarray, last: np.ndarray) -> np.ndarray:
+        """The hash of each range from ``first`` up to but not including ``last``."""
+        return mix((self.sums[last] - self.sums[first]) * self.inverses[first])
