@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gridfit.llm.staging import staged
-from gridfit.llm.words import NON_SPACE, mix, word_hashes
+from gridfit.llm.words import NON_SPACE, mix, sliced, word_hashes
 from gridfit.tables import read_table
 
 #: Words seen in more than one of so many tokens have their exact counts sent to the workers.
@@ -34,7 +34,6 @@ SEGMENT_TOKENS, SEGMENT_BITS, SEGMENTS = 1 << 17, 1 << 19, 1 << 12
 PROBES, LEVELS = 3, 40
 #: Share of the pair model in a token's probability; the rest is the single-word model.
 PAIR_SHARE = 0.6
-SLICE_ROWS = 2_000
 
 _END = np.uint64(0x2545F4914F6CDD1D)
 _PAIR = np.uint64(0x9FB21C651E98DF25)
@@ -54,14 +53,8 @@ def pairs(token: np.ndarray, bounds: np.ndarray) -> np.ndarray:
     return mix(before * _PAIR + token)
 
 
-def _slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        for at in range(0, batch.num_rows, SLICE_ROWS):
-            yield batch.slice(at, SLICE_ROWS)
-
-
 def _word_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in _slices(batches):
+    for batch in sliced(batches):
         words, counts = np.unique(tokens(batch.column(0))[0], return_counts=True)
         yield pa.RecordBatch.from_arrays([pa.array(words.view(np.int64)), pa.array(counts)], ["word", "count"])
 
@@ -75,7 +68,7 @@ def _placed(grams: np.ndarray, segments: int) -> tuple[np.ndarray, np.ndarray]:
 def _gram_lists(segments: int):
     """Counted grams of each slice, one list per segment."""
     def lists(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in _slices(batches):
+        for batch in sliced(batches):
             token, bounds = tokens(batch.column(0))
             grams, counts = np.unique(np.concatenate([token, pairs(token, bounds)]), return_counts=True)
             segment, rest = _placed(grams, segments)
@@ -172,7 +165,7 @@ def train(texts: DataFrame) -> tuple[Model, DataFrame]:
 def _score(model):
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known: Model = model.value
-        for batch in _slices(batches):
+        for batch in sliced(batches):
             token, bounds = tokens(batch.column(1))
             exact = known.frequent(token)
             rare = exact == 0

@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 
 from gridfit.llm.components import connected_components
 from gridfit.llm.staging import broadcast_if_small, staged
-from gridfit.llm.words import NON_SPACE, mix, run_hashes, word_hashes
+from gridfit.llm.words import NON_SPACE, mix, run_hashes, sliced, word_hashes
 from gridfit.tables import read_table
 
 SHINGLE = 5
@@ -87,9 +87,7 @@ SIGNATURES = "doc_id long, n_shingles long, set_a long, set_b long, bands array<
 
 def _signatures(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     names = [x.split()[0] for x in SIGNATURES.split(", ")]
-    for batch in batches:
-        if not batch.num_rows:
-            continue
+    for batch in sliced(batches):
         sets = shingle_sets(batch.column(1))
         samples = np.stack([min_hashes(x) for x in sets])
         bands = np.arange(BANDS, dtype=np.uint64) * np.ones((len(sets), 1), np.uint64)
@@ -103,7 +101,7 @@ def _signatures(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
+    for batch in sliced(batches):
         sets = shingle_sets(batch.column(1))
         bounds = np.cumsum([0, *map(len, sets)]).astype(np.int32)
         values = np.concatenate([np.empty(0, np.uint64), *sets]).view(np.int64)

@@ -25,10 +25,10 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from gridfit.llm.staging import staged
+from gridfit.llm.staging import broadcast_if_small, staged
 from gridfit.llm.words import PIECE, RollingHash, text_bytes
 from gridfit.tables import read_table
 
@@ -78,22 +78,28 @@ def _samples(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 [x.split()[0] for x in SAMPLES.split(", ")])
 
 
-STRINGS = "key_a long, key_b long, first long, names array<long>"
-
-
 def _strings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Names of all strings that start within the given stretches."""
     for batch in batches:
-        for k in range(batch.num_rows):
-            text = np.frombuffer(batch.column(2)[k].as_py().encode(), np.uint8)
-            first, last = (batch.column(3)[k].values.field(x).to_numpy() for x in ("first", "last"))
-            names = [RollingHash(text[a:b + LENGTH]).spans(np.arange(b - a + 1), np.arange(b - a + 1) + LENGTH)
-                     for a, b in zip(first.tolist(), last.tolist(), strict=True)]
+        for text, stretches in zip(batch.column(0), batch.column(1), strict=True):
+            data = np.frombuffer(text.as_py().encode(), np.uint8)
+            first, last = (stretches.values.field(x).to_pylist() for x in ("first", "last"))
+            names = []
+            for a, b in zip(first, last, strict=True):
+                start = np.arange(b - a + 1)
+                names.append(RollingHash(data[a:b + LENGTH]).spans(start, start + LENGTH))
             offsets = pa.array(np.cumsum([0, *map(len, names)]), pa.int32())
             yield pa.RecordBatch.from_arrays(
-                [pa.array([batch.column(x)[k].as_py()] * len(first), pa.int64()) for x in (0, 1)]
-                + [pa.array(first), pa.ListArray.from_arrays(offsets, pa.array(np.concatenate(names).view(np.int64)))],
-                ["key_a", "key_b", "first", "names"])
+                [stretches.values.field("stretch"),
+                 pa.ListArray.from_arrays(offsets, pa.array(np.concatenate(names).view(np.int64)))],
+                ["stretch", "names"])
+
+
+def _join_spans(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        spans = [[{"first": a, "last": b} for a, b in _merged(x)] for x in batch.column(2)]
+        yield pa.RecordBatch.from_arrays([*batch.columns[:2], pa.array(spans, batch.schema.field("spans").type)],
+                                         schema=batch.schema)
 
 
 def _merged(spans: pa.Scalar) -> list[list[int]]:
@@ -140,28 +146,32 @@ def repeated_spans(texts: DataFrame) -> DataFrame:
     ``texts`` has ``key_a``, ``key_b``, which tell texts apart, and ``text``.
     """
     keys = ["key_a", "key_b"]
-    samples = staged(texts.select(*keys, "text").mapInArrow(_samples, SAMPLES), "samples")
-    names = (samples.groupBy("name").agg(F.count("*").alias("n"), F.min("stretch").alias("low"),
-                                         F.max("stretch").alias("high"))
-             .where("n > 1").select("name", (F.col("low") != F.col("high")).alias("mixed")))
-    shared = staged(samples.join(names, "name").drop("name"), "shared-samples")
+    samples = texts.select(*keys, "text").mapInArrow(_samples, SAMPLES)
+    names = staged(samples.groupBy("name").agg(F.count("*").alias("n"), F.min("stretch").alias("low"),
+                                               F.max("stretch").alias("high"))
+                   .where("n > 1").select("name", (F.col("low") != F.col("high")).alias("mixed")), "names")
+    shared = staged(samples.join(broadcast_if_small(names), "name").drop("name"), "shared-samples")
     whole = shared.where("not mixed").select(*keys, "first", (F.col("last") + LENGTH).alias("last"))
 
     mixed = shared.where("mixed")
-    one = F.min(F.struct(*keys, "first", "last"))
-    stretches = staged(mixed.groupBy("stretch").agg(F.count("*").alias("n"), one.alias("x")), "stretches")
+    stretches = staged(mixed.groupBy("stretch").agg(
+        F.count("*").alias("n"), F.min(F.struct(*keys, "first", "last")).alias("x")), "stretches")
     copied = (mixed.join(stretches.where("n > 1").select("stretch"), "stretch", "left_semi")
               .select(*keys, "first", (F.col("last") + LENGTH).alias("last")))
-    wanted = (stretches.select("x.*").groupBy(*keys)
-              .agg(F.collect_list(F.struct("first", "last")).alias("stretches")))
-    strings = texts.join(wanted, keys).select(*keys, "text", "stretches")
-    strings = staged(strings.mapInArrow(_strings, STRINGS), "strings").distinct()
-    strings = strings.select(*keys, "first", F.posexplode("names").alias("step", "name")).select(
-        *keys, (F.col("first") + F.col("step")).alias("first"), "name")
-    again = strings.groupBy("name").count().where("count > 1").select("name")
-    single = strings.join(again, "name", "left_semi").select(*keys, "first", (F.col("first") + LENGTH).alias("last"))
-    return (whole.union(copied).union(single).distinct().groupBy(*keys)
-            .agg(F.collect_list(F.struct("first", "last")).alias("spans")))
+    wanted = staged(stretches.select("x.*", "stretch").groupBy(*keys)
+                    .agg(F.collect_list(F.struct("first", "last", "stretch")).alias("stretches")), "wanted")
+    strings = (texts.join(broadcast_if_small(wanted), keys).select("text", "stretches")
+               .mapInArrow(_strings, "stretch long, names array<long>")
+               .select("stretch", F.posexplode("names").alias("step", "name")))
+    # A text that the table holds twice names its strings twice; that makes them no less repeated.
+    again = (strings.withColumn("n", F.count("*").over(Window.partitionBy("name"))).where("n > 1")
+             .groupBy("stretch").agg(F.collect_set("step").alias("steps")))
+    single = stretches.join(again, "stretch").select("x.*", F.explode("steps").alias("step")).select(
+        *keys, (F.col("first") + F.col("step")).alias("first"),
+        (F.col("first") + F.col("step") + LENGTH).alias("last"))
+    found = (whole.union(copied).union(single).groupBy(*keys)
+             .agg(F.collect_set(F.struct("first", "last")).alias("spans")))
+    return staged(found.mapInArrow(_join_spans, found.schema), "spans")
 
 
 def _with_spans(documents: DataFrame, kept: Column, text: str) -> DataFrame:
@@ -170,7 +180,7 @@ def _with_spans(documents: DataFrame, kept: Column, text: str) -> DataFrame:
     texts = documents.select(kept, data.alias("text"), F.xxhash64(data).alias("key_a"),
                              F.xxhash64(F.lit(1), data).alias("key_b"))
     found = repeated_spans(texts)
-    return texts.join(found, ["key_a", "key_b"], "left").drop("key_a", "key_b")
+    return texts.join(broadcast_if_small(found), ["key_a", "key_b"], "left").drop("key_a", "key_b")
 
 
 def without_repeats(documents: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:

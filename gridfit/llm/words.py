@@ -14,6 +14,7 @@ import numpy as np
 import pyarrow as pa
 
 PIECE = 1 << 20
+SLICE_ROWS = 1_000
 
 _BASE = 0x9E3779B97F4A7C15
 _WORD_STEP = np.uint64(0xD6E8FEB86659FD93)
@@ -62,6 +63,13 @@ def _powers(size: int) -> tuple[np.ndarray, np.ndarray]:
     return out[0], out[1]
 
 
+def sliced(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The batches in parts of at most ``SLICE_ROWS`` rows."""
+    for batch in batches:
+        for at in range(0, batch.num_rows, SLICE_ROWS):
+            yield batch.slice(at, SLICE_ROWS)
+
+
 def text_bytes(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The UTF-8 bytes of a string or binary column and where each row's bytes begin and end.
 
