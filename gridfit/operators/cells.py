@@ -92,9 +92,8 @@ def locate_cells(cells: DataFrame, width: DataFrame | None = None) -> DataFrame:
     Negative positions get null coordinates.
     """
     if width is None:
-        width = cells.groupBy("maze_id").agg((F.max("col_idx") + 1).alias("width"),
-                                             (F.max("pos") + 1).alias("span"))
-    joined = join_by_block(cells, width, F.col("span"))
+        width = cells.groupBy("maze_id").agg((F.max("col_idx") + 1).alias("width"))
+    joined = join_by_block(cells, width)
     ok = (F.col("pos") >= 0) & (F.col("width") > 0)
     return joined.select(
         "maze_id", "pos", "width",
@@ -148,14 +147,9 @@ def lookup_cells(cells: DataFrame, keys: DataFrame) -> DataFrame:
     range give null cell columns.
     """
     counts = cells.groupBy("maze_id").agg(F.count(F.lit(1)).alias("n"))
-    # Requests are few per maze next to its cells; the block join keys them by the
-    # addressed position's magnitude, so a hot maze's requests are spread too.
-    req = keys.withColumn("_mag", F.abs(F.col("k")))
-    target = (join_by_block(req, counts.withColumn("span", F.col("n") + 1), F.col("span"),
-                            how="left", pos="_mag")
-              .withColumn("pos", F.when(F.col("k") >= 0, F.col("k"))
-                                 .otherwise(F.col("n") + F.col("k")))
-              .drop("_mag", "span"))
+    # The block join keys requests by position, so a hot maze's requests are spread too.
+    target = join_by_block(keys, counts, how="left", pos="k").withColumn(
+        "pos", F.when(F.col("k") >= 0, F.col("k")).otherwise(F.col("n") + F.col("k")))
     found = dedupe_positions(cells)
     return (target.join(found, ["maze_id", "pos"], "left")
                   .select("maze_id", "k", "pos", "row_idx", "col_idx", "border", "role"))

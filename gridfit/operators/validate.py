@@ -71,8 +71,7 @@ def _grid_failures(pc: DataFrame, dims: DataFrame, keys: list[str]) -> DataFrame
     p = F.col("pos")
     w = F.col("width")
     inside = (p >= 0) & (p < F.coalesce(F.col("area"), F.lit(2**62).cast("bigint")))
-    joined = join_by_block(pc.select(*keys, "pos", "row_idx", "col_idx"), dims,
-                           F.col("span"), keys)
+    joined = join_by_block(pc.select(*keys, "pos", "row_idx", "col_idx"), dims, keys)
     err = (F.when(F.col("row_idx") != F.expr("pos div width"), F.lit("BAD_ROW"))
             .when(F.col("col_idx") != F.expr("pos % width"), F.lit("BAD_COLUMN")))
     guarded = F.when(inside & (w > 0), err)
@@ -163,7 +162,7 @@ def valid_cells(cells: DataFrame, dims: DataFrame | None = None) -> DataFrame:
     """
     if dims is None:
         dims = valid_dimensions(cells)
-    return (join_by_block(cells, dims, F.col("n_cells"))
+    return (join_by_block(cells, dims)
             .where(F.col("pos") < F.col("n_cells")))
 
 
@@ -214,8 +213,7 @@ def check_grid(cells: DataFrame) -> DataFrame:
     missing = (dims.join(lowest, "maze_id", "left").join(first_gap, "maze_id", "left")
                .select("maze_id", F.when(F.coalesce(F.col("lo") > 0, F.lit(True)), F.lit(0))
                        .otherwise(F.col("gap")).alias("miss")))
-    spans = present.groupBy("maze_id").agg((F.max("pos") + 1).alias("span"))
-    bad = _grid_failures(at, dims.join(spans, "maze_id").select("maze_id", "width", "area", "span"),
+    bad = _grid_failures(at, dims.select("maze_id", "width", "area"),
                          ["maze_id"])
     out = dims.join(missing, "maze_id", "left").join(bad, "maze_id", "left")
     area_ok = F.coalesce(F.col("area"), F.lit(2**62).cast("bigint"))

@@ -241,6 +241,10 @@ def _line_search(spark: SparkSession, data_dir: str, method: str) -> DataFrame:
                 a = D.exact_alpha(line)
                 out.append({"set_id": sid, "alpha": a, "loss": line.loss(a)})
                 continue
+            if line.gg == 0 and method != "bracket":
+                # Every step leads nowhere from a minimum; the best one is none.
+                out.append({"set_id": sid, "alpha": 0.0, "loss": line.loss(0.0), "passes": 0})
+                continue
             hi, passes = D.bracket(line)
             if method == "bracket":
                 out.append({"set_id": sid, "alpha_max": hi, "passes": passes})

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from gridfit.operators import paths as P
 from gridfit.operators import validate as V
 from gridfit.plans.mazes import maze_cells
-from gridfit.tables import read_table
+from gridfit.tables import read_table, utc_day
 
 
 def read_routes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -47,6 +47,6 @@ def path_errors_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
     """Paths per UTC day of their first waypoint's arrival and outcome."""
     resolved = P.resolve_paths(read_routes(spark, data_dir), maze_cells(spark, data_dir))
     verdicts = P.path_verdicts(resolved)
-    return (verdicts.select(F.to_date("first_seen").alias("day"),
+    return (verdicts.select(utc_day("first_seen").alias("day"),
                             F.coalesce("error", F.lit("VALID")).alias("outcome"))
                     .groupBy("day", "outcome").agg(F.count(F.lit(1)).alias("n_paths")))

@@ -20,10 +20,6 @@ RANGES = {"age": (1, 120), "sex": (0, 1), "cp_type": (0, 3), "blood_pressure": (
           "target": (0, 1)}
 
 
-def allowed_ranges() -> dict[str, tuple[int, int]]:
-    return dict(RANGES)
-
-
 def read_patient_csv(spark: SparkSession, path: str) -> DataFrame:
     """Typed scan of the CSV layout: a header row and eleven integer columns.
 

@@ -20,7 +20,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gridfit.functions.linalg import dot_literal, feature, is_finite
+from gridfit.functions.linalg import dot_literal, is_finite
 from gridfit.operators import paths as P
 from gridfit.operators import regression as R
 from gridfit.operators import training_logs as TL
@@ -86,10 +86,11 @@ def _start(stream_df: DataFrame, batch_fn, checkpoint: str, output_mode: str = "
 
 def _file_stream(spark: SparkSession, source_dir: str, schema, pattern: str,
                  max_files: int | None) -> DataFrame:
-    reader = spark.readStream.schema(schema).option("pathGlobFilter", pattern)
+    """A stream of a table's files: each may lie in the folder itself or in a folder of parts."""
+    reader = spark.readStream.schema(schema)
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)
-    return reader.parquet(source_dir)
+    return reader.parquet(f"{source_dir.rstrip('/')}/{pattern}")
 
 
 # -------------------------------------------------------------------- maze file ingest
@@ -271,7 +272,7 @@ def stream_points_loss(spark: SparkSession, data_dir: str, out_dir: str | None =
 
 # -------------------------------------------------------------- training monitor
 
-def monitor_stream(spark: SparkSession, source_dir: str, out: str, dim: int = 4,
+def monitor_stream(spark: SparkSession, source_dir: str, out: str,
                    block: int = TL.BLOCK, pattern: str = "fit_log*.parquet",
                    max_files: int | None = 1) -> DataFrame:
     """Block summaries of training logs, kept current as log rows arrive.
@@ -281,23 +282,22 @@ def monitor_stream(spark: SparkSession, source_dir: str, out: str, dim: int = 4,
     """
     log = _file_stream(spark, source_dir, FIT_LOG, pattern, max_files)
     log = log.dropDuplicates(["run_id", "iteration"])
-    finite = is_finite("loss")
-    th = [F.when(F.size("theta") > j, feature(j, "theta")) for j in range(dim)]
+    # One part per row for the loss, at index -1, and one per parameter.
+    loss = F.array(F.struct(F.lit(-1).alias("j"), F.col("loss").alias("value")))
+    theta = F.transform(F.coalesce("theta", F.array().cast("array<double>")),
+                        lambda value, j: F.struct(j.alias("j"), value.alias("value")))
+    finite = is_finite("value")
     agg = (log.withColumn("block", F.expr(f"cast(iteration div {block} as int)"))
-              .groupBy("run_id", "block")
-              .agg(F.count(F.lit(1)).alias("n"),
-                   F.sum(F.when(finite, F.col("loss"))).alias("loss_sum"),
-                   F.count_if(finite).alias("loss_n"),
-                   F.count_if(~finite).alias("n_nonfinite"),
-                   *[F.sum(t).alias(f"s{j}") for j, t in enumerate(th)],
-                   *[F.count(t).alias(f"c{j}") for j, t in enumerate(th)]))
+              .select("run_id", "block", F.inline(F.concat(loss, theta)))
+              .groupBy("run_id", "block", "j")
+              .agg(F.count(F.lit(1)).alias("n"), F.sum("value").alias("s"), F.count("value").alias("c"),
+                   F.sum(F.when(finite, F.col("value"))).alias("loss_sum"),
+                   F.count_if(finite).alias("loss_n"), F.count_if(~finite).alias("n_nonfinite")))
     result = f"{out}/summary"
 
     def batch(df: DataFrame, batch_id: int) -> None:
-        rows = df.select("run_id", "block", "n", "loss_sum", "loss_n", "n_nonfinite")
-        elems = df.select("run_id", "block", F.inline(F.array(*[
-            F.struct(F.lit(j).alias("j"), F.col(f"s{j}").alias("s"), F.col(f"c{j}").alias("c"))
-            for j in range(dim)]))).where(F.col("c") > 0)
+        rows = df.where("j = -1").select("run_id", "block", "n", "loss_sum", "loss_n", "n_nonfinite")
+        elems = df.where("j >= 0 and c > 0").select("run_id", "block", "j", "s", "c")
         TL.summarize_partials(rows, elems).write.mode("overwrite").parquet(result)
 
     _start(agg, batch, f"{out}/_checkpoint", "complete")

@@ -143,14 +143,27 @@ def test_grid_check_by_implied_width_matches_general_check(spark, sf001):
     assert joined.where((F.col("error") != F.col("g")) | (F.col("bad_pos") != F.col("gp"))).count() == 0
 
 
-def test_hot_maze_is_split_into_blocks(spark):
-    from gridfit.operators.blocks import join_by_block
-
-    # A made-up maze of 10 positions split into blocks of 3, next to a one-cell maze.
-    rows = spark.createDataFrame([("hot", p) for p in range(10)] + [("small", 0)],
-                                 "maze_id string, pos long")
-    facts = spark.createDataFrame([("hot", 10), ("small", 1)], "maze_id string, span long")
-    joined = join_by_block(rows.withColumn("b", F.floor(F.col("pos") / 3)), facts,
-                           F.col("span"), block_rows=3)
-    assert joined.count() == 11
-    assert joined.select("b").distinct().count() == 4
+def test_far_positions_keep_their_facts(spark):
+    from gridfit.operators.cells import locate_cells, lookup_cells
+
+    far = 10 ** 18
+    cells = spark.createDataFrame(
+        [("m", pos, pos, 0, pos % 2, 0, 0) for pos in (0, 1, far)],
+        "maze_id string, pos long, cell_idx long, row_idx long, col_idx long, border int, role int")
+    found = {row.pos: (row.expected_row, row.expected_col) for row in locate_cells(cells).collect()}
+    assert found == {0: (0, 0), 1: (0, 1), far: (far // 2, 0)}
+    keys = spark.createDataFrame([("m", 1), ("m", -3), ("m", -2_000_000)], "maze_id string, k long")
+    assert {(row.k, row.pos, row.col_idx) for row in lookup_cells(cells, keys).collect()} == {
+        (1, 1, 1), (-3, 0, 0), (-2_000_000, 3 - 2_000_000, None)}
+
+
+def test_day_is_utc_in_any_time_zone(spark):
+    from gridfit.tables import utc_day
+
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/Los_Angeles")
+    try:
+        row = spark.sql("SELECT timestamp_seconds(1767229200) AS t").select(utc_day("t").alias("day")).first()
+        assert str(row.day) == "2026-01-01"
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)

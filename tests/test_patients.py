@@ -4,8 +4,8 @@ from gridfit.sources.patients import CSV_COLUMNS, check_patients, csv_to_table,
 
 
 def test_csv_reader_keeps_spelling_and_types(spark, tmp_dir):
-    # Made-up patient rows in the delivered layout (header row, integer columns).
-    lines = [",".join(CSV_COLUMNS), "63,1,3,145,233,1,0,150,0,0,1", "41,0,1,130,204,0,0,172,0,2,0"]
+    # Invented values, none of them a person's: they only count upwards.
+    lines = [",".join(CSV_COLUMNS), "11,12,13,14,15,16,17,18,19,20,1", "21,22,23,24,25,26,27,28,29,30,0"]
     path = f"{tmp_dir}/patients.csv"
     with open(path, "w") as fh:
         fh.write("\n".join(lines) + "\n")
@@ -13,13 +13,13 @@ def test_csv_reader_keeps_spelling_and_types(spark, tmp_dir):
     assert df.columns == CSV_COLUMNS
     assert dict(df.dtypes)["Cholestrol"] == "int"
     rows = df.collect()
-    assert [r.Age for r in rows] == [63, 41] and sum(r.Target for r in rows) == 1
+    assert [r.Age for r in rows] == [11, 21] and sum(r.Target for r in rows) == 1
 
 
 def test_csv_reader_fails_fast_on_bad_rows(spark, tmp_dir):
     path = f"{tmp_dir}/bad.csv"
     with open(path, "w") as fh:
-        fh.write(",".join(CSV_COLUMNS) + "\n63,1,3,145,abc,1,0,150,0,0,1\n")
+        fh.write(",".join(CSV_COLUMNS) + "\n11,12,13,14,abc,16,17,18,19,20,1\n")
     with pytest.raises(Exception):
         read_patient_csv(spark, path).collect()
 

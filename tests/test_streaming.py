@@ -69,3 +69,11 @@ def test_monitor_stream_restart(spark, sf0001, tmp_dir):
     final = staged_run(tmp_dir, "fit_log", os.path.join(sf0001, "fit_log.parquet"),
                        lambda d: J.monitor_stream(spark, d, out))
     same(final, TL.summarize_training(spark.read.parquet(os.path.join(sf0001, "fit_log.parquet"))))
+
+
+def test_monitor_keeps_every_parameter_of_a_folder_table(spark, tmp_dir):
+    rows = [(1, k, 0.1, 1.0, 0.5, [float(j) for j in range(5)], None) for k in range(3)]
+    log = spark.createDataFrame(rows, J.FIT_LOG)
+    log.repartition(2).write.parquet(f"{tmp_dir}/tables/fit_log.parquet")
+    row = J.monitor_stream(spark, f"{tmp_dir}/tables", f"{tmp_dir}/out").first()
+    assert [0.0, 1.0, 2.0, 3.0, 4.0] in list(row)
