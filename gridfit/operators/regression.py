@@ -18,13 +18,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from gridfit.functions.linalg import all_finite, dot_literal, feature, is_finite
+from gridfit.functions.linalg import all_finite, feature, is_finite
 from gridfit.operators.descent import Stats, largest_eigenvalue, solve
 
 #: Above this many features the Gram matrix is built per partition with NumPy.
 UNROLL_LIMIT = 16
-#: Largest parameter table inlined into a scan as literals.
-MAX_PARAMETER_SETS = 10_000
 
 def clean_points(points: DataFrame, dim: int = 4) -> DataFrame:
     """One row per row_id with ``usable`` and the first failing ``reason``.
@@ -51,6 +49,33 @@ def usable_points(points: DataFrame, dim: int = 4) -> DataFrame:
 
 # ---------------------------------------------------------------- sufficient statistics
 
+def _product_sums(dim: int, w: Column, features: str, label: str, prefix: str = "") -> list[Column]:
+    """Sums of ``w`` times the products of features and label, each pair once."""
+    x = [feature(j, features) for j in range(dim)]
+    y = F.col(label)
+    return [*[F.sum(w * x[i] * x[j]).alias(f"{prefix}g_{i}_{j}") for i in range(dim) for j in range(i, dim)],
+            *[F.sum(w * x[i] * y).alias(f"{prefix}b_{i}") for i in range(dim)],
+            F.sum(w * y * y).alias(f"{prefix}yty")]
+
+
+def _stat_columns(dim: int, prefix: str = "") -> list[Column]:
+    """``xtx``, ``xty`` and ``yty`` from the columns of ``_product_sums``."""
+    g = lambda i, j: F.col(f"{prefix}g_{min(i, j)}_{max(i, j)}")
+    return [F.array(*[g(i, j) for i in range(dim) for j in range(dim)]).alias(f"{prefix}xtx"),
+            F.array(*[F.col(f"{prefix}b_{i}") for i in range(dim)]).alias(f"{prefix}xty"),
+            F.col(f"{prefix}yty").cast("double").alias(f"{prefix}yty")]
+
+
+def _aggregate(df: DataFrame, by: Sequence[str], total: bool, aggs: list[Column]) -> DataFrame:
+    """``aggs`` per group; with ``total`` also for all rows, marked by ``is_total``."""
+    if total and by:
+        grouped = df.rollup(*by).agg(*aggs, F.grouping_id().alias("_gid"))
+        return grouped.withColumn("is_total", F.col("_gid") != 0).drop("_gid")
+    if total:
+        return df.agg(*aggs).withColumn("is_total", F.lit(True))
+    return df.groupBy(*by).agg(*aggs).withColumn("is_total", F.lit(False))
+
+
 def gram_stats(df: DataFrame, dim: int, by: Sequence[str] = (), weight: str | None = None,
                total: bool = False, features: str = "features", label: str = "label") -> DataFrame:
     """Per group: ``n``, ``xtx`` (d*d, row-major), ``xty`` (d) and ``yty``.
@@ -62,28 +87,16 @@ def gram_stats(df: DataFrame, dim: int, by: Sequence[str] = (), weight: str | No
     if dim > UNROLL_LIMIT:
         return _gram_stats_wide(df, dim, by, weight, total, features, label)
     w = F.col(weight) if weight else F.lit(1.0)
-    x = [feature(j, features) for j in range(dim)]
-    y = F.col(label)
-    aggs = [F.count(F.lit(1)).alias("n")]
-    for i in range(dim):
-        for j in range(i, dim):
-            aggs.append(F.sum(w * x[i] * x[j]).alias(f"g_{i}_{j}"))
-    for i in range(dim):
-        aggs.append(F.sum(w * x[i] * y).alias(f"b_{i}"))
-    aggs.append(F.sum(w * y * y).alias("yty"))
-    if total and by:
-        grouped = df.rollup(*by).agg(*aggs, F.grouping_id().alias("_gid"))
-        grouped = grouped.withColumn("is_total", F.col("_gid") != 0).drop("_gid")
-    elif total:
-        grouped = df.agg(*aggs).withColumn("is_total", F.lit(True))
-    else:
-        grouped = df.groupBy(*by).agg(*aggs).withColumn("is_total", F.lit(False))
-    g = lambda i, j: F.col(f"g_{min(i, j)}_{max(i, j)}")
-    return grouped.select(
-        *by, "is_total", "n",
-        F.array(*[g(i, j) for i in range(dim) for j in range(dim)]).alias("xtx"),
-        F.array(*[F.col(f"b_{i}") for i in range(dim)]).alias("xty"),
-        F.col("yty").cast("double"))
+    grouped = _aggregate(df, by, total, [F.count(F.lit(1)).alias("n"), *_product_sums(dim, w, features, label)])
+    return grouped.select(*by, "is_total", "n", *_stat_columns(dim))
+
+
+def loss_stats(df: DataFrame, dim: int, by: Sequence[str] = (), total: bool = False) -> DataFrame:
+    """Statistics of ``gram_stats`` without weights and, prefixed ``w_``, with ``weight``."""
+    grouped = _aggregate(df, by, total, [
+        F.count(F.lit(1)).alias("n"), *_product_sums(dim, F.lit(1.0), "features", "label"),
+        *_product_sums(dim, F.col("weight"), "features", "label", "w_")])
+    return grouped.select(*by, "is_total", "n", *_stat_columns(dim), *_stat_columns(dim, "w_"))
 
 
 def _gram_stats_wide(df, dim, by, weight, total, features, label):
@@ -195,6 +208,34 @@ def polynomial_features(df: DataFrame, x: Column, degree: int) -> DataFrame:
                                               for k in range(degree + 1)]))
 
 
+def fit_polynomial(df: DataFrame, x: Column, degree: int, by: str) -> DataFrame:
+    """Coefficients of ``label ~ c0 + c1 x + ...`` per value of ``by``, lowest power first.
+
+    Powers of values far from 0, such as years, are nearly parallel. Each group is therefore
+    fitted on its own range of ``x`` moved to -1 .. 1, and the result converted back.
+    """
+    rows = df.select(by, "label", x.alias("x"))
+    ends = rows.groupBy(by).agg(F.min("x").alias("low"), F.max("x").alias("high"))
+    # Null groups are groups too; a plain join would lose them.
+    ends = ends.withColumnRenamed(by, "_by")
+    rows = rows.join(ends, F.col(by).eqNullSafe(F.col("_by")))
+    middle, half = (F.col("low") + F.col("high")) / 2, (F.col("high") - F.col("low")) / 2
+    moved = F.when(half > 0, (F.col("x") - middle) / half).otherwise(0.0)
+    stats = gram_stats(polynomial_features(rows, moved, degree), degree + 1, (by, "low", "high"))
+
+    def fn(st: Stats, rec: dict) -> list[dict]:
+        theta, status = solve(st)
+        row = {by: rec[by], "theta": None, "loss": None, "n": int(rec["n"]), "status": status}
+        if theta is not None:
+            back = np.polynomial.Polynomial(theta, domain=[rec["low"], rec["high"]]).convert().coef
+            row["theta"] = [*back.tolist(), *[0.0] * (degree + 1 - len(back))]
+            row["loss"] = max(float(st.c - theta @ st.b), 0.0)
+        return [row]
+
+    key = df.schema[by].dataType.simpleString()
+    return _map_stats(stats, fn, f"{by} {key}, theta array<double>, loss double, n bigint, status string")
+
+
 def step_limits(stats: DataFrame, by: Sequence[str], key_schema: str) -> DataFrame:
     """Largest eigenvalue of A'A and the constant-step stability limit 1 / lambda_max."""
     schema = ", ".join(filter(None, [key_schema, "lambda_max double, alpha_limit double, n bigint"]))
@@ -209,67 +250,81 @@ def step_limits(stats: DataFrame, by: Sequence[str], key_schema: str) -> DataFra
 
 # ------------------------------------------------------- evaluating stored parameters
 
-def parameter_sets(sets: DataFrame, dim: int = 4, id_col: str = "set_id") -> list[tuple]:
-    """The (id, theta) pairs with exactly ``dim`` values, checked to be a small table."""
-    rows = (sets.where(F.size("theta") == dim).select(id_col, "theta")
-                .limit(MAX_PARAMETER_SETS + 1).collect())
-    if len(rows) > MAX_PARAMETER_SETS:
-        raise ValueError(f"more than {MAX_PARAMETER_SETS} parameter vectors; "
-                         "evaluate them in batches")
-    return sorted((r[0], [float(v) for v in r[1]]) for r in rows)
-
-
-def score_points(points: DataFrame, sets: list[tuple]) -> DataFrame:
-    """One row per (row_id, set_id): prediction and residual. The sets are inlined, so the
-    product is a generator on the scan, not a join."""
-    entries = F.array(*[F.struct(F.lit(sid).cast("bigint").alias("set_id"),
-                                 dot_literal(theta).alias("prediction"))
-                        for sid, theta in sets])
-    scored = points.select("row_id", "label", F.inline(entries))
-    return scored.select("row_id", "set_id", "prediction",
-                         (F.col("label") - F.col("prediction")).alias("residual"))
-
-
-def _per_set_sums(points: DataFrame, sets: list[tuple], by: Sequence[str], total: bool,
-                  exprs: Callable[[int, list[float]], dict[str, Column]]) -> DataFrame:
-    """Aggregate per-set expressions in one scan; returns keys, set_id and the sums."""
-    aggs, names = [], None
-    for sid, theta in sets:
-        cols = exprs(sid, theta)
-        names = list(cols)
-        aggs.extend(F.sum(c).alias(f"{name}__{sid}") for name, c in cols.items())
-    aggs.append(F.count(F.lit(1)).alias("n"))
-    if total and by:
-        g = points.rollup(*by).agg(*aggs, F.grouping_id().alias("_gid"))
-    elif total:
-        g = points.agg(*aggs).withColumn("_gid", F.lit(1))
-    else:
-        g = points.groupBy(*by).agg(*aggs).withColumn("_gid", F.lit(0))
-    per_set = F.array(*[F.struct(F.lit(sid).cast("bigint").alias("set_id"),
-                                 *[F.col(f"{name}__{sid}").alias(name) for name in names])
-                        for sid, _ in sets])
-    return g.select(*by, "_gid", "n", F.inline(per_set))
-
-
-def model_loss(points: DataFrame, sets: list[tuple], by: Sequence[str] = ("grp",),
-               total: bool = True) -> DataFrame:
-    """Sum of squared residuals per set and group, unweighted and weighted."""
-    def exprs(sid, theta):
-        r = F.col("label") - dot_literal(theta)
-        return {"loss": r * r, "weighted_loss": F.col("weight") * r * r}
-    out = _per_set_sums(points, sets, by, total, exprs)
-    return out.select("set_id", *by, "loss", "weighted_loss", "n")
-
-
-def loss_gradient(points: DataFrame, sets: list[tuple], dim: int = 4) -> DataFrame:
-    """``-2 sum r x_j`` per set and dimension over all rows (partial sums per partition)."""
-    def exprs(sid, theta):
-        r = F.col("label") - dot_literal(theta)
-        return {f"g{j}": F.lit(-2.0) * r * feature(j) for j in range(dim)}
-    out = _per_set_sums(points, sets, (), True, exprs)
-    dims = F.array(*[F.struct(F.lit(j).alias("dim"), F.col(f"g{j}").alias("gradient"))
-                     for j in range(dim)])
-    return out.select("set_id", F.inline(dims))
+#: Slots that pair a table with parameter sets; each slot can be a task of its own.
+SLOTS = 32
+
+
+def parameter_sets(sets: DataFrame, dim: int = 4) -> DataFrame:
+    """``set_id`` and ``theta`` of the parameter vectors with exactly ``dim`` values."""
+    return sets.where(F.size("theta") == dim).select(F.col("set_id").cast("bigint").alias("set_id"), "theta")
+
+
+def with_each(rows: DataFrame, sets: DataFrame, *key: str) -> DataFrame:
+    """Every row of ``rows`` with every row of ``sets``, both of any size.
+
+    The result is a product by definition. Rows take one of ``SLOTS`` slots by the hash of
+    their ``key`` and every set stands in each slot, so this is a join on the slot: Spark
+    broadcasts a small table of sets by itself and spreads a large one over tasks.
+    """
+    slot = F.pmod(F.xxhash64(*key), F.lit(SLOTS)) if key else F.lit(0).cast("bigint")
+    slots = F.sequence(F.lit(0).cast("bigint"), F.lit(SLOTS - 1 if key else 0).cast("bigint"))
+    return (rows.withColumn("_slot", slot)
+                .join(sets.withColumn("_slot", F.explode(slots)), "_slot").drop("_slot"))
+
+
+def _dot(theta: list[Column]) -> Column:
+    return sum((t * feature(j) for j, t in enumerate(theta)), F.lit(0.0))
+
+
+def _theta(dim: int) -> list[Column]:
+    return [F.col("theta").getItem(j) for j in range(dim)]
+
+
+def score_points(points: DataFrame, sets: DataFrame, dim: int = 4) -> DataFrame:
+    """One row per (row_id, set_id): prediction and residual."""
+    scored = with_each(points.select("row_id", "label", "features"), sets, "row_id")
+    return (scored.select("row_id", "set_id", "label", _dot(_theta(dim)).alias("prediction"))
+                  .select("row_id", "set_id", "prediction", (F.col("label") - F.col("prediction")).alias("residual")))
+
+
+def _half_gradient(dim: int, j: int, prefix: str = "") -> Column:
+    """Element ``j`` of ``A'A theta - A'b``."""
+    products = [t * F.col(f"{prefix}xtx").getItem(j * dim + i) for i, t in enumerate(_theta(dim))]
+    return sum(products[1:], products[0]) - F.col(f"{prefix}xty").getItem(j)
+
+
+def _loss(dim: int, prefix: str = "") -> Column:
+    """Sum of squared residuals from the statistics, clipped at 0 against rounding."""
+    value = F.col(f"{prefix}yty")
+    for j, t in enumerate(_theta(dim)):
+        value = value + t * (_half_gradient(dim, j, prefix) - F.col(f"{prefix}xty").getItem(j))
+    return F.when(value < 0, 0.0).otherwise(value)
+
+
+def loss_from_stats(stats: DataFrame, sets: DataFrame, by: Sequence[str] = (), dim: int = 4) -> DataFrame:
+    """Losses of every parameter set for each row of ``loss_stats``."""
+    return with_each(stats, sets, *by).select(
+        "set_id", *by, _loss(dim).alias("loss"), _loss(dim, "w_").alias("weighted_loss"), "n")
+
+
+def model_loss(points: DataFrame, sets: DataFrame, by: Sequence[str] = ("grp",),
+               total: bool = True, dim: int = 4) -> DataFrame:
+    """Sum of squared residuals per set and group, unweighted and weighted.
+
+    The table is read once for its statistics, whatever the number of sets.
+    """
+    return loss_from_stats(loss_stats(points, dim, by, total), sets, by, dim)
+
+
+def _by_dimension(frame: DataFrame, values: list[Column]) -> DataFrame:
+    dims = F.array(*[F.struct(F.lit(j).alias("dim"), v.alias("gradient")) for j, v in enumerate(values)])
+    return frame.select("set_id", F.inline(dims))
+
+
+def loss_gradient(points: DataFrame, sets: DataFrame, dim: int = 4) -> DataFrame:
+    """``-2 sum r x_j`` per set and dimension over all rows, from their statistics."""
+    pairs = with_each(gram_stats(points, dim, (), total=True), sets)
+    return _by_dimension(pairs, [2.0 * _half_gradient(dim, j) for j in range(dim)])
 
 
 def squared_error(label: Column, prediction: Column) -> Column:
@@ -277,23 +332,17 @@ def squared_error(label: Column, prediction: Column) -> Column:
     return r * r
 
 
-def numeric_gradient(points: DataFrame, sets: list[tuple], h: float = 1e-3, dim: int = 4,
+def numeric_gradient(points: DataFrame, sets: DataFrame, h: float = 1e-3, dim: int = 4,
                      row_loss: Callable[[Column, Column], Column] = squared_error) -> DataFrame:
     """Forward differences ``(L(theta + h e_j) - L(theta)) / h`` of any row loss.
 
-    The ``d`` loss differences of every set are sums in one aggregation over the table.
+    A row loss need not follow from statistics, so every row meets every set; the
+    differences are summed before they are shuffled.
     """
-    def exprs(sid, theta):
-        base = row_loss(F.col("label"), dot_literal(theta))
-        out = {}
-        for j in range(dim):
-            moved = list(theta)
-            moved[j] += h
-            # Per-row differences keep the digits a difference of two table sums would lose.
-            out[f"d{j}"] = row_loss(F.col("label"), dot_literal(moved)) - base
-        return out
-    sums = _per_set_sums(points, sets, (), True, exprs)
-    dims = F.array(*[F.struct(F.lit(j).alias("dim"),
-                              (F.col(f"d{j}") / F.lit(h)).alias("gradient"))
-                     for j in range(dim)])
-    return sums.select("set_id", F.inline(dims))
+    theta, label = _theta(dim), F.col("label")
+    base = row_loss(label, _dot(theta))
+    # Per-row differences keep the digits a difference of two table sums would lose.
+    moved = [row_loss(label, _dot([t + h if i == j else t for i, t in enumerate(theta)])) - base for j in range(dim)]
+    sums = (with_each(points.select("row_id", "label", "features"), sets, "row_id")
+            .groupBy("set_id").agg(*[F.sum(m).alias(f"d{j}") for j, m in enumerate(moved)]))
+    return _by_dimension(sums, [F.col(f"d{j}") / F.lit(h) for j in range(dim)])

@@ -170,8 +170,8 @@ def split_mazes(cells: DataFrame, verdicts: DataFrame | None = None) -> tuple[Da
     """(cells of valid mazes, cells of invalid mazes with their ``error``)."""
     if verdicts is None:
         verdicts = validate_mazes(cells)
-    good = cells.join(verdicts.where("valid").select("maze_id"), "maze_id", "left_semi")
-    bad = cells.join(verdicts.where("not valid").select("maze_id", "error"), "maze_id")
+    good = join_by_block(cells, verdicts.where("valid").select("maze_id"))
+    bad = join_by_block(cells, verdicts.where("not valid").select("maze_id", "error"))
     return good, bad
 
 

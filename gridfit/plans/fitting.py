@@ -3,8 +3,8 @@
 Every job first keeps the usable rows (``clean_points``). Closed-form fits, step limits and
 descent runs share one pattern: one Spark aggregation computes per-group Gram statistics,
 then small NumPy routines run on those statistics inside ``mapInPandas`` tasks. Stored
-parameter vectors (``param_sets``) and step rules (``step_rules``) are small, size-checked
-tables; they are inlined into the scan or shipped with the task instead of joined.
+parameter vectors (``param_sets``) and step rules (``step_rules``) are tables of any size,
+joined to those statistics.
 """
 
 from __future__ import annotations
@@ -16,7 +16,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gridfit.functions.linalg import all_finite
+from gridfit.functions.linalg import all_finite, is_finite
 from gridfit.operators import descent as D
 from gridfit.operators import regression as R
 from gridfit.session import work_dir
@@ -37,15 +37,15 @@ def usable(spark: SparkSession, data_dir: str) -> DataFrame:
     return R.usable_points(read_points(spark, data_dir), DIM)
 
 
-def read_rules(spark: SparkSession, data_dir: str) -> dict[int, dict]:
-    """The step-rule table as a dict by rule_id (a fixed, small configuration table)."""
-    rows = read_table(spark, data_dir, "step_rules").limit(R.MAX_PARAMETER_SETS + 1).collect()
-    if len(rows) > R.MAX_PARAMETER_SETS:
-        raise ValueError("step rule table is too large to ship with tasks")
-    return {int(r["rule_id"]): r.asDict() for r in rows}
+def read_rule(spark: SparkSession, data_dir: str, rule_id: int) -> dict:
+    """One row of the step-rule table."""
+    row = read_table(spark, data_dir, "step_rules").where(F.col("rule_id") == rule_id).first()
+    if row is None:
+        raise LookupError(f"no step rule {rule_id}")
+    return row.asDict()
 
 
-def read_sets(spark: SparkSession, data_dir: str) -> list[tuple]:
+def read_sets(spark: SparkSession, data_dir: str) -> DataFrame:
     return R.parameter_sets(read_table(spark, data_dir, "param_sets"), DIM)
 
 
@@ -102,9 +102,7 @@ def fit_weighted(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fit_polynomial(spark: SparkSession, data_dir: str, degree: int = 2) -> DataFrame:
     """theta = [c0, c1, c2] of label ~ c0 + c1 x + c2 x^2 with x the first feature."""
-    rows = R.polynomial_features(usable(spark, data_dir), F.col("features").getItem(0), degree)
-    stats = R.gram_stats(rows, degree + 1, ("grp",))
-    return R.fit_from_stats(stats, ("grp",), "grp string")
+    return R.fit_polynomial(usable(spark, data_dir), F.col("features").getItem(0), degree, "grp")
 
 
 def stable_step_limit(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -163,7 +161,7 @@ def fit_batch_gd(spark: SparkSession, data_dir: str, out_dir: str | None = None,
                  grad_tol: float = 1e-6) -> DataFrame:
     """Full-batch descent per group from zero; writes ``history`` and ``models``."""
     out = (out_dir or f"{work_dir(spark)}/fit_batch_gd").rstrip("/")
-    rule = read_rules(spark, data_dir)[rule_id]
+    rule = read_rule(spark, data_dir, rule_id)
     stats = R.gram_stats(usable(spark, data_dir), DIM, ("grp",))
     runs = _descent_runs(stats, rule, max_updates, grad_tol, "grp string", ["grp"])
     runs.write.mode("overwrite").parquet(f"{out}/runs")
@@ -176,43 +174,36 @@ def fit_batch_gd(spark: SparkSession, data_dir: str, out_dir: str | None = None,
 
 def sweep_schedules(spark: SparkSession, data_dir: str, n_rows: int = 100) -> DataFrame:
     """History of one descent per step rule over all usable rows (one shared scan)."""
-    rules = read_rules(spark, data_dir)
+    rules = read_table(spark, data_dir, "step_rules")
     stats = R.gram_stats(usable(spark, data_dir), DIM, (), total=True)
+    # One-element arrays keep absent rule parameters null in pandas.
+    pairs = R.with_each(stats, rules.select("rule_id", F.array(F.struct(*rules.columns)).alias("rule")))
     schema = "rule_id bigint, " + HISTORY
 
     def fn(st, rec):
-        out = []
-        for rid in sorted(rules):
-            tr = D.schedule_history(st, rules[rid], n_rows)
-            out.extend({"rule_id": rid, "iteration": i, "alpha": a, "loss": lo, "grad_norm": g,
-                        "theta": th}
-                       for i, a, lo, g, th in zip(tr.iteration, tr.alpha, tr.loss,
-                                                  tr.grad_norm, tr.theta))
-        return out
+        tr = D.schedule_history(st, rec["rule"][0], n_rows)
+        return [{"rule_id": rec["rule_id"], "iteration": i, "alpha": a, "loss": lo, "grad_norm": g, "theta": th}
+                for i, a, lo, g, th in zip(tr.iteration, tr.alpha, tr.loss, tr.grad_norm, tr.theta)]
 
-    return _stats_rows(stats, fn, schema)
+    return _stats_rows(pairs, fn, schema)
 
 
 def fit_multistart(spark: SparkSession, data_dir: str, rule_id: int = DEFAULT_RULE,
                    updates: int = 200) -> DataFrame:
     """Descend from every stored start; ``best`` marks the lowest finite final loss."""
-    rule = read_rules(spark, data_dir)[rule_id]
-    starts = read_sets(spark, data_dir)
+    rule = read_rule(spark, data_dir, rule_id)
     stats = R.gram_stats(usable(spark, data_dir), DIM, (), total=True)
     alpha_at = _alpha_fn(rule)
+    work_dir(spark)
 
     def fn(st, rec):
-        out = []
-        for sid, theta0 in starts:
-            theta, loss, _, _, _ = D.descend(st, theta0, alpha_at, rule["reduction"], updates)
-            out.append({"set_id": sid, "theta": theta.tolist(), "loss": loss})
-        finite = [r for r in out if r["loss"] is not None and math.isfinite(r["loss"])]
-        best = min(finite, key=lambda r: (r["loss"], r["set_id"]))["set_id"] if finite else None
-        for r in out:
-            r["best"] = r["set_id"] == best
-        return out
+        theta, loss, _, _, _ = D.descend(st, rec["theta"], alpha_at, rule["reduction"], updates)
+        return [{"set_id": rec["set_id"], "theta": theta.tolist(), "loss": loss}]
 
-    return _stats_rows(stats, fn, "set_id bigint, theta array<double>, loss double, best boolean")
+    runs = _stats_rows(R.with_each(stats, read_sets(spark, data_dir)), fn,
+                       "set_id bigint, theta array<double>, loss double").checkpoint()
+    best = runs.where(is_finite("loss")).agg(F.min(F.struct("loss", "set_id"))["set_id"]).first()[0]
+    return runs.withColumn("best", F.col("set_id").eqNullSafe(F.lit(best).cast("bigint")))
 
 
 def gd_with_line_search(spark: SparkSession, data_dir: str, max_updates: int = 50) -> DataFrame:
@@ -226,38 +217,31 @@ def gd_with_line_search(spark: SparkSession, data_dir: str, max_updates: int = 5
 
 
 def _line_search(spark: SparkSession, data_dir: str, method: str) -> DataFrame:
-    sets = read_sets(spark, data_dir)
     stats = R.gram_stats(usable(spark, data_dir), DIM, (), total=True)
     schemas = {"exact": "set_id bigint, alpha double, loss double",
                "bracket": "set_id bigint, alpha_max double, passes int",
                "bisection": "set_id bigint, alpha double, loss double, passes int",
                "golden": "set_id bigint, alpha double, loss double, passes int"}
 
+    def search(line):
+        if method == "exact":
+            a = D.exact_alpha(line)
+            return {"alpha": a, "loss": line.loss(a)}
+        if line.gg == 0 and method != "bracket":
+            # Every step leads nowhere from a minimum; the best one is none.
+            return {"alpha": 0.0, "loss": line.loss(0.0), "passes": 0}
+        hi, passes = D.bracket(line)
+        if method == "bracket":
+            return {"alpha_max": hi, "passes": passes}
+        if hi is None:
+            return {"alpha": None, "loss": None, "passes": passes}
+        a, evals = (D.bisection if method == "bisection" else D.golden_section)(line, hi)
+        return {"alpha": a, "loss": line.loss(a), "passes": passes + evals}
+
     def fn(st, rec):
-        out = []
-        for sid, theta in sets:
-            line = D.Line(st, theta)
-            if method == "exact":
-                a = D.exact_alpha(line)
-                out.append({"set_id": sid, "alpha": a, "loss": line.loss(a)})
-                continue
-            if line.gg == 0 and method != "bracket":
-                # Every step leads nowhere from a minimum; the best one is none.
-                out.append({"set_id": sid, "alpha": 0.0, "loss": line.loss(0.0), "passes": 0})
-                continue
-            hi, passes = D.bracket(line)
-            if method == "bracket":
-                out.append({"set_id": sid, "alpha_max": hi, "passes": passes})
-                continue
-            if hi is None:
-                out.append({"set_id": sid, "alpha": None, "loss": None, "passes": passes})
-                continue
-            search = D.bisection if method == "bisection" else D.golden_section
-            a, evals = search(line, hi)
-            out.append({"set_id": sid, "alpha": a, "loss": line.loss(a), "passes": passes + evals})
-        return out
+        return [{"set_id": rec["set_id"], **search(D.Line(st, rec["theta"]))}]
 
-    return _stats_rows(stats, fn, schemas[method])
+    return _stats_rows(R.with_each(stats, read_sets(spark, data_dir)), fn, schemas[method])
 
 
 def line_search_exact(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -278,71 +262,82 @@ def line_search_golden(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # ------------------------------------------------------------------ stochastic descent
 
+#: Rows are dealt to so many small buckets; a mini-batch is a random choice of them.
+BATCH_BUCKETS = 1000
+
+
 def fit_minibatch_gd(spark: SparkSession, data_dir: str, rule_id: int = DEFAULT_RULE,
                      updates: int = 200, fraction: float = 0.1, seed: int = 7) -> DataFrame:
-    """Per-group descent where update t uses the rows whose key hash picks them for t.
+    """Per-group descent in which every update uses a fresh random share of the rows.
 
-    Row r is in batch t when ``xxhash64(seed, t, row_id)`` falls below ``fraction`` of the
-    hash range, so the batches are fresh at every update, reproducible, and independent of
-    partitioning. The statistics of all batches come from one scan: each row contributes
-    to the batches that pick it.
+    Rows are dealt to ``BATCH_BUCKETS`` buckets by the hash of their key and one aggregation
+    gives the statistics of every bucket. Update t adds up a random ``fraction`` of them, so
+    no row is copied, and the batches are reproducible whatever the partitioning.
     """
-    rule = read_rules(spark, data_dir)[rule_id]
-    rows = usable(spark, data_dir)
-    thr = int(fraction * 1_000_000)
-    picks = F.filter(F.sequence(F.lit(0), F.lit(updates - 1)),
-                     lambda t: F.pmod(F.xxhash64(F.lit(seed), t, F.col("row_id")),
-                                      F.lit(1_000_000)) < thr)
-    sampled = rows.withColumn("t", F.explode(picks))
-    batch_stats = R.gram_stats(sampled, DIM, ("grp", "t"))
-    full = R.gram_stats(rows, DIM, ("grp",))
-    per_grp = (batch_stats.groupBy("grp")
-               .agg(F.collect_list(F.struct("t", F.col("n").alias("bn"), F.col("xtx").alias("bxtx"),
-                                            F.col("xty").alias("bxty"), F.col("yty").alias("byty")))
-                    .alias("batches"))
-               .join(full, "grp", "right"))
+    rule = read_rule(spark, data_dir, rule_id)
+    rows = usable(spark, data_dir).withColumn(
+        "bucket", F.pmod(F.xxhash64(F.lit(seed), "row_id"), F.lit(BATCH_BUCKETS)))
+    buckets = R.gram_stats(rows, DIM, ("grp", "bucket"))
+    per_grp = buckets.groupBy("grp").agg(
+        F.sort_array(F.collect_list(F.struct("bucket", "n", "xtx", "xty", "yty"))).alias("buckets"))
     alpha_at = _alpha_fn(rule)
     red = rule["reduction"]
 
-    def fn(st, rec):
-        batches = {b["t"]: D.Stats.from_row(b["bxtx"], b["bxty"], b["byty"], b["bn"])
-                   for b in (rec["batches"] if rec["batches"] is not None else [])}
-        theta = np.zeros(st.b.shape[0])
-        limit = 1e12 * st.loss(theta, red)
+    def descend(rec):
+        parts = rec["buckets"]
+        flat = np.array([[*b["xtx"], *b["xty"], b["yty"], b["n"]] for b in parts])
+        at = np.array([b["bucket"] for b in parts])
+        stats = lambda v: D.Stats.from_row(v[:DIM * DIM], v[DIM * DIM:-2], v[-2], v[-1])
+        full = stats(flat.sum(axis=0))
+        theta, rng = np.zeros(DIM), np.random.default_rng(seed)
+        limit = 1e12 * full.loss(theta, red)
         status, done = "max_iter", 0
         for t in range(updates):
-            bt = batches.get(t)
-            if bt is None or bt.n == 0:
+            batch = stats(flat[rng.random(BATCH_BUCKETS)[at] < fraction].sum(axis=0))
+            if batch.n == 0:
                 continue
             with np.errstate(all="ignore"):
-                theta = theta - alpha_at(t) * bt.grad(theta, red)
+                theta = theta - alpha_at(t) * batch.grad(theta, red)
             done += 1
-            loss = st.loss(theta, red)
+            loss = full.loss(theta, red)
             if not math.isfinite(loss) or loss > limit:
                 status = "diverged"
                 break
-        return [{"grp": rec["grp"], "theta": theta.tolist(), "loss": st.loss(theta, red),
-                 "iterations": done, "status": status}]
+        return {"grp": rec["grp"], "theta": theta.tolist(), "loss": full.loss(theta, red),
+                "iterations": done, "status": status}
+
+    columns = ["grp", "theta", "loss", "iterations", "status"]
 
-    return _stats_rows(per_grp, fn, "grp string, theta array<double>, loss double, "
-                                    "iterations int, status string")
+    def run(batches):
+        for pdf in batches:
+            yield pd.DataFrame([descend(rec) for rec in pdf.to_dict("records")], columns=columns)
+
+    return per_grp.mapInPandas(run, "grp string, theta array<double>, loss double, iterations int, status string")
+
+
+#: Rows that one chain of updates walks in an epoch.
+SHARD_ROWS = 50_000
 
 
 def fit_sharded_sgd(spark: SparkSession, data_dir: str, rule_id: int = 1, epochs: int = 5,
-                    shards: int = 8) -> DataFrame:
+                    shard_rows: int = SHARD_ROWS) -> DataFrame:
     """One-row-at-a-time updates inside each shard; shard parameters are averaged,
     weighted by rows, after every epoch.
 
-    Rows are hashed to shards and ordered by a second hash, then written once to the
-    shared work folder (``checkpoint``), so every epoch rereads the same sharded table.
-    Each epoch is one job whose tasks walk their shard's rows in order; only the
-    per-shard parameter vectors come back. The step of epoch e is the rule's step at e.
+    Rows are hashed to shards of about ``shard_rows`` and ordered by a second hash, then
+    written once to the shared work folder (``checkpoint``), so every epoch rereads the same
+    sharded table. Each epoch is one job whose tasks walk their shards in order; Spark
+    averages the parameters. The step of epoch e is the rule's step at e.
     """
-    rule = read_rules(spark, data_dir)[rule_id]
+    rule = read_rule(spark, data_dir, rule_id)
     rows = usable(spark, data_dir)
-    stats = R.gram_stats(rows, DIM, (), total=True).collect()[0]
+    stats = R.gram_stats(rows, DIM, (), total=True).first()
+    if not stats["n"]:
+        return spark.createDataFrame([], "epoch int, alpha double, loss double, theta array<double>")
     full = D.Stats.from_row(stats["xtx"], stats["xty"], stats["yty"], stats["n"])
-    sharded = (rows.select("row_id", "features", "label",
+    shards = -(-stats["n"] // shard_rows)
+    work_dir(spark)
+    sharded = (rows.select("features", "label",
                            F.pmod(F.xxhash64("row_id"), F.lit(shards)).alias("shard"),
                            F.xxhash64(F.lit("order"), "row_id").alias("order"))
                    .repartition(shards, "shard")
@@ -351,30 +346,20 @@ def fit_sharded_sgd(spark: SparkSession, data_dir: str, rule_id: int = 1, epochs
     theta = np.zeros(DIM)
     history = []
     for epoch in range(epochs):
-        alpha = D.step_size(rule["rule"], rule["alpha0"], rule.get("decay"), rule.get("gamma"),
-                            rule.get("every"), epoch)
-        start = theta.tolist()
+        alpha = _alpha_fn(rule)(epoch)
 
-        def walk(batches, start=start, alpha=alpha):
-            cur = {}
+        def walk(batches, start=theta, alpha=alpha):
+            ends = {}
             for pdf in batches:
-                X = np.stack(pdf["features"].to_numpy()) if len(pdf) else np.zeros((0, DIM))
-                y = pdf["label"].to_numpy(dtype=float)
-                for s, x, yy in zip(pdf["shard"].to_numpy(), X, y):
-                    th, n = cur.setdefault(int(s), [np.asarray(start, dtype=float), 0])
-                    r = yy - float(th @ x)
-                    cur[int(s)][0] = th + 2.0 * alpha * r * x
-                    cur[int(s)][1] = n + 1
-            yield pd.DataFrame([{"shard": s, "n": n, "theta": th.tolist()}
-                                for s, (th, n) in cur.items()], columns=["shard", "n", "theta"])
-
-        parts = sharded.mapInPandas(walk, "shard long, n long, theta array<double>").collect()
-        total = sum(p["n"] for p in parts)
-        theta = sum(np.asarray(p["theta"]) * p["n"] for p in parts) / max(total, 1)
+                for shard, x, y in zip(pdf["shard"], pdf["features"], pdf["label"]):
+                    at, n = ends.get(shard, (start, 0))
+                    ends[shard] = at + 2.0 * alpha * (y - float(at @ x)) * x, n + 1
+            yield pd.DataFrame([(n, at.tolist()) for at, n in ends.values()], columns=["n", "theta"])
+
+        ends = sharded.mapInPandas(walk, "n long, theta array<double>")
+        theta = np.array(ends.agg(*[F.sum(F.col("n") * F.col("theta")[j]) / F.sum("n") for j in range(DIM)]).first())
         history.append((epoch, alpha, full.loss(theta), theta.tolist()))
-    return spark.createDataFrame(
-        [(e, a, lo, th) for e, a, lo, th in history],
-        "epoch int, alpha double, loss double, theta array<double>")
+    return spark.createDataFrame(history, "epoch int, alpha double, loss double, theta array<double>")
 
 
 # ------------------------------------------------------------------ other tables

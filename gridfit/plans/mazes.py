@@ -13,6 +13,7 @@ from gridfit.functions import cells as C
 from gridfit.operators import cells as ops
 from gridfit.operators import layouts
 from gridfit.operators import validate as V
+from gridfit.session import work_dir
 from gridfit.tables import read_table
 
 CELL_COLS = ["maze_id", "pos", "cell_idx", "row_idx", "col_idx", "border", "role"]
@@ -94,8 +95,20 @@ def check_grid(spark: SparkSession, data_dir: str) -> DataFrame:
     return V.check_grid(maze_cells(spark, data_dir))
 
 
-def validate_mazes(spark: SparkSession, data_dir: str) -> DataFrame:
-    return V.validate_mazes(maze_cells(spark, data_dir))
+def validate_mazes(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Check every maze; returns the verdicts.
+
+    Below ``out_dir`` it writes ``verdicts``, the cells of valid mazes (``cells``) and those
+    of invalid mazes with their error (``quarantine``).
+    """
+    out = (out_dir or f"{work_dir(spark)}/validate_mazes").rstrip("/")
+    cells = maze_cells(spark, data_dir)
+    V.validate_mazes(cells).write.mode("overwrite").parquet(f"{out}/verdicts")
+    verdicts = spark.read.parquet(f"{out}/verdicts")
+    good, bad = V.split_mazes(cells, verdicts)
+    good.write.mode("overwrite").parquet(f"{out}/cells")
+    bad.write.mode("overwrite").parquet(f"{out}/quarantine")
+    return verdicts
 
 
 def corpus_report(cells: DataFrame) -> DataFrame:

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from gridfit.operators import paths as P
 from gridfit.operators import validate as V
 from gridfit.plans.mazes import maze_cells
+from gridfit.session import work_dir
 from gridfit.tables import read_table
 
 
@@ -26,8 +27,12 @@ def check_corridors(spark: SparkSession, data_dir: str) -> DataFrame:
     return P.check_corridors(resolved).select("path_id", "step", "cell_idx", "aligned")
 
 
-def validate_path_submissions(spark: SparkSession, data_dir: str) -> DataFrame:
-    return P.validate_paths(read_routes(spark, data_dir), maze_cells(spark, data_dir))
+def validate_path_submissions(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """A verdict per submitted path, also written to ``verdicts`` below ``out_dir``."""
+    path = f"{(out_dir or f'{work_dir(spark)}/validate_path_submissions').rstrip('/')}/verdicts"
+    verdicts = P.validate_paths(read_routes(spark, data_dir), maze_cells(spark, data_dir))
+    verdicts.write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
 
 
 def path_summary_by_maze(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,10 +3,10 @@
 Each job reads its source folder as a file stream with a fixed schema and keeps its progress
 in a checkpoint folder, so a stopped query resumes where it left off. Two patterns are used:
 
-* **Keyed upsert** (file ingest, path verdicts): ``foreachBatch`` recomputes the rows of the
-  keys a micro-batch touches and rewrites only the hash buckets holding them, through
-  dynamic partition overwrite of a bucketed table. The merge rule (newest version wins,
-  or all waypoints so far) gives the same table when a batch is replayed after a failure.
+* **Versions** (file ingest, path verdicts): every micro-batch writes its rows to a folder of
+  its own, ``<table>/batch=<id>``, and reads only those of earlier batches. A batch that is
+  replayed after a failure writes its folder again, so whatever the failure left there
+  is replaced. Readers pick the current version of each key.
 * **Streaming aggregation** (loss monitor, training monitor): ``dropDuplicates`` and a
   grouped aggregate keep their state in the checkpoint; each trigger rewrites the small
   result table from the complete aggregate.
@@ -20,7 +20,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gridfit.functions.linalg import dot_literal, is_finite
+from gridfit.functions.linalg import is_finite
 from gridfit.operators import paths as P
 from gridfit.operators import regression as R
 from gridfit.operators import training_logs as TL
@@ -28,7 +28,6 @@ from gridfit.schemas import FIT_LOG, MAZE_FILES, POINTS, ROUTES
 from gridfit.session import work_dir
 from gridfit.sources import maze_files as MF
 
-BUCKETS = 16
 FILE_KEYS = ["maze_id", "modified_at"]
 
 
@@ -41,36 +40,11 @@ def default_out(spark: SparkSession, job: str, source_dir: str) -> str:
     return f"{work_dir(spark)}/{job}/{tag}"
 
 
-def _bucket(col: str, buckets: int = BUCKETS):
-    return F.pmod(F.xxhash64(F.col(col)), F.lit(buckets)).cast("int").alias("bucket")
-
-
-def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.exists(hpath)
-
-
-def _read_buckets(spark: SparkSession, path: str, schema, touched: list[int]) -> DataFrame:
-    """Rows of the bucketed table at ``path`` in the ``touched`` buckets (pruned scan)."""
-    if not touched or not _exists(spark, path):
-        return spark.createDataFrame([], schema)
-    return spark.read.schema(schema).parquet(path).where(F.col("bucket").isin(touched))
-
-
-def _overwrite_buckets(df: DataFrame, path: str, stage: str) -> None:
-    """Stage ``df`` (its ``bucket`` column names the partitions), then replace exactly those
-    buckets of the table at ``path``; other buckets are left as they are."""
-    spark = df.sparkSession
-    df.write.mode("overwrite").partitionBy("bucket").parquet(stage)
-    staged = spark.read.parquet(stage)
-    previous = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
-    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
-    try:
-        staged.write.mode("overwrite").partitionBy("bucket").parquet(path)
-    finally:
-        spark.conf.set("spark.sql.sources.partitionOverwriteMode", previous)
+def _write_batch(frame: DataFrame, table: str, batch_id: int) -> DataFrame:
+    """Write ``frame`` as one batch of ``table`` and read it back."""
+    path = f"{table}/batch={batch_id}"
+    frame.write.mode("overwrite").parquet(path)
+    return frame.sparkSession.read.schema(frame.schema).parquet(path)
 
 
 def _start(stream_df: DataFrame, batch_fn, checkpoint: str, output_mode: str = "append",
@@ -102,69 +76,40 @@ def ingest_stream(spark: SparkSession, source_dir: str, out: str,
                   pattern: str = "maze_files*.parquet", max_files: int | None = 1) -> DataFrame:
     """Ingest maze files as they land in ``source_dir``; tables below ``out``.
 
-    ``report`` holds one row per maze_id for its newest version, ``cells`` the cells of
-    mazes whose newest version is valid, ``quarantine`` the others; all are bucketed by
-    maze_id. A file older than the stored version of its maze changes nothing.
+    Each batch adds its file versions to ``versions``, their cells to ``cells`` and the
+    rejected ones to ``quarantine``. Returns one row per maze_id for its newest version;
+    ``current_cells`` and ``current_rejects`` give the matching rows of the other tables. A
+    file older than the newest version of its maze, or listed again, changes nothing there.
     """
-    report_path, cells_path, quarantine_path = (f"{out}/report", f"{out}/cells",
-                                                f"{out}/quarantine")
-    report_schema = (spark.createDataFrame([], "maze_id string, modified_at timestamp, "
-                                               "valid boolean, error string, n_cells bigint, "
-                                               "width bigint, height bigint, bucket int").schema)
-    cell_schema = spark.createDataFrame(
-        [], "maze_id string, modified_at timestamp, pos bigint, cell_idx bigint, row_idx bigint, "
-            "col_idx bigint, border int, role int, bucket int").schema
-
     def batch(files: DataFrame, batch_id: int) -> None:
-        stage = f"{out}/_stage/{batch_id}"
-        files = MF.distinct_files(files)
-        headers, cells = _stage_batch(files, stage)
-        outcome = MF.outcomes_from(headers, cells, FILE_KEYS)
-        newest = (outcome.groupBy("maze_id").agg(F.max("modified_at").alias("modified_at"))
-                         .join(outcome, FILE_KEYS).select(*REPORT_COLS, _bucket("maze_id")))
-        touched = [r[0] for r in newest.select("bucket").distinct().collect()]
-        old = _read_buckets(spark, report_path, report_schema, touched)
-        both = old.unionByName(newest.select(*REPORT_COLS, "bucket"))
-        latest = both.groupBy("maze_id").agg(F.max("modified_at").alias("modified_at"))
-        current = both.join(latest, FILE_KEYS, "left_semi").dropDuplicates(["maze_id"])
-        _overwrite_buckets(current, report_path, f"{stage}/report")
-        now = spark.read.parquet(f"{stage}/report")
-        keep = now.where("valid").select(*FILE_KEYS)
-        old_cells = _read_buckets(spark, cells_path, cell_schema, touched)
-        fresh = cells.select(*FILE_KEYS, "pos", "cell_idx", "row_idx", "col_idx", "border",
-                             "role", _bucket("maze_id"))
-        merged = (old_cells.unionByName(fresh).join(keep, FILE_KEYS, "left_semi")
-                           .dropDuplicates(["maze_id", "pos"]))
-        # A marker row per touched bucket (null maze_id) makes dynamic overwrite replace a
-        # bucket even when none of its mazes keeps cells; readers skip marker rows.
-        _overwrite_buckets(merged.unionByName(_markers(spark, cell_schema, touched)),
-                           cells_path, f"{stage}/cells")
-        rejects = now.where("not valid").select("maze_id", "modified_at", "error", "bucket")
-        q_schema = rejects.schema
-        _overwrite_buckets(rejects.unionByName(_markers(spark, q_schema, touched)),
-                           quarantine_path, f"{stage}/quarantine")
+        files = MF.header_fields(MF.distinct_files(files))
+        cells = _write_batch(MF.decode_cells(files, FILE_KEYS), f"{out}/cells", batch_id)
+        outcomes = MF.outcomes_from(files.select(*FILE_KEYS, "length", "error"), cells, FILE_KEYS)
+        versions = _write_batch(outcomes.select(*REPORT_COLS), f"{out}/versions", batch_id)
+        _write_batch(versions.where("not valid").select(*FILE_KEYS, "error"), f"{out}/quarantine", batch_id)
 
     stream = _file_stream(spark, source_dir, MAZE_FILES, pattern, max_files)
     _start(stream, batch, f"{out}/_checkpoint")
-    return spark.read.parquet(report_path).select(*REPORT_COLS)
+    return _newest_versions(spark, out).select(*REPORT_COLS)
 
 
-def _markers(spark: SparkSession, schema, buckets: list[int]) -> DataFrame:
-    width = len(schema.fields) - 1
-    return spark.createDataFrame([tuple([None] * width) + (int(b),) for b in buckets], schema)
+def _newest_versions(spark: SparkSession, out: str) -> DataFrame:
+    """The newest version of each maze, from the first batch that delivered it."""
+    versions = spark.read.parquet(f"{out}/versions").where("modified_at is not null")
+    order = F.struct("modified_at", -F.col("batch"))
+    return versions.groupBy("maze_id").agg(F.max_by(F.struct(*versions.columns), order).alias("v")).select("v.*")
 
 
-def current_rows(spark: SparkSession, path: str) -> DataFrame:
-    """A bucketed table without its marker rows."""
-    return spark.read.parquet(path).where(F.col("maze_id").isNotNull()).drop("bucket")
+def current_cells(spark: SparkSession, out: str) -> DataFrame:
+    """Cells of the mazes whose newest version is valid."""
+    valid = _newest_versions(spark, out).where("valid").select(*FILE_KEYS, "batch")
+    return spark.read.parquet(f"{out}/cells").join(valid, [*FILE_KEYS, "batch"], "left_semi").drop("batch")
 
 
-def _stage_batch(files: DataFrame, stage: str) -> tuple[DataFrame, DataFrame]:
-    spark = files.sparkSession
-    wh = MF.header_fields(files)
-    wh.select(*FILE_KEYS, "length", "error").write.mode("overwrite").parquet(f"{stage}/headers")
-    MF.decode_cells(wh, FILE_KEYS).write.mode("overwrite").parquet(f"{stage}/decoded")
-    return spark.read.parquet(f"{stage}/headers"), spark.read.parquet(f"{stage}/decoded")
+def current_rejects(spark: SparkSession, out: str) -> DataFrame:
+    """The mazes whose newest version is invalid, with its error."""
+    newest = _newest_versions(spark, out).select(*FILE_KEYS, "batch")
+    return spark.read.parquet(f"{out}/quarantine").join(newest, [*FILE_KEYS, "batch"], "left_semi").drop("batch")
 
 
 def stream_ingest_maze_files(spark: SparkSession, data_dir: str,
@@ -183,46 +128,24 @@ def verdict_stream(spark: SparkSession, source_dir: str, cells: DataFrame, out:
                    pattern: str = "routes*.parquet", max_files: int | None = 1) -> DataFrame:
     """Keep per-path verdicts current while waypoints arrive, late ones included.
 
-    Waypoints are kept in a table bucketed by path_id (``waypoints``); every micro-batch
-    recomputes the verdicts of the paths it touched from all their waypoints so far and
-    replaces those rows of ``verdicts``.
+    Every micro-batch adds its waypoints to ``waypoints`` and judges the paths it touched by
+    all their waypoints so far. The verdict of a path's last batch in ``verdicts`` counts.
     """
-    wp_path, verdict_path = f"{out}/waypoints", f"{out}/verdicts"
-    wp_schema = spark.createDataFrame(
-        [], "maze_id string, path_id bigint, step int, cell_idx bigint, submitted_at timestamp, "
-            "batch bigint, bucket int").schema
-    v_schema = spark.createDataFrame(
-        [], "path_id bigint, maze_id string, n_waypoints bigint, valid boolean, error string, "
-            "bucket int").schema
+    waypoints, verdicts = f"{out}/waypoints", f"{out}/verdicts"
 
     def batch(rows: DataFrame, batch_id: int) -> None:
-        stage = f"{out}/_stage/{batch_id}"
-        fresh = rows.select("maze_id", "path_id", "step", "cell_idx", "submitted_at",
-                            F.lit(batch_id).cast("bigint").alias("batch"), _bucket("path_id"))
-        fresh.write.mode("overwrite").parquet(f"{stage}/rows")
-        fresh = spark.read.parquet(f"{stage}/rows")
-        touched = [r[0] for r in fresh.select("bucket").distinct().collect()]
-        old = _read_buckets(spark, wp_path, wp_schema, touched).where(F.col("batch") != batch_id)
-        everything = old.unionByName(fresh)
-        # The waypoint table keeps one file set per (batch, bucket); a replayed batch
-        # rewrites its own files only.
-        previous = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
-        spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
-        try:
-            fresh.write.mode("overwrite").partitionBy("batch", "bucket").parquet(wp_path)
-        finally:
-            spark.conf.set("spark.sql.sources.partitionOverwriteMode", previous)
-        paths = fresh.select("path_id").distinct()
-        mine = everything.join(paths, "path_id", "left_semi")
-        verdicts = P.validate_paths(mine.drop("batch", "bucket"), cells).select(
-            *VERDICT_COLS, _bucket("path_id"))
-        old_v = _read_buckets(spark, verdict_path, v_schema, touched).join(paths, "path_id",
-                                                                             "left_anti")
-        _overwrite_buckets(old_v.unionByName(verdicts), verdict_path, f"{stage}/verdicts")
+        mine = _write_batch(rows.select(*ROUTES.names), waypoints, batch_id)
+        earlier = spark.read.parquet(waypoints).where(F.col("batch") < batch_id).drop("batch")
+        # Null path ids make up a path too.
+        touched = mine.select(F.col("path_id").alias("touched")).distinct()
+        known = earlier.join(touched, F.col("path_id").eqNullSafe(F.col("touched")), "left_semi")
+        _write_batch(P.validate_paths(known.unionByName(mine), cells).select(*VERDICT_COLS), verdicts, batch_id)
 
     stream = _file_stream(spark, source_dir, ROUTES, pattern, max_files)
     _start(stream, batch, f"{out}/_checkpoint")
-    return spark.read.parquet(verdict_path).select(*VERDICT_COLS)
+    current = spark.read.parquet(verdicts).groupBy("path_id").agg(
+        F.max_by(F.struct(*VERDICT_COLS[1:]), "batch").alias("v"))
+    return current.select("path_id", "v.*")
 
 
 def stream_path_verdicts(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -234,29 +157,19 @@ def stream_path_verdicts(spark: SparkSession, data_dir: str, out_dir: str | None
 
 # -------------------------------------------------------------- running model loss
 
-def loss_stream(spark: SparkSession, source_dir: str, sets: list[tuple], out: str,
-                pattern: str = "points*.parquet", max_files: int | None = 1) -> DataFrame:
+def loss_stream(spark: SparkSession, source_dir: str, sets: DataFrame, out: str,
+                pattern: str = "points*.parquet", max_files: int | None = 1, dim: int = 4) -> DataFrame:
     """Running loss of every stored parameter vector over the usable rows seen so far.
 
-    A row_id seen again is dropped by streaming deduplication (state in the checkpoint).
+    A row_id seen again is dropped by streaming deduplication (state in the checkpoint). The
+    stream keeps the statistics of all rows, from which each trigger derives every loss.
     """
-    rows = _file_stream(spark, source_dir, POINTS, pattern, max_files).dropDuplicates(["row_id"])
-    f, y = F.col("features"), F.col("label")
-    usable = rows.where(f.isNotNull() & (F.size(f) == 4)
-                        & F.forall(f, lambda x: x.isNotNull() & ~F.isnan(x)
-                                   & (F.abs(x) != float("inf")))
-                        & is_finite("label"))
-    per_set = F.array(*[F.struct(F.lit(sid).cast("bigint").alias("set_id"),
-                                 (y - dot_literal(theta)).alias("r")) for sid, theta in sets])
-    scored = usable.select("weight", F.inline(per_set))
-    agg = scored.groupBy("set_id").agg(
-        F.sum(F.col("r") * F.col("r")).alias("loss"),
-        F.sum(F.col("weight") * F.col("r") * F.col("r")).alias("weighted_loss"),
-        F.count(F.lit(1)).alias("n"))
+    agg = R.loss_stats(R.usable_points(_file_stream(spark, source_dir, POINTS, pattern, max_files), dim), dim, (), True)
     result = f"{out}/loss"
 
     def batch(df: DataFrame, batch_id: int) -> None:
-        df.write.mode("overwrite").parquet(result)
+        losses = R.loss_from_stats(df, sets, (), dim)
+        losses.select("set_id", "loss", "weighted_loss", "n").write.mode("overwrite").parquet(result)
 
     _start(agg, batch, f"{out}/_checkpoint", "complete")
     return spark.read.parquet(result)
@@ -266,7 +179,7 @@ def stream_points_loss(spark: SparkSession, data_dir: str, out_dir: str | None =
     from gridfit.tables import read_table
 
     out = (out_dir or default_out(spark, "stream_points_loss", data_dir)).rstrip("/")
-    sets = R.parameter_sets(read_table(spark, data_dir, "param_sets"), 4)
+    sets = R.parameter_sets(read_table(spark, data_dir, "param_sets"))
     return loss_stream(spark, data_dir, sets, out, "points*.parquet")
 
 

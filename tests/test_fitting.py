@@ -47,8 +47,8 @@ def test_singular_design(spark):
 
 def test_loss_gradient_and_numeric_gradient_at_zero(spark):
     pts = line_points(spark)
-    sets = [(1, [0.0, 0.0])]
-    loss = R.model_loss(pts, sets, (), True).collect()[0]
+    sets = spark.createDataFrame([(1, [0.0, 0.0])], "set_id long, theta array<double>")
+    loss = R.model_loss(pts, sets, (), True, 2).collect()[0]
     assert math.isclose(loss.loss, 169.72, rel_tol=1e-12)
     g = {r.dim: r.gradient for r in R.loss_gradient(pts, sets, 2).collect()}
     assert np.allclose([g[0], g[1]], [-142.4, -48.8])
@@ -133,3 +133,29 @@ def test_clean_points_reasons(spark):
     got = {r.row_id: r.reason for r in R.clean_points(df).collect()}
     assert got == {1: None, 2: "NULL_FEATURES", 3: "BAD_ARITY", 4: "NON_FINITE_FEATURE",
                    5: "NULL_LABEL", 6: "NON_FINITE_LABEL"}
+
+
+def test_losses_of_many_parameter_sets(spark):
+    pts = line_points(spark)
+    sets = spark.range(20_000).selectExpr("id as set_id", "array(id / 1000, 1.0D) as theta")
+    rows = [(r.features, r.label) for r in pts.collect()]
+    losses = R.model_loss(pts, sets, (), True, 2).collect()
+    slopes = {r.set_id: r.gradient for r in R.loss_gradient(pts, sets, 2).where("dim = 0").collect()}
+    assert len(losses) == len(slopes) == 20_000
+    for r in losses[::997]:
+        off = [y - r.set_id / 1000 * x[0] - x[1] for x, y in rows]
+        assert math.isclose(r.loss, sum(e * e for e in off), rel_tol=1e-9)
+        assert math.isclose(slopes[r.set_id], -2 * sum(e * x[0] for e, (x, _) in zip(off, rows)), abs_tol=1e-9)
+
+
+def test_polynomial_over_years(spark):
+    # Made-up series: exact parabolas over years, and one group with two distinct years.
+    rows = [("a", float(x), 3.0 - 2 * (x - 2005) + 0.5 * (x - 2005) ** 2) for x in range(2000, 2011)]
+    rows += [(None, float(x), 1.0 + (x - 2020) ** 2) for x in range(2015, 2026)]
+    rows += [("two", 2000.0, 1.0), ("two", 2001.0, 2.0), ("two", 2001.0, 3.0)]
+    df = spark.createDataFrame(rows, "grp string, x double, label double")
+    fits = {r.grp: r for r in R.fit_polynomial(df, df.x, 2, "grp").collect()}
+    assert fits["two"].status == "singular" and fits["two"].theta is None
+    for group, x, label in rows[:22]:
+        c = fits[group].theta
+        assert fits[group].status == "ok" and abs(c[0] + c[1] * x + c[2] * x * x - label) < 1e-6

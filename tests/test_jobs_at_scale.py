@@ -105,7 +105,7 @@ def test_train_test_split_by_row_id(spark, sf001, usable_rows):
 
 def test_sweep_matches_row_by_row_descent(spark, sf001, usable_rows):
     _, X, y = usable_rows
-    rules = fitting.read_rules(spark, sf001)
+    rules = {r.rule_id: r.asDict() for r in spark.read.parquet(f"{sf001}/step_rules.parquet").collect()}
     hist = {}
     for r in fitting.sweep_schedules(spark, sf001).collect():
         hist.setdefault(r.rule_id, {})[r.iteration] = r

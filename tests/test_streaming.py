@@ -7,6 +7,7 @@ import pyarrow.parquet as pq
 from gridfit.operators import paths as P
 from gridfit.operators import training_logs as TL
 from gridfit.plans import files as PF
+from gridfit.plans import fitting, mazes, routes
 from gridfit.plans.mazes import maze_cells
 from gridfit.streaming import jobs as J
 
@@ -46,12 +47,52 @@ def staged_run(tmp_dir, name, src, run):
     return run(landing)
 
 
+def forget_last_batch(out, *tables):
+    """Leave a stream as a stop in its last batch would: not committed, its output incomplete."""
+    commits = os.path.join(out, "_checkpoint", "commits")
+    last = max(int(x) for x in os.listdir(commits) if x.isdigit())
+    for name in (str(last), f".{last}.crc"):
+        if os.path.exists(os.path.join(commits, name)):
+            os.remove(os.path.join(commits, name))
+    for table in tables:
+        folder = os.path.join(out, table, f"batch={last}")
+        for name in os.listdir(folder):
+            os.remove(os.path.join(folder, name))
+
+
+def test_ingest_stream_replays_a_damaged_batch(spark, sf0001, tmp_dir):
+    out = os.path.join(tmp_dir, "out")
+    src = os.path.join(sf0001, "maze_files.parquet")
+    staged_run(tmp_dir, "maze_files", src, lambda d: J.ingest_stream(spark, d, out))
+    forget_last_batch(out, "cells", "versions")
+    final = J.ingest_stream(spark, os.path.join(tmp_dir, "landing"), out)
+    same(final, PF.ingest_maze_files(spark, sf0001, os.path.join(tmp_dir, "batch")))
+    same(J.current_cells(spark, out), spark.read.parquet(os.path.join(tmp_dir, "batch", "cells")))
+    same(J.current_rejects(spark, out), spark.read.parquet(os.path.join(tmp_dir, "batch", "quarantine")))
+
+
+def test_verdict_stream_replays_a_damaged_batch(spark, sf0001, tmp_dir):
+    cells = maze_cells(spark, sf0001)
+    out, src = os.path.join(tmp_dir, "out"), os.path.join(sf0001, "routes.parquet")
+    staged_run(tmp_dir, "routes", src, lambda d: J.verdict_stream(spark, d, cells, out))
+    forget_last_batch(out, "waypoints", "verdicts")
+    final = J.verdict_stream(spark, os.path.join(tmp_dir, "landing"), cells, out)
+    same(final, P.validate_paths(spark.read.parquet(src), cells))
+
+
+def test_loss_stream_restart(spark, sf0001, tmp_dir):
+    sets = fitting.read_sets(spark, sf0001)
+    final = staged_run(tmp_dir, "points", os.path.join(sf0001, "points.parquet"),
+                       lambda d: J.loss_stream(spark, d, sets, os.path.join(tmp_dir, "out")))
+    same(final, fitting.model_loss(spark, sf0001).where("grp is null").drop("grp"))
+
+
 def test_ingest_stream_restart(spark, sf0001, tmp_dir):
     out = os.path.join(tmp_dir, "out")
     final = staged_run(tmp_dir, "maze_files", os.path.join(sf0001, "maze_files.parquet"),
                        lambda d: J.ingest_stream(spark, d, out))
     same(final, PF.ingest_maze_files(spark, sf0001, os.path.join(tmp_dir, "batch")))
-    cells = J.current_rows(spark, f"{out}/cells").drop("modified_at")
+    cells = J.current_cells(spark, out).drop("modified_at")
     batch_cells = spark.read.parquet(os.path.join(tmp_dir, "batch", "cells")).drop("modified_at")
     same(cells, batch_cells)
 
@@ -77,3 +118,14 @@ def test_monitor_keeps_every_parameter_of_a_folder_table(spark, tmp_dir):
     log.repartition(2).write.parquet(f"{tmp_dir}/tables/fit_log.parquet")
     row = J.monitor_stream(spark, f"{tmp_dir}/tables", f"{tmp_dir}/out").first()
     assert [0.0, 1.0, 2.0, 3.0, 4.0] in list(row)
+
+
+def test_validation_jobs_write_their_tables(spark, sf0001, tmp_dir):
+    verdicts = {r.maze_id: r for r in mazes.validate_mazes(spark, sf0001, tmp_dir).collect()}
+    good, bad = (spark.read.parquet(f"{tmp_dir}/{x}") for x in ("cells", "quarantine"))
+    assert good.count() + bad.count() == maze_cells(spark, sf0001).count()
+    assert {r.maze_id for r in good.select("maze_id").distinct().collect()} == {k for k, r in verdicts.items() if r.valid}
+    assert {(r.maze_id, r.error) for r in bad.select("maze_id", "error").distinct().collect()} == {
+        (k, r.error) for k, r in verdicts.items() if not r.valid}
+    same(routes.validate_path_submissions(spark, sf0001, f"{tmp_dir}/paths"),
+         spark.read.parquet(f"{tmp_dir}/paths/verdicts"))
