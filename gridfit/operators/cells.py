@@ -139,6 +139,23 @@ def dedupe_positions(cells: DataFrame) -> DataFrame:
                  .select("maze_id", "pos", "c.*"))
 
 
+def number_in_order(cells: DataFrame, out: str) -> DataFrame:
+    """All rows ordered by maze_id, pos and the other columns, numbered by ``seq`` from 0.
+
+    The sorted rows are written to ``out`` with their partition and place in it. Only the
+    partitions' row counts are then added up, so no task sees the whole table.
+    """
+    columns = ["maze_id", "pos", *[c for c in cells.columns if c not in ("maze_id", "pos")]]
+    # The id holds the partition above 33 bits for the place in it.
+    cells.select(columns).orderBy(columns).withColumn("_id", F.monotonically_increasing_id()).write.mode(
+        "overwrite").parquet(out)
+    rows = cells.sparkSession.read.parquet(out).withColumn("_part", F.shiftright("_id", 33))
+    first = rows.groupBy("_part").agg(F.count("*").alias("n")).select(
+        "_part", F.expr("sum(n) over (order by _part) - n").alias("first"))
+    seq = F.col("first") + F.col("_id") - F.shiftleft("_part", 33)
+    return rows.join(first, "_part").select(seq.alias("seq"), *columns).orderBy("seq")
+
+
 def lookup_cells(cells: DataFrame, keys: DataFrame) -> DataFrame:
     """Fetch cells by position; ``keys`` has ``maze_id, k``.
 

@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from gridfit.functions.linalg import all_finite, is_finite
 from gridfit.operators import descent as D
 from gridfit.operators import regression as R
+from gridfit.operators.row_loss import fit_row_loss
 from gridfit.session import work_dir
 from gridfit.tables import read_table
 
@@ -105,6 +106,12 @@ def fit_polynomial(spark: SparkSession, data_dir: str, degree: int = 2) -> DataF
     return R.fit_polynomial(usable(spark, data_dir), F.col("features").getItem(0), degree, "grp")
 
 
+def fit_smooth_absolute(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Fit per group that a few wild labels don't bend; writes ``history`` below ``out_dir``."""
+    out = (out_dir or f"{work_dir(spark)}/fit_smooth_absolute").rstrip("/")
+    return fit_row_loss(usable(spark, data_dir), out, dim=DIM)
+
+
 def stable_step_limit(spark: SparkSession, data_dir: str) -> DataFrame:
     stats = R.gram_stats(usable(spark, data_dir), DIM, ("grp",), total=True)
     return R.step_limits(stats, ("grp",), "grp string")

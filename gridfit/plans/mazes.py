@@ -167,6 +167,12 @@ def approx_distinct_layouts(spark: SparkSession, data_dir: str) -> DataFrame:
     return layouts.approx_distinct_layouts(maze_cells(spark, data_dir))
 
 
+def scan_cells_in_order(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Every cell row in reading order, maze by maze, with its place in the whole table."""
+    out = (out_dir or f"{work_dir(spark)}/scan_cells_in_order").rstrip("/")
+    return ops.number_in_order(maze_cells(spark, data_dir), f"{out}/sorted")
+
+
 def lookup_cells(spark: SparkSession, data_dir: str) -> DataFrame:
     """Look up the distinct (maze_id, cell_idx) requests of the routes table as positions."""
     keys = (read_table(spark, data_dir, "routes").where(F.col("cell_idx").isNotNull())

@@ -83,6 +83,23 @@ def test_polynomial_fit_matches_numpy(spark, sf001, usable_rows):
         assert math.isclose(r.loss, ((y[m] - A @ th) ** 2).sum(), rel_tol=1e-6)
 
 
+def test_smooth_absolute_fit_is_close_to_the_minimum(spark, sf001, usable_rows, tmp_dir):
+    pdf, X, y = usable_rows
+    fits = fitting.fit_smooth_absolute(spark, sf001, tmp_dir).collect()
+    assert len(fits) == pdf.grp.nunique(dropna=False)
+    for r in fits:
+        m = _mask(pdf, r.grp)
+        theta = np.linalg.lstsq(X[m], y[m], rcond=None)[0]
+        for _ in range(300):  # reweighted least squares: slow, but never misses the minimum
+            w = (1 + (y[m] - X[m] @ theta) ** 2) ** -0.25
+            theta = np.linalg.lstsq(X[m] * w[:, None], y[m] * w, rcond=None)[0]
+        loss = lambda t: (np.sqrt(1 + (y[m] - X[m] @ t) ** 2) - 1).sum()
+        assert math.isclose(r.loss, loss(np.array(r.theta)), rel_tol=1e-9) and r.n == m.sum()
+        assert r.loss <= 1.001 * loss(theta)
+    history = spark.read.parquet(f"{tmp_dir}/history")
+    assert history.columns == ["grp", "update", "step", "loss"] and history.where("step > 0").count() > 0
+
+
 def test_step_limits_match_eigenvalues(spark, sf001, usable_rows):
     pdf, X, _ = usable_rows
     for r in fitting.stable_step_limit(spark, sf001).collect():
