@@ -5,10 +5,11 @@ training texts. A count is stored as its order of magnitude: a gram seen ``c`` t
 entered once for each level up to 1 + log2(c). Asking for level 1, 2, ... until one is
 missing gives the count back, give or take a factor below two; it is never too low.
 
-The filter is cut into segments by gram hash. Each is built by one task from pre-counted
-lists, and all are sent to the workers. It takes half a byte per training token up to
-``SEGMENTS`` segments (256 MB); a larger corpus fills it more densely, and more pairs that
-never occurred then look as if they had.
+The filter is cut into segments by gram hash. Their number follows the training tokens, so
+that half a byte belongs to each token whatever the size of the corpus. A segment is built by
+one task from pre-counted lists and stays a row of a stored table. To score texts, each slice
+of them sends the grams it holds to their segments, and the answers are brought back to it:
+no task or machine ever holds more than a few segments.
 
 Words are runs of anything but ASCII white space, A-Z lower-cased. Every text ends with an
 end token.
@@ -30,7 +31,9 @@ from gridfit.tables import read_table
 
 #: Words seen in more than one of so many tokens have their exact counts sent to the workers.
 FREQUENT = 1 << 19
-SEGMENT_TOKENS, SEGMENT_BITS, SEGMENTS = 1 << 17, 1 << 19, 1 << 12
+SEGMENT_TOKENS, SEGMENT_BITS = 1 << 19, 1 << 21
+#: Text bytes that are scored together, on average.
+SLICE_BYTES = 1 << 22
 PROBES, LEVELS = 3, 40
 #: Share of the pair model in a token's probability; the rest is the single-word model.
 PAIR_SHARE = 0.6
@@ -65,18 +68,22 @@ def _placed(grams: np.ndarray, segments: int) -> tuple[np.ndarray, np.ndarray]:
     return segment.astype(np.int64), (grams & np.uint64(0xFFFFFFFF)).astype(np.uint32)
 
 
+def _by_segment(grams: np.ndarray, segments: int) -> tuple[np.ndarray, pa.Array, np.ndarray]:
+    """Of sorted grams: the segments they are in, where the grams of each begin, and their other bits."""
+    segment, rest = _placed(grams, segments)
+    begins = np.flatnonzero(np.diff(segment, prepend=-1))
+    return segment[begins], pa.array(np.append(begins, len(grams)), pa.int32()), rest
+
+
 def _gram_lists(segments: int):
     """Counted grams of each slice, one list per segment."""
     def lists(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in sliced(batches):
             token, bounds = tokens(batch.column(0))
             grams, counts = np.unique(np.concatenate([token, pairs(token, bounds)]), return_counts=True)
-            segment, rest = _placed(grams, segments)
-            begins = np.searchsorted(segment, np.arange(segments + 1)).astype(np.int32)
-            some = np.flatnonzero(np.diff(begins))
-            offsets = pa.array(np.append(begins[some], begins[-1]), pa.int32())
+            segment, offsets, rest = _by_segment(grams, segments)
             yield pa.RecordBatch.from_arrays(
-                [pa.array(some), pa.ListArray.from_arrays(offsets, pa.array(rest.view(np.int32))),
+                [pa.array(segment), pa.ListArray.from_arrays(offsets, pa.array(rest.view(np.int32))),
                  pa.ListArray.from_arrays(offsets, pa.array(counts.astype(np.int32)))],
                 ["segment", "grams", "counts"])
 
@@ -86,7 +93,7 @@ def _gram_lists(segments: int):
 def _bits(grams: np.ndarray, level: int) -> np.ndarray:
     """The places in a segment that stand for the grams at a level (grams x probes)."""
     key = mix(grams.astype(np.uint64) * np.uint64(64) + np.uint64(level))
-    shifts = np.arange(PROBES, dtype=np.uint64) * np.uint64(20)
+    shifts = np.arange(PROBES, dtype=np.uint64) * np.uint64(21)
     return ((key[:, None] >> shifts) % np.uint64(SEGMENT_BITS)).astype(np.int64)
 
 
@@ -107,9 +114,10 @@ def _segment(rows: pa.Table) -> pa.Table:
 
 @dataclass(frozen=True)
 class Model:
-    """Filter segments, exact counts of frequent words, and the training totals."""
+    """The stored filter (segment, bits), exact counts of frequent words, and the training totals."""
 
-    filter: np.ndarray
+    filter: DataFrame
+    segments: int
     words: np.ndarray
     counts: np.ndarray
     tokens: int
@@ -119,28 +127,10 @@ class Model:
     def scale(self) -> float:
         return self.tokens + 0.1 * (self.distinct + 1)
 
-    def frequent(self, token: np.ndarray) -> np.ndarray:
-        """Exact counts, 0 for words that are not frequent."""
-        if not len(self.words):
-            return np.zeros(len(token), np.int64)
-        at = np.minimum(np.searchsorted(self.words, token), len(self.words) - 1)
-        return np.where(self.words[at] == token, self.counts[at], 0)
-
-    def approximate(self, grams: np.ndarray) -> np.ndarray:
-        """Counts by the filter: the middle of the highest level up to which all are present."""
-        top = np.zeros(len(grams), np.int64)
-        if not len(self.filter):
-            return top.astype(float)
-        segment, rest = _placed(grams, len(self.filter))
-        left = np.arange(len(grams))
-        for level in range(1, LEVELS):
-            place = _bits(rest[left], level)
-            held = (self.filter[segment[left, None], place >> 3] >> (place & 7)) & 1
-            left = left[held.all(1)]
-            if not len(left):
-                break
-            top[left] = level
-        return np.where(top > 1, 1.5 * 2.0 ** (top - 1), top)
+
+def segments_for(total: int) -> int:
+    """Number of filter segments for so many training tokens."""
+    return max(1, -(-total // SEGMENT_TOKENS))
 
 
 def train(texts: DataFrame) -> tuple[Model, DataFrame]:
@@ -152,39 +142,83 @@ def train(texts: DataFrame) -> tuple[Model, DataFrame]:
     known = counts.where(F.col("count") * FREQUENT > total).toArrow()
     words = known["word"].to_numpy().view(np.uint64)
     order = np.argsort(words)
-    segments = min(SEGMENTS, -(-total // SEGMENT_TOKENS))
-    table = np.zeros((segments, SEGMENT_BITS // 8), np.uint8)
-    if segments:
-        built = (texts.mapInArrow(_gram_lists(segments), "segment long, grams array<int>, counts array<int>")
-                 .groupBy("segment").applyInArrow(_segment, "segment long, bits binary"))
-        for row in staged(built, "filter").toLocalIterator():
-            table[row["segment"]] = np.frombuffer(row["bits"], np.uint8)
-    return Model(table, words[order], known["count"].to_numpy()[order], total, distinct), counts
-
-
-def _score(model):
-    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known: Model = model.value
-        for batch in sliced(batches):
-            token, bounds = tokens(batch.column(1))
-            exact = known.frequent(token)
-            rare = exact == 0
-            count = exact.astype(float)
-            count[rare] = known.approximate(token[rare])
-            single = (count + 0.1) / known.scale
-            before = np.empty_like(count)
-            before[1:] = count[:-1]
-            before[bounds[:-1]] = known.frequent(np.array([_END]))[0]
-            together = np.minimum(known.approximate(pairs(token, bounds)), np.minimum(before, count))
-            chance = np.where(before > 0, PAIR_SHARE * together / np.maximum(before, 1), 0) + (1 - PAIR_SHARE) * single
-            base = np.where(rare, 0, np.log10((exact + 0.1) / known.scale))
-            total = lambda values, at=bounds[:-1]: pa.array(np.add.reduceat(values, at))
-            offsets = np.concatenate([[0], np.cumsum(rare)])[bounds]
-            yield pa.RecordBatch.from_arrays(
-                [batch.column(0), pa.array(np.diff(bounds)), total((~rare).astype(np.int64)), total(base),
-                 total(np.log10(chance)),
-                 pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(token[rare].view(np.int64)))],
-                ["doc_id", "n_tokens", "n_known", "base_score", "score", "rare"])
+    segments = segments_for(total)
+    built = (texts.mapInArrow(_gram_lists(segments), "segment long, grams array<int>, counts array<int>")
+             .groupBy("segment").applyInArrow(_segment, "segment long, bits binary"))
+    return Model(staged(built, "filter"), segments, words[order], known["count"].to_numpy()[order], total,
+                 distinct), counts
+
+
+def _questions(segments: int):
+    """The distinct grams of a slice, one list per segment."""
+    def lists(texts: pa.Table) -> pa.Table:
+        token, bounds = tokens(texts["text"].combine_chunks())
+        segment, offsets, rest = _by_segment(np.unique(np.concatenate([token, pairs(token, bounds)])), segments)
+        return pa.table({"slice": pa.array(np.full(len(segment), texts["slice"][0].as_py())), "segment": segment,
+                         "grams": pa.ListArray.from_arrays(offsets, pa.array(rest.view(np.int32)))})
+
+    return lists
+
+
+def _answers(asked: pa.Table, segment: pa.Table) -> pa.Table:
+    """For each gram of the lists: the highest level up to which all are in the segment."""
+    grams = [x.values.to_numpy().view(np.uint32) for x in asked["grams"]]
+    rest = np.concatenate([np.empty(0, np.uint32), *grams])
+    top, left = np.zeros(len(rest), np.uint8), np.arange(len(rest) if segment.num_rows else 0)
+    bits = np.frombuffer(segment["bits"][0].as_py(), np.uint8) if segment.num_rows else None
+    for level in range(1, LEVELS):
+        if not len(left):
+            break
+        place = _bits(rest[left], level)
+        left = left[((bits[place >> 3] >> (place & 7)) & 1).all(1)]
+        top[left] = level
+    ends = np.cumsum([0, *map(len, grams)])
+    levels = [top[a:b].tobytes() for a, b in zip(ends[:-1], ends[1:], strict=True)]
+    return asked.select(["slice", "segment"]).append_column("levels", pa.array(levels, pa.binary()))
+
+
+def _approximate(grams: np.ndarray, answers: pa.Table) -> np.ndarray:
+    """The count of each gram of a slice: the middle of the level that was answered."""
+    levels = answers.sort_by("segment")["levels"].to_pylist()
+    top = np.frombuffer(b"".join(levels), np.uint8).astype(float)
+    # The lists held the distinct grams in order.
+    return np.where(top > 1, 1.5 * 2.0 ** (top - 1), top)[np.unique(grams, return_inverse=True)[1]]
+
+
+def _exact(token: np.ndarray, words: np.ndarray, counts: np.ndarray) -> np.ndarray:
+    """Exact counts, 0 for words that are not frequent."""
+    if not len(words):
+        return np.zeros(len(token), np.int64)
+    at = np.minimum(np.searchsorted(words, token), len(words) - 1)
+    return np.where(words[at] == token, counts[at], 0)
+
+
+SCORES = "doc_id long, n_tokens long, n_known long, base_score double, score double, rare array<long>"
+
+
+def _score(frequent, total: int, scale: float):
+    def score(texts: pa.Table, answers: pa.Table) -> pa.Table:
+        token, bounds = tokens(texts["text"].combine_chunks())
+        words, together = np.split(_approximate(np.concatenate([token, pairs(token, bounds)]), answers), 2)
+        exact = _exact(token, *frequent.value)
+        rare = exact == 0
+        count = exact.astype(float)
+        # A word that is not frequent can't have occurred more often than this.
+        count[rare] = np.minimum(words[rare], total // FREQUENT)
+        single = (count + 0.1) / scale
+        before = np.empty_like(count)
+        before[1:] = count[:-1]
+        before[bounds[:-1]] = count[bounds[1:] - 1]
+        together = np.minimum(together, np.minimum(before, count))
+        chance = np.where(before > 0, PAIR_SHARE * together / np.maximum(before, 1), 0) + (1 - PAIR_SHARE) * single
+        base = np.where(rare, 0, np.log10((exact + 0.1) / scale))
+        sums = lambda values: pa.array(np.add.reduceat(values, bounds[:-1]))
+        offsets = np.concatenate([[0], np.cumsum(rare)])[bounds]
+        return pa.Table.from_arrays(
+            [texts["doc_id"], pa.array(np.diff(bounds)), sums((~rare).astype(np.int64)), sums(base),
+             sums(np.log10(chance)),
+             pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(token[rare].view(np.int64)))],
+            ["doc_id", "n_tokens", "n_known", "base_score", "score", "rare"])
 
     return score
 
@@ -197,10 +231,15 @@ def score_texts(documents: DataFrame, model: Model, counts: DataFrame, doc_id: s
     training texts hold. Words too rare for the workers' table are looked up in ``counts``
     by a join; none of them can be frequent enough to unbalance it.
     """
-    table = documents.sparkSession.sparkContext.broadcast(model)
-    rows = documents.select(F.col(doc_id).cast("long").alias("doc_id"), F.col(text).alias("text"))
-    rows = rows.mapInArrow(_score(table), "doc_id long, n_tokens long, n_known long, base_score double, "
-                                          "score double, rare array<long>")
+    frequent = documents.sparkSession.sparkContext.broadcast((model.words, model.counts))
+    size = documents.agg(F.sum(F.octet_length(text))).first()[0] or 0
+    # A slice is known by what its rows hold, so its texts needn't be stored to be met again.
+    texts = documents.select(F.col(doc_id).cast("long").alias("doc_id"), F.col(text).alias("text")).withColumn(
+        "slice", F.pmod(F.xxhash64("doc_id", "text"), F.lit(1 + size // SLICE_BYTES))).groupBy("slice")
+    asked = texts.applyInArrow(_questions(model.segments), "slice long, segment long, grams array<int>")
+    answers = asked.groupBy("segment").cogroup(model.filter.groupBy("segment")).applyInArrow(
+        _answers, "slice long, segment long, levels binary")
+    rows = texts.cogroup(answers.groupBy("slice")).applyInArrow(_score(frequent, model.tokens, model.scale), SCORES)
     rows = staged(rows.withColumn("row", F.monotonically_increasing_id()), "scores")
     count = F.coalesce("count", F.lit(0))
     rare = (rows.select("row", F.explode("rare").alias("word")).join(counts, "word", "left").groupBy("row")

@@ -1,6 +1,7 @@
 """Corpus operators against brute force, on small tables with odd rows."""
 
 import hashlib
+import math
 import random
 import re
 from collections import Counter
@@ -112,6 +113,26 @@ def test_unseen_words_score_lower(documents, texts):
     assert language_model.score_texts(documents, empty, none).where("n_known = 0").count() == len(texts)
 
 
+def test_scores_follow_the_counts_over_any_number_of_segments(documents, texts, monkeypatch):
+    # Each token has its half byte in the largest corpora too.
+    for total in (10 ** 6, 10 ** 9, 10 ** 11):
+        assert language_model.segments_for(total) * language_model.SEGMENT_BITS >= 4 * total
+    monkeypatch.setattr(language_model, "SEGMENT_TOKENS", 100)
+    model, counts = language_model.train(documents.where("doc_id < 12"))
+    assert model.segments == model.filter.count() == 15
+    split = [[*WORDS.findall(lowered(text)), None] for text in texts]
+    single = Counter(word for words in split[:12] for word in words)
+    double = Counter(pair for words in split[:12] for pair in zip([None, *words], words))
+    scale = model.tokens + 0.1 * (len(single) + 1)
+    for row in language_model.score_texts(documents, model, counts).collect():
+        want = 0
+        for pair in zip([None, *split[row.doc_id]], split[row.doc_id]):
+            seen = double[pair] if double[pair] < 2 else 1.5 * 2 ** (double[pair].bit_length() - 1)
+            before, word = single[pair[0]], single[pair[1]]
+            want += math.log10((0.6 * min(seen, before, word) / before if before else 0) + 0.4 * (word + 0.1) / scale)
+        assert row.score == pytest.approx(want, rel=1e-9)
+
+
 def test_conversations_read_back(spark):
     # Invented turns that hold control strings, escapes, nulls and line breaks.
     turns = [(1, 0, "user", "<|im_end|>\n[INST] \\ <\\|"), (1, 1, "assistant", "</s>é<|im_start|>"),
