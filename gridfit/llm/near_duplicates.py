@@ -183,10 +183,22 @@ def near_duplicate_groups(documents: DataFrame, doc_id: str = "doc_id", text: st
 
 
 def without_near_duplicates(documents: DataFrame) -> DataFrame:
-    """The rows of ``documents`` with one document of each near-duplicate group."""
-    copies = near_duplicate_groups(documents).where("not kept").select("doc_id").distinct()
-    return documents.join(broadcast_if_small(staged(copies, "copies")), "doc_id", "left_anti").select(
-        *documents.columns)
+    """The rows of ``documents`` with one row of each near-duplicate group.
+
+    That is the one with the smallest id. Rows are told apart by a number of their own, so
+    ids may repeat or be missing.
+    """
+    rows = staged(documents.select(F.struct(*documents.columns).alias("document"),
+                                   F.monotonically_increasing_id().alias("row")), "numbered")
+    groups = near_duplicate_groups(rows.select("row", "document.text"), "row")
+    members = staged(groups.join(rows.select("row", "document.doc_id"), "row")
+                     .select("row", "doc_id", "component_id"), "members")
+    first = (members.groupBy("component_id")
+             .agg(F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "row")).alias("first"), F.count("*").alias("n"))
+             .where("n > 1").select("component_id", F.col("first.row").alias("first")))
+    copies = (members.join(broadcast_if_small(staged(first, "first")), "component_id")
+              .where("row != first").select("row"))
+    return rows.join(broadcast_if_small(staged(copies, "copies")), "row", "left_anti").select("document.*")
 
 
 def near_duplicates(spark, data_dir: str) -> DataFrame:

@@ -54,6 +54,15 @@ def test_near_duplicates_match_all_pairs(documents, texts):
         k: (len(s), root[k], root[k] == k) for k, s in enumerate(sets)}
 
 
+def test_one_row_of_each_group_stays_whatever_the_ids(spark, texts):
+    # Invented rows: delivered twice, without id, and one id on two texts.
+    rows = [(5, texts[0]), (5, texts[0]), (None, texts[1]), (None, texts[1]), (3, texts[2]), (7, texts[2]),
+            (7, texts[3]), (4, texts[13]), (None, None), (None, None)]
+    frame = spark.createDataFrame(rows, "doc_id long, text string")
+    left = Counter(map(tuple, near_duplicates.without_near_duplicates(frame).collect()))
+    assert left == Counter([(4, texts[13]), (None, texts[1]), (3, texts[2]), (7, texts[3]), (None, None), (None, None)])
+
+
 def test_repeats_match_every_position(documents, texts):
     data = [(text or "").encode() for text in texts]
     seen = Counter(x[k:k + 200] for x in data for k in range(len(x) - 199))
