@@ -17,7 +17,6 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gridfit.llm.staging import broadcast_if_small, staged
 from gridfit.llm.words import ALPHANUMERIC, run_hashes, run_starts, word_hashes
 from gridfit.tables import read_table
 
@@ -180,9 +179,8 @@ def find_passages(documents: DataFrame, benchmark: DataFrame, doc_id: str = "doc
 
 def clean_documents(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
     """The rows of ``documents`` that hold no window of a benchmark item."""
-    hit = find_passages(documents, benchmark).where("size(spans) > 0").select("doc_id").distinct()
-    return documents.join(broadcast_if_small(staged(hit, "contaminated")), "doc_id", "left_anti").select(
-        *documents.columns)
+    rows = documents.select(F.struct(*documents.columns).alias("document"), "text")
+    return find_passages(rows, benchmark, "document").where("size(spans) = 0").select("document.*")
 
 
 def n_covered(spans: str = "spans"):

@@ -88,6 +88,15 @@ def test_passages_are_found_in_blocks_too(spark, documents, texts):
     assert none.where("size(spans) > 0").count() == 0
 
 
+def test_rows_with_passages_go_whatever_their_ids(spark, texts):
+    # Invented rows: without id, and one id on a clean and a contaminated text.
+    rows = [(None, texts[0]), (None, texts[1]), (1, texts[0]), (1, texts[2]), (2, None)]
+    frame = spark.createDataFrame(rows, "doc_id long, text string")
+    items = spark.createDataFrame([(1, " ".join(texts[0].split()[20:40]))], "item_id long, text string")
+    left = Counter(map(tuple, decontamination.clean_documents(frame, items).collect()))
+    assert left == Counter([(None, texts[1]), (1, texts[2]), (2, None)])
+
+
 def test_quality_counts(documents, texts):
     for row in quality.quality_verdicts(documents).collect():
         text = texts[row.doc_id] or ""
