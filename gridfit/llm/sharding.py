@@ -8,7 +8,8 @@ wanted number of shards is found by bisection.
 Only groups that are large against a shard are packed one by one; there can be no more than
 ``FINE`` of them per shard. All smaller groups are first bundled by hash into ``FINE``
 bundles per shard, so what is packed has a fixed size whatever the table holds. A group
-larger than a whole shard can't stay together: its rows are split over bundles of their own.
+larger than a whole shard can't stay together: its rows are dealt out over all bundles.
+All others do, even if there are so many large ones that some shards must take two.
 """
 
 from __future__ import annotations
@@ -74,8 +75,7 @@ def assign_shards(documents: DataFrame, shards: int, doc_id: str = "doc_id", tex
     shard_bytes = -(-(total or 0) // shards)
     bundles = FINE * shards
     large = rows.groupBy(*group).agg(F.sum("size").alias("bytes")).where(F.col("bytes") * FINE > shard_bytes)
-    # Groups above half a shard would leave others nowhere to go: they are dealt out by row.
-    split = large.select(*group, (F.col("bytes") * 2 > shard_bytes).alias("split"))
+    split = large.select(*group, (F.col("bytes") > shard_bytes).alias("split"))
     bundle = F.pmod(F.when(F.col("split"), F.xxhash64("doc_id", "digest")).otherwise(F.col("digest")),
                     F.lit(bundles))
     placed = rows.join(F.broadcast(split), group, "left").withColumn(

@@ -122,6 +122,18 @@ def test_shards_are_even_and_keep_copies_together(documents, texts):
     assert sharding.pack([5, 4, 3, 3], 8) == [0, 1, 0, 1]
 
 
+def test_copies_that_fit_a_shard_are_not_split(spark):
+    # Invented texts of 100 bytes with their end; copies fill 0.7, 0.6 and 1.5 of four shards.
+    names = ["a"] * 70 + ["b"] * 60 + ["c"] * 150 + [f"{k:03d}" for k in range(120)]
+    rows = spark.createDataFrame([(k, name.ljust(99)) for k, name in enumerate(names)], "doc_id long, text string")
+    shards = {}
+    for row in sharding.assign_shards(rows, 4).collect():
+        shards.setdefault(names[row.doc_id], []).append(row.shard)
+    assert len(set(shards["a"])) == len(set(shards["b"])) == 1 < len(set(shards["c"]))
+    sizes = Counter(shard for found in shards.values() for shard in found)
+    assert max(sizes.values()) <= 105
+
+
 def test_unseen_words_score_lower(documents, texts):
     model, counts = language_model.train(documents.where("doc_id < 12"))
     rows = {row.doc_id: row for row in language_model.score_texts(documents, model, counts).collect()}
