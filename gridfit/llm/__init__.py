@@ -4,7 +4,7 @@
 
 * ``quality`` - quality rules as an ordered cascade of column expressions.
 * ``near_duplicates`` - MinHash groups of documents that share most five-word shingles.
-* ``repeated_spans`` - long byte strings that occur more than once, found with a suffix array.
+* ``repeated_spans`` - long byte strings that occur more than once, found by hashing sampled positions.
 * ``decontamination`` - benchmark passages inside documents, found by winnowing.
 * ``byte_pairs`` - byte-level BPE encoding and decoding in SQL.
 * ``chat`` - conversations laid out as training text with a loss mask.

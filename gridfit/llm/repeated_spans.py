@@ -1,7 +1,7 @@
-"""Removing long byte strings that occur more than once, by sorting sampled suffixes.
+"""Removing long byte strings that occur more than once, found by hashing sampled positions.
 
-A full suffix array has an entry for every byte. This one follows the difference-cover
-scheme but samples positions by content, and sorts suffixes only as far as they matter:
+A suffix array would have an entry for every byte. None is built here: positions are sampled
+by content, and the text that begins there is compared by hashes, only as far as it matters:
 
 1. *Sample.* Of every ``REACH`` neighbouring positions, the one with the lowest hash of its
    first bytes is sampled. Two equal strings of ``LENGTH`` bytes are sampled at the same
