@@ -13,6 +13,9 @@ from functools import lru_cache
 import numpy as np
 import pyarrow as pa
 
+#: Unicode white space, for the body of a character class.
+UNICODE_SPACE = r"\t-\r \x85\xA0\u1680\u2000-\u200A\u2028\u2029\u202F\u205F\u3000"
+
 PIECE = 1 << 20
 SLICE_ROWS = 1_000
 
@@ -70,6 +73,24 @@ def sliced(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield batch.slice(at, SLICE_ROWS)
 
 
+def sliced_by_size(batches: Iterator[pa.RecordBatch], size: int = 4 << 20) -> Iterator[pa.RecordBatch]:
+    """The batches in parts of about ``size`` bytes each; a larger row is a part of its own."""
+    for batch in batches:
+        per_row = max(batch.nbytes // max(batch.num_rows, 1), 1)
+        rows = max(size // per_row, 1)
+        for at in range(0, batch.num_rows, rows):
+            part = batch.slice(at, rows)
+            # Rows differ in length: halve a part until it fits.
+            waiting = [part]
+            while waiting:
+                part = waiting.pop()
+                if part.num_rows > 1 and part.nbytes > 2 * size:
+                    half = part.num_rows // 2
+                    waiting += [part.slice(half), part.slice(0, half)]
+                else:
+                    yield part
+
+
 def text_bytes(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The UTF-8 bytes of a string or binary column and where each row's bytes begin and end.
 
