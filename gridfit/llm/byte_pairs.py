@@ -1,10 +1,13 @@
 """Byte-level BPE encoding and decoding, with the merges done in SQL.
 
-Spark splits the texts into pieces by the tokenizer's pattern. Each task then encodes every
-different piece of a batch once, in an in-process DuckDB database: a recursive query joins
-neighbouring tokens with the merge table and contracts the leftmost pair of lowest rank in
-each piece, until none is left. Decoding joins the ids with the vocabulary and aggregates
-the bytes of each different run of ids in order.
+Spark splits the texts into pieces by the tokenizer's pattern. A task encodes every different
+piece once, in an in-process DuckDB database: a recursive query joins neighbouring tokens with
+the merge table and contracts the leftmost pair of lowest rank in each piece, until none is
+left. Decoding joins the ids with the vocabulary and aggregates their bytes in order. What a
+task has worked out is kept for its later pieces, up to a bounded size.
+
+The query keeps every step, so pieces of more than ``LONG`` bytes take another way: all
+occurrences of the lowest pair are contracted at once.
 """
 
 from __future__ import annotations
@@ -20,18 +23,18 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gridfit.llm.chat import gathered
-from gridfit.llm.words import mix, text_bytes
+from gridfit.llm.words import UNICODE_SPACE, mix, sliced_by_size, text_bytes
 from gridfit.tables import read_table
 
-#: Unicode white space, for the body of a Java character class.
-_SPACE = r"\t-\r \x85\xA0  -     　"
 #: The vocabulary's split pattern.
-PATTERN = (rf"'s|'t|'re|'ve|'m|'ll|'d| ?\p{{L}}+| ?\p{{N}}+| ?[^{_SPACE}\p{{L}}\p{{N}}]+"
-           rf"|[{_SPACE}]+(?![^{_SPACE}])|[{_SPACE}]+")
+PATTERN = (rf"'s|'t|'re|'ve|'m|'ll|'d| ?\p{{L}}+| ?\p{{N}}+| ?[^{UNICODE_SPACE}\p{{L}}\p{{N}}]+"
+           rf"|[{UNICODE_SPACE}]+(?![^{UNICODE_SPACE}])|[{UNICODE_SPACE}]+")
 #: Pieces that one recursive query works on; bounds its memory.
 QUERY_PIECES = 20_000
-#: Rows of a batch that are worked on at a time.
-SLICE_ROWS = 2_000
+#: Longer pieces are not merged by the query.
+LONG = 200
+#: Pieces and bytes that a task keeps at most.
+KEPT_PIECES, KEPT_BYTES = 500_000, 1 << 25
 
 # A token is known by its first byte's place. Each row also carries the token behind it.
 _MERGE = """
@@ -79,11 +82,14 @@ class Database:
     def __init__(self, ranks: dict[bytes, int]):
         self.run = duckdb.connect()
         self.run.sql("SET threads = 1")
-        self.run.sql("SET memory_limit = '400MB'")
+        self.run.sql("SET memory_limit = '300MB'")
+        # Queries are small enough to need no disk.
+        self.run.sql("SET temp_directory = ''")
         self.singles = np.array([ranks[bytes([k])] for k in range(256)], np.int32)
         # Two neighbours merge when their bytes together are a token; its id is the rank.
         merges = [((ranks[token[:k]] << 20) | ranks[token[k:]], rank) for token, rank in ranks.items()
                   for k in range(1, len(token)) if token[:k] in ranks and token[k:] in ranks]
+        self.pairs = np.array(sorted(merges), np.int64)
         self._load("merges", pair=[x[0] for x in merges], merged=np.array([x[1] for x in merges], np.int32))
         self._load("vocabulary", id=np.array(list(ranks.values()), np.int32), hex=[x.hex() for x in ranks])
         spaced = np.zeros(max(ranks.values()) + 1, bool)
@@ -95,19 +101,57 @@ class Database:
         self.run.sql(f"CREATE OR REPLACE TABLE {name} AS SELECT * FROM given")
         self.run.unregister("given")
 
+    def _merged(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        """The token that each pair of neighbours makes; a large number for none."""
+        pair = (left.astype(np.int64) << 20) | right
+        at = np.minimum(np.searchsorted(self.pairs[:, 0], pair), len(self.pairs) - 1)
+        return np.where(self.pairs[at, 0] == pair, self.pairs[at, 1], 1 << 30)
+
+    def _long_piece(self, ids: np.ndarray) -> np.ndarray:
+        """The tokens of one long piece, given as single bytes."""
+        merged = self._merged(ids[:-1], ids[1:])
+        while len(merged) and (lowest := merged.min()) < 1 << 30:
+            at = np.flatnonzero(merged == lowest)
+            # In a row of equal tokens, every other pair counts, from the left.
+            place = np.arange(len(at))
+            begins = np.maximum.accumulate(np.where(np.diff(at, prepend=-2) > 1, place, 0))
+            at = at[(place - begins) % 2 == 0]
+            ids[at] = lowest
+            stay = np.ones(len(ids), bool)
+            stay[at + 1] = False
+            ids, merged = ids[stay], np.append(merged, 1 << 30)[stay][:-1]
+            at -= np.arange(len(at))
+            changed = np.concatenate([at[at > 0] - 1, at[at < len(merged)]])
+            merged[changed] = self._merged(ids[changed], ids[changed + 1])
+        return ids
+
     def encoded(self, pieces: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """Ids of all pieces, one after the other, and where each piece's ids begin."""
+        """Ids of all pieces, one after the other, and how many each piece has."""
         data, bounds = text_bytes(pieces)
-        ids, places = [np.empty(0, np.int32)], [np.empty(0, np.int64)]
-        for first in range(0, len(pieces), QUERY_PIECES):
-            part = bounds[first:first + QUERY_PIECES + 1]
-            self._load("tokens", piece=np.repeat(np.arange(len(part) - 1, dtype=np.int32), np.diff(part)),
-                       place=np.arange(part[-1] - part[0], dtype=np.int32),
-                       id=self.singles[data[part[0]:part[-1]]])
+        size = np.diff(bounds)
+        sizes, ids = np.zeros(len(pieces), np.int64), [None] * len(pieces)
+        for k in np.flatnonzero(size > LONG):
+            ids[k] = self._long_piece(self.singles[data[bounds[k]:bounds[k + 1]]])
+            sizes[k] = len(ids[k])
+        short = np.flatnonzero(size <= LONG)
+        parts = []
+        for first in range(0, len(short), QUERY_PIECES):
+            part = short[first:first + QUERY_PIECES]
+            piece = np.repeat(np.arange(len(part), dtype=np.int32), size[part])
+            place = np.arange(len(piece), dtype=np.int32)
+            begins = np.cumsum(size[part]) - size[part]
+            self._load("tokens", piece=piece, place=place,
+                       id=self.singles[data[place + (bounds[part] - begins)[piece]]])
             found = self.run.sql(_MERGE).to_arrow_table()
-            ids.append(found["id"].to_numpy())
-            places.append(found["place"].to_numpy() + part[0])
-        return np.concatenate(ids), np.searchsorted(np.concatenate(places), bounds)
+            parts.append(found["id"].to_numpy())
+            sizes[part] = np.bincount(piece[found["place"].to_numpy()], minlength=len(part))
+        if len(short) == len(pieces):
+            return np.concatenate([np.empty(0, np.int32), *parts]), sizes
+        ends = np.cumsum(sizes[short])
+        flat = np.concatenate([np.empty(0, np.int32), *parts])
+        for k, end in zip(short.tolist(), ends.tolist(), strict=True):
+            ids[k] = flat[end - sizes[k]:end]
+        return np.concatenate([np.empty(0, np.int32), *ids]), sizes
 
     def decoded(self, ids: np.ndarray, bounds: np.ndarray) -> tuple[pa.Buffer, np.ndarray]:
         """The bytes of all rows, and where each row's bytes begin. ``bounds`` are the rows' ids."""
@@ -130,25 +174,59 @@ class Database:
         return gathered(data, at[:-1][run], lengths), ends[np.searchsorted(begins, bounds)]
 
 
-def _encode(ranks):
+class KnownPieces:
+    """Ids of the pieces that a task has met, and the bytes that these ids stand for."""
+
+    def __init__(self, database: Database, decode: bool):
+        self.database, self.decode = database, decode
+        self.forget()
+
+    def forget(self) -> None:
+        self.number: dict[str, int] = {}
+        self.values = [np.empty(0, np.int32), np.empty(0, np.uint8)]
+        self.begins = [np.zeros(1, np.int64), np.zeros(1, np.int64)]
+
+    def _learn(self, pieces: list[str]) -> None:
+        ids, sizes = self.database.encoded(pa.array(pieces, pa.large_string()))
+        found = [(ids, np.cumsum(sizes))]
+        if self.decode:
+            data, ends = self.database.decoded(ids, np.concatenate([[0], found[0][1]]))
+            found.append((np.frombuffer(data, np.uint8), ends[1:]))
+        for k, (values, ends) in enumerate(found):
+            self.begins[k] = np.concatenate([self.begins[k], ends + len(self.values[k])])
+            self.values[k] = np.concatenate([self.values[k], values])
+        self.number.update(zip(pieces, range(len(self.number), len(self.number) + len(pieces)), strict=True))
+
+    def rows(self, pieces: pa.ListArray) -> list[tuple[pa.Buffer, np.ndarray]]:
+        """The ids of every row, and the bytes if wanted: all values, and where each row's begin."""
+        if len(self.number) > KEPT_PIECES or self.values[0].nbytes + self.values[1].nbytes > KEPT_BYTES:
+            self.forget()
+        known = pieces.flatten().dictionary_encode()
+        words = known.dictionary.to_pylist()
+        if new := [x for x in words if x not in self.number]:
+            self._learn(new)
+        piece = np.array([self.number[x] for x in words], np.int64)[known.indices.to_numpy()]
+        rows = pieces.offsets.to_numpy() - pieces.offsets[0].as_py()
+        out = []
+        for values, begins in list(zip(self.values, self.begins, strict=True))[:1 + self.decode]:
+            lengths = np.diff(begins)[piece] if len(piece) else piece
+            ends = np.concatenate([[0], np.cumsum(lengths)])
+            out.append((gathered(values, begins[piece], lengths), ends[rows]))
+        return out
+
+
+def _encode(ranks, decode: bool):
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        database = None
-        for batch in batches:
-            for at in range(0, batch.num_rows, SLICE_ROWS):
-                part = batch.slice(at, SLICE_ROWS)
-                database = database or Database(ranks.value)
-                pieces = part.column(1)
-                known = pieces.flatten().dictionary_encode()
-                ids, starts = database.encoded(known.dictionary)
-                piece = known.indices.to_numpy()
-                lengths = np.diff(starts)[piece]
-                ends = np.concatenate([[0], np.cumsum(lengths)])
-                data = gathered(ids, starts[:-1][piece], lengths)
-                rows = pieces.offsets.to_numpy() - pieces.offsets[0].as_py()
-                values = pa.Array.from_buffers(pa.int32(), int(ends[-1]), [None, data])
-                yield pa.RecordBatch.from_arrays(
-                    [part.column(0), pa.ListArray.from_arrays(pa.array(ends[rows], pa.int32()), values)],
-                    ["doc_id", "ids"])
+        known = None
+        for part in sliced_by_size(batches):
+            known = known or KnownPieces(Database(ranks.value), decode)
+            (ids, rows), *data = known.rows(part.column(1))
+            values = pa.Array.from_buffers(pa.int32(), int(rows[-1]), [None, ids])
+            columns = [part.column(0), pa.ListArray.from_arrays(pa.array(rows, pa.int32()), values)]
+            for buffer, ends in data:
+                columns.append(pa.Array.from_buffers(pa.binary(), len(part),
+                                                     [None, pa.array(ends, pa.int32()).buffers()[1], buffer]))
+            yield pa.RecordBatch.from_arrays(columns, ["doc_id", "ids", "data"][:len(columns)])
 
     return encode
 
@@ -156,30 +234,29 @@ def _encode(ranks):
 def _decode(ranks):
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         database = None
-        for batch in batches:
-            for at in range(0, batch.num_rows, SLICE_ROWS):
-                part = batch.slice(at, SLICE_ROWS)
-                database = database or Database(ranks.value)
-                ids = part.column(1)
-                bounds = ids.offsets.to_numpy() - ids.offsets[0].as_py()
-                data, ends = database.decoded(ids.flatten().to_numpy(), bounds)
-                out = pa.Array.from_buffers(pa.binary(), len(part), [None, pa.array(ends, pa.int32()).buffers()[1], data])
-                yield pa.RecordBatch.from_arrays([part.column(0), ids, out], ["doc_id", "ids", "data"])
+        for part in sliced_by_size(batches):
+            database = database or Database(ranks.value)
+            ids = part.column(1)
+            bounds = ids.offsets.to_numpy() - ids.offsets[0].as_py()
+            data, ends = database.decoded(ids.flatten().to_numpy(), bounds)
+            out = pa.Array.from_buffers(pa.binary(), len(part), [None, pa.array(ends, pa.int32()).buffers()[1], data])
+            yield pa.RecordBatch.from_arrays([part.column(0), ids, out], ["doc_id", "ids", "data"])
 
     return decode
 
 
 def encode_texts(documents: DataFrame, ranks: dict[bytes, int], doc_id: str = "doc_id", text: str = "text",
-                 pattern: str = PATTERN) -> DataFrame:
+                 pattern: str = PATTERN, decode: bool = False) -> DataFrame:
     """(doc_id, ids) for every row. Null and empty texts have no ids.
 
-    Special tokens in a text are ordinary text. The time for a piece grows with the square
-    of its length; pieces are words, numbers and runs of punctuation or white space.
+    Special tokens in a text are ordinary text. With ``decode``, a third column ``data`` has
+    the bytes that the ids stand for: the ids of each different piece are decoded once.
     """
     pieces = F.regexp_extract_all(F.coalesce(F.col(text), F.lit("")), F.lit(pattern), F.lit(0))
     rows = documents.select(F.col(doc_id).cast("long").alias("doc_id"), pieces.alias("pieces"))
     table = documents.sparkSession.sparkContext.broadcast(ranks)
-    return rows.mapInArrow(_encode(table), "doc_id long, ids array<int>").withColumnRenamed("doc_id", doc_id)
+    schema = "doc_id long, ids array<int>" + (", data binary" if decode else "")
+    return rows.mapInArrow(_encode(table, decode), schema).withColumnRenamed("doc_id", doc_id)
 
 
 def decode_ids(encoded: DataFrame, ranks: dict[bytes, int], doc_id: str = "doc_id", ids: str = "ids") -> DataFrame:
@@ -194,7 +271,7 @@ def decode_ids(encoded: DataFrame, ranks: dict[bytes, int], doc_id: str = "doc_i
 def token_digests(documents: DataFrame, rank_file: str) -> DataFrame:
     """Encodes every text, decodes the ids again and returns digests of both."""
     ranks = read_ranks(documents.sparkSession, rank_file)
-    rows = decode_ids(encode_texts(documents, ranks), ranks)
+    rows = encode_texts(documents, ranks, decode=True)
     return rows.select("doc_id", F.size("ids").cast("long").alias("n_tokens"),
                        F.sha2(F.array_join("ids", " "), 256).alias("ids_sha256"),
                        F.sha2("data", 256).alias("decoded_sha256"))

@@ -4,10 +4,13 @@
    and an *odd sketch*: one bit for each place that an odd number of the values falls on.
    Documents with equal sets form one class and are compared once.
 2. The MinHash values are cut into bands; classes that agree in a whole band are candidates.
-   Members of a band are first compared with its smallest id. Only where a band still holds
-   members of different groups are those compared with each other.
+   Members of a band are first compared with its smallest id. Where a band still holds members
+   of different groups, it is shuffled into small cells, and members meet one other group's
+   member there. That takes as many pairs as there are members, and merges the groups of most
+   near copies. Members whose groups are still apart are then all compared; no link is lost.
 3. The number of differing sketch bits estimates how similar two sets are, closely so for
-   high similarities, and drops most candidates.
+   high similarities, and drops most candidates. For members that stay apart, sketches of
+   ``FINE_SAMPLES`` values tell near misses from links.
 4. The others are confirmed on their full sets: a link needs an intersection of at least
    ``PERCENT`` percent of the union. Groups are the connected components of the links.
 
@@ -34,11 +37,20 @@ PERCENT = 75
 BANDS, ROWS = 32, 4
 SAMPLES = BANDS * ROWS
 SKETCH_BITS = 512
+#: Members of a cell in which different groups meet.
+CELL = 32
 #: Sketches that differ in more bits than this belong to sets below the threshold: at a
 #: similarity of 0.75, 57 bits differ on average, with a standard deviation of 9.
 SKETCH_LIMIT = 105
+#: The same for larger sketches: 453 bits on average, with a standard deviation of 25.
+FINE_SAMPLES, FINE_BITS, FINE_LIMIT = 1024, 4096, 570
 
-_MULTIPLIERS = (mix(np.arange(1, SAMPLES + 1, dtype=np.uint64)) >> np.uint64(32)).astype(np.uint32) | np.uint32(1)
+
+def _multipliers(count: int) -> np.ndarray:
+    return (mix(np.arange(1, count + 1, dtype=np.uint64)) >> np.uint64(32)).astype(np.uint32) | np.uint32(1)
+
+
+_MULTIPLIERS, _FINE_MULTIPLIERS = _multipliers(SAMPLES), _multipliers(FINE_SAMPLES)
 
 
 def shingle_sets(column: pa.Array) -> list[np.ndarray]:
@@ -58,21 +70,23 @@ def shingle_sets(column: pa.Array) -> list[np.ndarray]:
     return out
 
 
-def min_hashes(shingles: np.ndarray) -> np.ndarray:
+def min_hashes(shingles: np.ndarray, multipliers: np.ndarray = _MULTIPLIERS) -> np.ndarray:
     """For each multiplier, the smallest product over the set."""
     values = (shingles >> np.uint64(32)).astype(np.uint32)
-    lowest = np.full(SAMPLES, 0xFFFFFFFF, np.uint32)
-    for at in range(0, len(values), 2048):
-        np.minimum(lowest, (_MULTIPLIERS[:, None] * values[None, at:at + 2048]).min(1), out=lowest)
+    lowest = np.full(len(multipliers), 0xFFFFFFFF, np.uint32)
+    step = (1 << 18) // len(multipliers)
+    for at in range(0, len(values), step):
+        np.minimum(lowest, (multipliers[:, None] * values[None, at:at + step]).min(1), out=lowest)
     return lowest
 
 
-def odd_sketches(samples: np.ndarray) -> np.ndarray:
+def odd_sketches(samples: np.ndarray, bits: int = SKETCH_BITS) -> np.ndarray:
     """Parity bitmaps of MinHash samples (sets x samples), as 64-bit words."""
-    place = mix(samples.astype(np.uint64) * np.uint64(SAMPLES) + np.arange(SAMPLES, dtype=np.uint64))
-    place = (place % np.uint64(SKETCH_BITS)).astype(np.int64)
-    place += np.arange(len(samples))[:, None] * SKETCH_BITS
-    odd = np.bincount(place.ravel(), minlength=len(samples) * SKETCH_BITS) & 1
+    count = samples.shape[1]
+    place = mix(samples.astype(np.uint64) * np.uint64(count) + np.arange(count, dtype=np.uint64))
+    place = (place % np.uint64(bits)).astype(np.int64)
+    place += np.arange(len(samples))[:, None] * bits
+    odd = np.bincount(place.ravel(), minlength=len(samples) * bits) & 1
     return np.packbits(odd.astype(np.uint8)).view(np.int64).reshape(len(samples), -1)
 
 
@@ -109,18 +123,30 @@ def _sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             [batch.column(0), pa.ListArray.from_arrays(pa.array(bounds), pa.array(values))], ["doc_id", "shingles"])
 
 
-def sketch_distance(a: str, b: str) -> Column:
+def _fine_sketches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in sliced(batches):
+        samples = [min_hashes(x.values.to_numpy().view(np.uint64), _FINE_MULTIPLIERS) for x in batch.column(1)]
+        if samples:
+            yield pa.RecordBatch.from_arrays([batch.column(0), _list(odd_sketches(np.stack(samples), FINE_BITS))],
+                                             ["b", "fine"])
+
+
+def sketch_distance(a: str, b: str, bits: int = SKETCH_BITS) -> Column:
     """Number of bits in which two odd sketches differ."""
-    return sum((F.bit_count(F.col(a)[k].bitwiseXOR(F.col(b)[k])) for k in range(SKETCH_BITS // 64)),
-               F.lit(0))
+    if bits == SKETCH_BITS:
+        return sum((F.bit_count(F.col(a)[k].bitwiseXOR(F.col(b)[k])) for k in range(bits // 64)), F.lit(0))
+    return F.aggregate(F.zip_with(a, b, lambda x, y: F.bit_count(x.bitwiseXOR(y))), F.lit(0), lambda total, x: total + x)
+
 
+def _stored_sets(documents: DataFrame, ids: DataFrame) -> DataFrame:
+    """The full shingle sets of the documents with the given ids."""
+    ids = staged(ids.distinct(), "candidate-ids")
+    return staged(documents.join(broadcast_if_small(ids), "doc_id", "left_semi").select("doc_id", "text")
+                  .mapInArrow(_sets, "doc_id long, shingles array<long>").dropDuplicates(["doc_id"]), "candidate-sets")
 
-def _confirmed(pairs: DataFrame, documents: DataFrame) -> DataFrame:
+
+def _confirmed(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     """The pairs whose full shingle sets are similar enough."""
-    ids = staged(pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct(), "candidate-ids")
-    sets = (documents.join(broadcast_if_small(ids), "doc_id", "left_semi").select("doc_id", "text")
-            .mapInArrow(_sets, "doc_id long, shingles array<long>").dropDuplicates(["doc_id"]))
-    sets = staged(sets, "candidate-sets")
     left = sets.select(F.col("doc_id").alias("b"), F.col("shingles").alias("of_b"))
     right = sets.select(F.col("doc_id").alias("a"), F.col("shingles").alias("of_a"))
     shared = F.size(F.array_intersect("of_a", "of_b"))
@@ -136,6 +162,24 @@ def _alike(pairs: DataFrame, sketches: DataFrame) -> DataFrame:
             .where(sketch_distance("of_a", "of_b") <= SKETCH_LIMIT).select("a", "b"))
 
 
+def _apart(members: DataFrame, links: DataFrame) -> DataFrame:
+    """(band, b, root, n): members of bands that hold more than one group, and the bands' sizes."""
+    roots = connected_components(links).withColumnRenamed("node", "b")
+    grouped = members.join(roots, "b", "left").select("band", "b", F.coalesce("root", "b").alias("root"))
+    mixed = (grouped.groupBy("band").agg(F.min("root").alias("low"), F.max("root").alias("high"), F.count("*").alias("n"))
+             .where("high > low").select("band", "n"))
+    return staged(grouped.join(mixed, "band"), "apart")
+
+
+def _met(apart: DataFrame) -> DataFrame:
+    """(a, b): each member with one member of another group, found in a small cell of its band."""
+    cells = apart.withColumn("cell", F.pmod(F.xxhash64("b"), F.ceil(F.col("n") / CELL)))
+    chosen = (cells.groupBy("band", "cell").agg(F.min(F.struct(F.xxhash64("b", F.lit(1)), "b", "root")).alias("one"))
+              .select("band", "cell", F.col("one.b").alias("other"), F.col("one.root").alias("other_root")))
+    return (cells.join(chosen, ["band", "cell"]).where("root != other_root")
+            .select(F.least("b", "other").alias("a"), F.greatest("b", "other").alias("b")).distinct())
+
+
 def near_duplicate_groups(documents: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
     """One row per document: ``n_shingles``, ``component_id`` and whether it is ``kept``.
 
@@ -155,23 +199,22 @@ def near_duplicate_groups(documents: DataFrame, doc_id: str = "doc_id", text: st
     lowest = members.groupBy("band").agg(F.min("b").alias("a"), F.max("b").alias("most")).where("most > a")
     crowded = staged(members.join(lowest.select("band", "a"), "band"), "bands")
 
-    tried = crowded.where("b > a").select("a", "b").distinct()
-    links = staged(_confirmed(_alike(tried, leaders), documents), "links")
-    roots = connected_components(links)
-
-    grouped = crowded.join(roots.withColumnRenamed("node", "b"), "b", "left").select(
-        "band", "b", "a", F.coalesce("root", "b").alias("root"))
-    mixed = grouped.groupBy("band").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("high > low")
-    apart = staged(grouped.join(mixed.select("band"), "band", "left_semi")
-                   .join(leaders.select(F.col("doc_id").alias("b"), "sketch"), "b"), "apart")
+    tried = staged(_alike(crowded.where("b > a").select("a", "b").distinct(), leaders), "tried")
+    links = staged(_confirmed(tried, _stored_sets(documents, tried.select(F.explode(F.array("a", "b")).alias("doc_id")))), "links")
+    apart = _apart(crowded, links)
+    sets = _stored_sets(documents, apart.select(F.col("b").alias("doc_id")))
+    links = staged(links.union(_confirmed(_alike(_met(apart), leaders), sets)), "links")
+    apart = _apart(apart.select("band", "b"), links)
+    fine = sets.mapInArrow(_fine_sketches, "b long, fine array<long>")
+    apart = staged(apart.join(leaders.withColumnRenamed("doc_id", "b"), "b").join(fine, "b"), "apart")
     first, second = apart.alias("x"), apart.alias("y")
-    # Each band's smallest id has met all of its members; the rest meet across groups.
     pairs = (first.join(second, (F.col("x.band") == F.col("y.band")) & (F.col("x.root") < F.col("y.root"))
-                        & (F.col("x.b") != F.col("x.a")) & (F.col("y.b") != F.col("y.a"))
-                        & (sketch_distance("x.sketch", "y.sketch") <= SKETCH_LIMIT))
-             .select(F.least("x.b", "y.b").alias("a"), F.greatest("x.b", "y.b").alias("b")).distinct())
-    more = _confirmed(staged(pairs, "pairs"), documents)
-    roots = connected_components(links.union(more))
+                        & (sketch_distance("x.sketch", "y.sketch") <= SKETCH_LIMIT)
+                        & (sketch_distance("x.fine", "y.fine", FINE_BITS) <= FINE_LIMIT)
+                        # Of the bands that both are in, one tells.
+                        & (F.array_min(F.array_intersect("x.bands", "y.bands")) == F.col("x.band")))
+             .select(F.least("x.b", "y.b").alias("a"), F.greatest("x.b", "y.b").alias("b")))
+    roots = connected_components(links.union(_confirmed(staged(pairs, "pairs"), sets)))
 
     named = classes.join(roots.withColumnRenamed("node", "class_id"), "class_id", "left").select(
         "set_a", "set_b", F.coalesce("root", "class_id").alias("component_id"))
