@@ -41,7 +41,7 @@ def benchmark_removal(spark: SparkSession, docs: DataFrame, data_dir: str) -> Da
 def tokens(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Token ids of every document, and the text that they decode to."""
     ranks = byte_pairs.read_ranks(spark, byte_pairs.default_rank_file())
-    rows = byte_pairs.decode_ids(byte_pairs.encode_texts(docs, ranks), ranks)
+    rows = byte_pairs.encode_texts(docs, ranks, decode=True)
     return rows.select("doc_id", "ids", F.size("ids").cast("long").alias("n_tokens"),
                        F.col("data").cast("string").alias("text"))
 
