@@ -9,9 +9,10 @@ is reported, so one bad maze never fails a corpus:
                form a dense row-major grid (first failing position wins);
 ``ENTRANCE_COUNT`` / ``EXIT_COUNT``  exactly one entrance and one exit.
 
-The plan has two aggregation levels: rows are first combined per ``(maze_id, pos)`` (a
-shuffle keyed by position, so a hot maze spreads over all partitions), then per maze with
-map-side partial aggregation. The row and column checks need the maze's width; instead of
+The plan has two aggregation levels. Rows are first combined per stretch of 64 positions, which
+keeps one bit for each position that occurs; then per maze. Both levels combine before they
+shuffle, so that about one row in 64 moves, and a hot maze spreads over all partitions. Every
+position occurs once if there are as many bits as rows. The row and column checks need the maze's width; instead of
 joining it back onto every position, each row's implied width is aggregated per
 (maze, width) in a second, map-side-combined pass (see ``_grid_failures_by_width``).
 """
@@ -28,14 +29,15 @@ ERROR_ORDER = ("BAD_VALUE", "BAD_INDEX", "MISSING_CELL", "BAD_ROW", "BAD_COLUMN"
                "ENTRANCE_COUNT", "EXIT_COUNT")
 
 
-def _position_level(cells: DataFrame, keys: list[str]) -> DataFrame:
-    """Combine rows per (maze, pos); keeps what the maze-level checks need."""
-    return cells.groupBy(*keys, "pos").agg(
+def _stretch_level(cells: DataFrame, keys: list[str]) -> DataFrame:
+    """Combine rows per maze and 64 positions; keeps what the maze-level checks need."""
+    return cells.groupBy(*keys, F.shiftright("pos", 6).alias("stretch")).agg(
         F.count(F.lit(1)).alias("cnt"),
+        F.bit_or(F.expr("shiftleft(1L, cast(pos & 63 as int))")).alias("seen"),
         F.bool_or(C.bad_value("border", "role")).alias("bad"),
         F.bool_and(F.col("cell_idx") == F.col("pos")).alias("idx_eq"),
-        F.min("row_idx").alias("row_idx"),
-        F.min("col_idx").alias("col_idx"),
+        F.min("pos").alias("min_pos"),
+        F.max("pos").alias("max_pos"),
         F.max("row_idx").alias("row_max"),
         F.max("col_idx").alias("col_max"),
         F.count_if(F.col("role") == C.ENTRANCE).alias("n_e"),
@@ -43,13 +45,13 @@ def _position_level(cells: DataFrame, keys: list[str]) -> DataFrame:
     )
 
 
-def _maze_level(pc: DataFrame, keys: list[str]) -> DataFrame:
-    m = pc.groupBy(*keys).agg(
+def _maze_level(stretches: DataFrame, keys: list[str]) -> DataFrame:
+    m = stretches.groupBy(*keys).agg(
         F.sum("cnt").alias("n"),
-        F.count(F.lit(1)).alias("n_pos"),
+        F.sum(F.bit_count("seen")).alias("n_pos"),
         F.bool_or("bad").alias("bad"),
-        F.min("pos").alias("min_pos"),
-        F.max("pos").alias("max_pos"),
+        F.min("min_pos").alias("min_pos"),
+        F.max("max_pos").alias("max_pos"),
         F.bool_and("idx_eq").alias("idx_eq"),
         (F.max("col_max") + 1).alias("width"),
         (F.max("row_max") + 1).alias("height"),
@@ -117,8 +119,7 @@ def maze_verdicts(cells: DataFrame, keys: list[str] | None = None) -> DataFrame:
     surplus_cells, valid.
     """
     keys = keys or ["maze_id"]
-    pc = _position_level(cells, keys)
-    m = _maze_level(pc, keys)
+    m = _maze_level(_stretch_level(cells, keys), keys)
     grid = _grid_failures_by_width(cells, m.where("index_ok and not bad")
                                    .select(*keys, "width", "area"), keys)
     v = m.join(grid, keys, "left")
@@ -177,7 +178,7 @@ def split_mazes(cells: DataFrame, verdicts: DataFrame | None = None) -> tuple[Da
 
 def check_indices(cells: DataFrame) -> DataFrame:
     """Per maze: ``n_rows`` and ``ok`` when pos and cell_idx both run 0..n-1, each once."""
-    m = _maze_level(_position_level(cells, ["maze_id"]), ["maze_id"])
+    m = _maze_level(_stretch_level(cells, ["maze_id"]), ["maze_id"])
     return m.select("maze_id", F.col("n").alias("n_rows"), F.col("index_ok").alias("ok"))
 
 
