@@ -1,7 +1,7 @@
 """Linear least squares on tables: cleaning, sufficient statistics, closed-form fits and
 per-row evaluation of stored parameter vectors.
 
-The closed form solves ``(A'A) theta = A'b``. ``A'A`` is d x d, so it is one aggregation
+Closed-form fits are in ``triangular``. Descent methods work on ``A'A``, which is one aggregation
 over the table whatever the row count: narrow feature vectors sum unrolled products (one
 codegen'd aggregate), wide ones build a partial Gram matrix per partition with NumPy and
 sum the partials. The per-group solves then run in ``mapInPandas`` over the small
@@ -20,6 +20,7 @@ from pyspark.sql import types as T
 
 from gridfit.functions.linalg import all_finite, feature, is_finite
 from gridfit.operators.descent import Stats, largest_eigenvalue, solve
+from gridfit.operators.triangular import centre_of
 
 #: Above this many features the Gram matrix is built per partition with NumPy.
 UNROLL_LIMIT = 16
@@ -175,33 +176,6 @@ def _keys_of(rec: dict, by: Sequence[str]) -> dict:
     return {k: (None if rec.get("is_total") else rec[k]) for k in by}
 
 
-def fit_from_stats(stats: DataFrame, by: Sequence[str], key_schema: str,
-                   theta_name: str = "theta") -> DataFrame:
-    """Solve every statistics row: keys, theta, loss (the minimal sum), n, status."""
-    schema = ", ".join(filter(None, [key_schema, f"{theta_name} array<double>, loss double, "
-                                                 "n bigint, status string"]))
-
-    def fn(st: Stats, rec: dict):
-        theta, status = solve(st)
-        loss = None
-        if theta is not None:
-            # Residual sum from the statistics, clipped at 0 against rounding.
-            loss = max(float(st.c - theta @ st.b), 0.0)
-        return [{**_keys_of(rec, by), theta_name: None if theta is None else theta.tolist(),
-                 "loss": loss, "n": int(rec["n"]), "status": status}]
-
-    return _map_stats(stats, fn, schema)
-
-
-def fit_least_squares(points: DataFrame, by: Sequence[str] = ("grp",), total: bool = True,
-                      weight: str | None = None, dim: int = 4) -> DataFrame:
-    """Least-squares theta per group (plus an all-rows row with null group when ``total``)."""
-    key_schema = ", ".join(f"{f.name} {f.dataType.simpleString()}"
-                           for f in points.schema.fields if f.name in by)
-    stats = gram_stats(points, dim, by, weight=weight, total=total)
-    return fit_from_stats(stats, by, key_schema)
-
-
 def polynomial_features(df: DataFrame, x: Column, degree: int) -> DataFrame:
     """Replace ``features`` with ``[1, x, x^2, ..., x^degree]``."""
     return df.withColumn("features", F.array(*[F.pow(x, F.lit(k)) if k else F.lit(1.0)
@@ -308,11 +282,20 @@ def loss_from_stats(stats: DataFrame, sets: DataFrame, by: Sequence[str] = (), d
 
 
 def model_loss(points: DataFrame, sets: DataFrame, by: Sequence[str] = ("grp",),
-               total: bool = True, dim: int = 4) -> DataFrame:
+               total: bool = True, dim: int = 4, centre: Sequence[float] | None = None) -> DataFrame:
     """Sum of squared residuals per set and group, unweighted and weighted.
 
-    The table is read once for its statistics, whatever the number of sets.
+    The table is read once for its statistics, whatever the number of sets. They are taken
+    around ``centre`` (see ``triangular.centre_of``), so that small residuals of large values
+    keep their digits. Sets are moved along, which leaves residuals as they are.
     """
+    *shift, _, of_label = map(F.lit, centre or centre_of(points, dim))
+    last = feature(dim - 1)
+    moved = F.array(*[feature(j) - last * c for j, c in enumerate(shift)], last)
+    points = points.withColumn("label", F.col("label") - last * of_label).withColumn("features", moved)
+    theta = _theta(dim)
+    offset = sum((t * c for t, c in zip(theta, shift, strict=False)), theta[-1]) - of_label
+    sets = sets.withColumn("theta", F.array(*theta[:-1], offset))
     return loss_from_stats(loss_stats(points, dim, by, total), sets, by, dim)
 
 

@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from gridfit.functions.linalg import all_finite, is_finite
 from gridfit.operators import descent as D
 from gridfit.operators import regression as R
+from gridfit.operators import triangular
 from gridfit.operators.row_loss import fit_row_loss
 from gridfit.session import work_dir
 from gridfit.tables import read_table
@@ -79,7 +80,8 @@ def score_points(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def model_loss(spark: SparkSession, data_dir: str) -> DataFrame:
-    return R.model_loss(usable(spark, data_dir), read_sets(spark, data_dir), ("grp",), True)
+    return R.model_loss(usable(spark, data_dir), read_sets(spark, data_dir), ("grp",), True, DIM,
+                        triangular.centre_of(read_points(spark, data_dir), DIM))
 
 
 def loss_gradient(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -93,12 +95,14 @@ def numeric_gradient(spark: SparkSession, data_dir: str) -> DataFrame:
 # ------------------------------------------------------------------ closed-form fits
 
 def fit_least_squares(spark: SparkSession, data_dir: str) -> DataFrame:
-    return R.fit_least_squares(usable(spark, data_dir), ("grp",), True, None, DIM)
+    return triangular.fit_least_squares(usable(spark, data_dir), ("grp",), True, None, DIM,
+                                        triangular.centre_of(read_points(spark, data_dir), DIM))
 
 
 def fit_weighted(spark: SparkSession, data_dir: str) -> DataFrame:
     rows = usable(spark, data_dir).where(F.col("weight").isNotNull())
-    return R.fit_least_squares(rows, ("grp",), True, "weight", DIM)
+    return triangular.fit_least_squares(rows, ("grp",), True, "weight", DIM,
+                                        triangular.centre_of(read_points(spark, data_dir), DIM))
 
 
 def fit_polynomial(spark: SparkSession, data_dir: str, degree: int = 2) -> DataFrame:
@@ -118,28 +122,22 @@ def stable_step_limit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def train_test_loss(spark: SparkSession, data_dir: str, test_mod: int = 5) -> DataFrame:
-    """Fit per group on rows with row_id mod 5 <> 0, score both splits from statistics."""
+    """Fit per group on rows with row_id mod 5 <> 0, and take the loss on both splits."""
     rows = usable(spark, data_dir).withColumn(
         "split", F.when(F.pmod("row_id", F.lit(test_mod)) == 0, "test").otherwise("train"))
-    stats = R.gram_stats(rows, DIM, ("grp", "split"))
-    both = stats.groupBy("grp").agg(F.collect_list(F.struct("split", "n", "xtx", "xty", "yty"))
-                                    .alias("splits"))
-    schema = "grp string, split string, loss double, n bigint, mse double"
+    found, centre = triangular.triangles(rows, DIM, ("grp", "split"),
+                                          centre=triangular.centre_of(read_points(spark, data_dir), DIM))
 
-    def run(batches):
-        for pdf in batches:
-            out = []
-            for rec in pdf.to_dict("records"):
-                parts = {s["split"]: D.Stats.from_row(s["xtx"], s["xty"], s["yty"], s["n"])
-                         for s in rec["splits"]}
-                theta, _ = D.solve(parts["train"]) if "train" in parts else (None, "singular")
-                for split, st in parts.items():
-                    loss = None if theta is None else max(st.loss(theta), 0.0)
-                    out.append({"grp": rec["grp"], "split": split, "loss": loss,
-                                "n": int(st.n), "mse": None if loss is None else loss / st.n})
-            yield pd.DataFrame(out, columns=["grp", "split", "loss", "n", "mse"])
+    def losses(pdf: pd.DataFrame) -> pd.DataFrame:
+        parts = {split: triangular.Triangle(x, centre) for split, x in zip(pdf["split"], pdf["triangle"], strict=True)}
+        theta = parts["train"].fit() if "train" in parts else None
+        out = pdf[["grp", "split"]].copy()
+        out["loss"] = [None if theta is None else parts[x].loss(theta) for x in pdf["split"]]
+        out["n"] = pdf["n"]
+        out["mse"] = out["loss"].astype(float) / out["n"]
+        return out
 
-    return both.mapInPandas(run, schema)
+    return found.groupBy("grp").applyInPandas(losses, "grp string, split string, loss double, n bigint, mse double")
 
 
 # ------------------------------------------------------------------------ descent
@@ -379,16 +377,12 @@ def embeddings_wide_fit(spark: SparkSession, data_dir: str, width: int = 64) ->
                .select(vals.alias("v"), F.col("label").cast("double").alias("label"))
                .where(all_finite("v"))
                .select(F.concat("v", F.array(F.lit(1.0))).alias("features"), "label"))
-    stats = R.gram_stats(rows, width + 1, (), total=True)
-    return R.fit_from_stats(stats, (), "").select("theta", "loss", "n", "status")
+    return triangular.fit_least_squares(rows, dim=width + 1)
 
 
 def fit_line(rows: DataFrame, by: tuple[str, ...] = (), weight: str | None = None) -> DataFrame:
     """Straight-line fit of ``label`` on ``x``: keys, slope, intercept, loss, n, status."""
     feats = rows.withColumn("features", F.array(F.col("x").cast("double"), F.lit(1.0)))
-    key_schema = ", ".join(f"{f.name} {f.dataType.simpleString()}"
-                           for f in rows.schema.fields if f.name in by)
-    stats = R.gram_stats(feats, 2, by, weight=weight)
-    fit = R.fit_from_stats(stats, by, key_schema)
+    fit = triangular.fit_least_squares(feats, by, weight=weight, dim=2)
     return fit.select(*by, F.col("theta")[0].alias("slope"), F.col("theta")[1].alias("intercept"),
                       "loss", "n", "status")

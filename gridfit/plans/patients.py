@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gridfit.functions.linalg import dot_literal
-from gridfit.operators import regression as R
+from gridfit.operators import triangular
 from gridfit.schemas import PATIENT_MEASURES, PATIENTS
 from gridfit.session import work_dir
 from gridfit.sources.patients import check_patients
@@ -57,8 +57,7 @@ def patient_target_fit(spark: SparkSession, data_dir: str, test_mod: int = 5,
         F.when(F.pmod("patient_id", F.lit(test_mod)) == 0, "test").otherwise("train").alias("split"),
         F.array(*[F.col(c).cast("double") for c in FEATURES], F.lit(1.0)).alias("features"),
         F.col("target").cast("double").alias("label"))
-    fit = R.fit_least_squares(rows.where(F.col("split") == "train"), (), True, None,
-                              len(FEATURES) + 1).collect()[0]
+    fit = triangular.fit_least_squares(rows.where(F.col("split") == "train"), dim=len(FEATURES) + 1).collect()[0]
     if fit["theta"] is None:
         raise ValueError("singular design on the training split")
     score = dot_literal(fit["theta"])

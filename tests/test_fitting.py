@@ -5,6 +5,7 @@ import pytest
 
 from gridfit.operators import descent as D
 from gridfit.operators import regression as R
+from gridfit.operators import triangular
 
 from .fixtures import line_points
 
@@ -15,7 +16,7 @@ def stats_of(df, dim, weight=None):
 
 
 def test_line_fit(spark):
-    fit = R.fit_least_squares(line_points(spark), ("grp",), True, None, 2).collect()
+    fit = triangular.fit_least_squares(line_points(spark), ("grp",), True, None, 2).collect()
     for r in fit:
         assert r.status == "ok"
         assert np.allclose(r.theta, [2.04, 1.0])
@@ -23,9 +24,9 @@ def test_line_fit(spark):
 
 
 def test_weighted_line_fit(spark):
-    r = R.fit_least_squares(line_points(spark, (1.0, 1.0, 1.0, 5.0)), (), True, "weight", 2).collect()[0]
+    r = triangular.fit_least_squares(line_points(spark, (1.0, 1.0, 1.0, 5.0)), (), True, "weight", 2).collect()[0]
     assert np.allclose(r.theta, [2.021053, 1.031579], atol=1e-6)
-    same = R.fit_least_squares(line_points(spark, (3.0, 3.0, 3.0, 3.0)), (), True, "weight", 2).collect()[0]
+    same = triangular.fit_least_squares(line_points(spark, (3.0, 3.0, 3.0, 3.0)), (), True, "weight", 2).collect()[0]
     assert np.allclose(same.theta, [2.04, 1.0])
 
 
@@ -35,14 +36,14 @@ def test_polynomial_degree_two_is_the_line(spark):
     st = stats_of(df, 3)
     theta, status = D.solve(st)
     assert status == "ok"
-    base = R.fit_least_squares(line_points(spark), (), True, None, 2).collect()[0]
+    base = triangular.fit_least_squares(line_points(spark), (), True, None, 2).collect()[0]
     assert st.loss(theta) <= base.loss + 1e-9
 
 
 def test_singular_design(spark):
     df = spark.createDataFrame([(i, [1.0, 1.0], float(i), 1.0, "g") for i in range(5)],
                                "row_id long, features array<double>, label double, weight double, grp string")
-    assert R.fit_least_squares(df, (), True, None, 2).collect()[0].status == "singular"
+    assert triangular.fit_least_squares(df, (), True, None, 2).collect()[0].status == "singular"
 
 
 def test_loss_gradient_and_numeric_gradient_at_zero(spark):
