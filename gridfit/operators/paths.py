@@ -13,7 +13,7 @@ very long path is spread over many tasks too.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from gridfit.functions.cells import ENTRANCE, EXIT
@@ -46,37 +46,39 @@ def resolve_paths(routes: DataFrame, cells: DataFrame) -> DataFrame:
 BLOCK_STEPS = 100_000
 
 
-def check_corridors(resolved: DataFrame, block_steps: int = BLOCK_STEPS) -> DataFrame:
-    """Add ``aligned``: the waypoint shares a row or column with the previous one.
-
-    True for a path's first waypoint; null when either waypoint is unresolved.
+def previous_waypoint(rows: DataFrame, path: list[str], value: Column, block_steps: int = BLOCK_STEPS) -> DataFrame:
+    """Add ``before``, the ``value`` of the waypoint in front, and ``first`` for a path's first.
 
     The previous waypoint is found without sending a whole path to one task: waypoints
-    are windowed per ``(path_id, step div block_steps)``, and the first waypoint of a
+    are windowed per ``(path, step div block_steps)``, and the first waypoint of a
     block takes the last waypoint of the nearest earlier block of its path, found by a
     window over the (few) block summaries of each path.
     """
-    blk = F.floor(F.col("step") / F.lit(block_steps)).cast("bigint")
-    rows = resolved.withColumn("_blk", blk)
-    inner = Window.partitionBy("path_id", "_blk").orderBy(*ORDER)
-    rows = (rows.withColumn("_rn", F.row_number().over(inner))
-                .withColumn("_prow", F.lag("row_idx").over(inner))
-                .withColumn("_pcol", F.lag("col_idx").over(inner)))
-    last = (rows.groupBy("path_id", "_blk")
-                .agg(F.max_by(F.struct("row_idx", "col_idx"), F.struct(*ORDER)).alias("_last")))
-    blocks = Window.partitionBy("path_id").orderBy("_blk")
-    before = last.select("path_id", "_blk", F.lag("_last").over(blocks).alias("_before"))
-    rows = rows.join(before, ["path_id", "_blk"])
+    rows = rows.withColumn("_value", value).withColumn(
+        "_blk", F.floor(F.col("step") / F.lit(block_steps)).cast("bigint"))
+    inner = Window.partitionBy(*path, "_blk").orderBy(*ORDER)
+    rows = rows.withColumn("_rn", F.row_number().over(inner)).withColumn("_inner", F.lag("_value").over(inner))
+    last = rows.groupBy(*path, "_blk").agg(F.max_by("_value", F.struct(*ORDER)).alias("_last"))
+    blocks = Window.partitionBy(*path).orderBy("_blk")
+    outer = last.select(*path, "_blk", F.lag("_last").over(blocks).alias("_outer"))
     head = F.col("_rn") == 1
-    prev_row = F.when(head, F.col("_before.row_idx")).otherwise(F.col("_prow"))
-    prev_col = F.when(head, F.col("_before.col_idx")).otherwise(F.col("_pcol"))
-    first = head & F.col("_before").isNull()
-    unresolved = F.col("row_idx").isNull() | prev_row.isNull()
-    aligned = (F.when(first, F.lit(True))
-                .when(unresolved, F.lit(None).cast("boolean"))
-                .otherwise((F.col("row_idx") == prev_row) | (F.col("col_idx") == prev_col)))
-    return (rows.withColumn("aligned", aligned)
-                .drop("_blk", "_rn", "_prow", "_pcol", "_before"))
+    return (rows.join(outer, [*path, "_blk"])
+            .withColumn("before", F.when(head, F.col("_outer")).otherwise(F.col("_inner")))
+            .withColumn("first", head & F.col("_outer").isNull())
+            .drop("_value", "_blk", "_rn", "_inner", "_outer"))
+
+
+def check_corridors(resolved: DataFrame, block_steps: int = BLOCK_STEPS) -> DataFrame:
+    """Add ``aligned``: the waypoint shares a row or column with the previous one.
+
+    True for a path's first waypoint; null when either waypoint is unresolved.
+    """
+    rows = previous_waypoint(resolved, ["path_id"], F.struct("row_idx", "col_idx"), block_steps)
+    row, col = F.col("before.row_idx"), F.col("before.col_idx")
+    aligned = (F.when(F.col("first"), F.lit(True))
+                .when(F.col("row_idx").isNull() | row.isNull(), F.lit(None).cast("boolean"))
+                .otherwise((F.col("row_idx") == row) | (F.col("col_idx") == col)))
+    return rows.withColumn("aligned", aligned).drop("before", "first")
 
 
 def path_verdicts(resolved: DataFrame) -> DataFrame:

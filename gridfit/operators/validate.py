@@ -150,6 +150,17 @@ def validate_mazes(cells: DataFrame) -> DataFrame:
     return maze_verdicts(cells).select("maze_id", "valid", "error", "bad_pos", "surplus_cells")
 
 
+class InvalidMaze(ValueError):
+    """A maze broke a rule where all had to be valid."""
+
+
+def require_valid(verdicts: DataFrame) -> None:
+    """Raise ``InvalidMaze``, naming a maze and its error, unless all of ``verdicts`` are valid."""
+    bad = verdicts.where("not valid").select("maze_id", "error").first()
+    if bad:
+        raise InvalidMaze(f"maze {bad.maze_id!r}: {bad.error}")
+
+
 def valid_dimensions(cells: DataFrame) -> DataFrame:
     """``maze_id, width, height, n_cells`` of the mazes that pass every check."""
     return (maze_verdicts(cells).where("valid")

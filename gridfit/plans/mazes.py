@@ -95,8 +95,8 @@ def check_grid(spark: SparkSession, data_dir: str) -> DataFrame:
     return V.check_grid(maze_cells(spark, data_dir))
 
 
-def validate_mazes(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Check every maze; returns the verdicts.
+def validate_mazes(spark: SparkSession, data_dir: str, out_dir: str | None = None, strict: bool = False) -> DataFrame:
+    """Check every maze; returns the verdicts. With ``strict``, an invalid maze fails the job.
 
     Below ``out_dir`` it writes ``verdicts``, the cells of valid mazes (``cells``) and those
     of invalid mazes with their error (``quarantine``).
@@ -105,6 +105,8 @@ def validate_mazes(spark: SparkSession, data_dir: str, out_dir: str | None = Non
     cells = maze_cells(spark, data_dir)
     V.validate_mazes(cells).write.mode("overwrite").parquet(f"{out}/verdicts")
     verdicts = spark.read.parquet(f"{out}/verdicts")
+    if strict:
+        V.require_valid(verdicts)
     good, bad = V.split_mazes(cells, verdicts)
     good.write.mode("overwrite").parquet(f"{out}/cells")
     bad.write.mode("overwrite").parquet(f"{out}/quarantine")

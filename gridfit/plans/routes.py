@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from gridfit.operators import path_cells
 from gridfit.operators import paths as P
 from gridfit.operators import validate as V
 from gridfit.plans.mazes import maze_cells
@@ -55,3 +56,16 @@ def path_errors_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
     return (verdicts.select(F.to_date("first_seen").alias("day"),
                             F.coalesce("error", F.lit("VALID")).alias("outcome"))
                     .groupBy("day", "outcome").agg(F.count(F.lit(1)).alias("n_paths")))
+
+
+def path_wall_crossings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per submitted path: how many of its moves are straight, and how many go through walls."""
+    return path_cells.wall_crossings(read_routes(spark, data_dir), maze_cells(spark, data_dir))
+
+
+def cell_traffic(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many valid paths run over each cell of the valid mazes."""
+    routes, cells = read_routes(spark, data_dir), maze_cells(spark, data_dir)
+    valid = P.validate_paths(routes, cells).where("valid").select("path_id", "maze_id")
+    mazes = V.validate_mazes(cells).where("valid").select("maze_id")
+    return path_cells.cell_traffic(routes.join(valid.join(mazes, "maze_id"), ["path_id", "maze_id"], "left_semi"), cells)

@@ -21,11 +21,20 @@ RANGES = {"age": (1, 120), "sex": (0, 1), "cp_type": (0, 3), "blood_pressure": (
 
 
 def read_patient_csv(spark: SparkSession, path: str) -> DataFrame:
-    """Typed scan of the CSV layout: a header row and eleven integer columns.
+    """Typed rows of all CSV files of a folder (or of one file), with the files' column names.
 
-    Columns keep the file's spelling; a malformed row fails the read (FAILFAST).
+    Every file must begin with the expected header, and every line must have eleven fields,
+    each an integer or empty (null). Anything else fails the load, whichever columns a query
+    asks for. Blank lines are passed over, as usual in CSV.
     """
-    return spark.read.schema(CSV_SCHEMA).csv(path, header=True, mode="FAILFAST")
+    texts = T.StructType([T.StructField(name, T.StringType()) for name in CSV_COLUMNS])
+    lines = spark.read.schema(texts).option("columnPruning", "false").csv(
+        path, header=True, mode="FAILFAST", enforceSchema=False)
+    fields = F.array(*CSV_COLUMNS)
+    sound = F.forall(fields, lambda x: x.isNull() | (x.rlike("^[+-]?[0-9]+$") & x.try_cast("int").isNotNull()))
+    # As a filter, the check reads every field, even for a mere count.
+    failed = F.raise_error(F.concat(F.lit("not an integer: "), F.array_join(fields, ",", ""))).cast("boolean")
+    return lines.where(F.when(sound, True).otherwise(failed)).select(*[F.col(x).try_cast("int").alias(x) for x in CSV_COLUMNS])
 
 
 def csv_to_table(df: DataFrame) -> DataFrame:

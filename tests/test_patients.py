@@ -24,6 +24,22 @@ def test_csv_reader_fails_fast_on_bad_rows(spark, tmp_dir):
         read_patient_csv(spark, path).collect()
 
 
+HEADER = ",".join(CSV_COLUMNS)
+
+
+@pytest.mark.parametrize("lines", [[HEADER, "1,2,3,4,5,6,7,8,9,10"], [HEADER, "1,2,3,4,5,6,7,8,9,10,11,12"],
+                                   [HEADER, "1,2,3,4,5,6,7,8,9,10,1.5"], [HEADER, "1,2,3,4,5,6,7,8,9,10,99999999999"],
+                                   [HEADER, HEADER], ["1,2,3,4,5,6,7,8,9,10,11"], [HEADER.replace("Sex", "Size")]])
+def test_malformed_files_fail_even_a_count(spark, tmp_dir, lines):
+    # Made-up files, each broken in one way, beside a sound one.
+    for name, content in (("a", [HEADER, "1,2,3,4,5,6,7,8,9,10,11", ",,,,,,,,,,"]), ("b", lines)):
+        with open(f"{tmp_dir}/{name}.csv", "w") as file:
+            file.write("\n".join(content) + "\n")
+    assert read_patient_csv(spark, f"{tmp_dir}/a.csv").count() == 2
+    with pytest.raises(Exception):
+        read_patient_csv(spark, tmp_dir).count()
+
+
 def test_first_failing_column_is_the_reason(spark):
     cols = ["patient_id", "age", "sex", "cp_type", "blood_pressure", "cholestrol", "blood_sugar",
             "ecg", "max_heart_rate", "exercise_angia", "family_history", "target"]
