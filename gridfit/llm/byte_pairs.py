@@ -26,8 +26,8 @@ from gridfit.llm.chat import gathered
 from gridfit.llm.words import UNICODE_SPACE, mix, sliced_by_size, text_bytes
 from gridfit.tables import read_table
 
-#: The vocabulary's split pattern.
-PATTERN = (rf"'s|'t|'re|'ve|'m|'ll|'d| ?\p{{L}}+| ?\p{{N}}+| ?[^{UNICODE_SPACE}\p{{L}}\p{{N}}]+"
+#: The vocabulary's split pattern, with the most common pieces first.
+PATTERN = (rf" ?\p{{L}}++| ?\p{{N}}++|'s|'t|'re|'ve|'m|'ll|'d| ?[^{UNICODE_SPACE}\p{{L}}\p{{N}}]++"
            rf"|[{UNICODE_SPACE}]+(?![^{UNICODE_SPACE}])|[{UNICODE_SPACE}]+")
 #: Pieces that one recursive query works on; bounds its memory.
 QUERY_PIECES = 20_000
@@ -39,8 +39,7 @@ KEPT_PIECES, KEPT_BYTES = 500_000, 1 << 25
 # A token is known by its first byte's place. Each row also carries the token behind it.
 _MERGE = """
 WITH RECURSIVE step(piece, place, id, next_place, next_id, done) AS (
-    SELECT piece, place, id, lead(place) OVER pieces, lead(id) OVER pieces, false
-    FROM tokens WINDOW pieces AS (PARTITION BY piece ORDER BY place)
+    SELECT piece, place, id, next_place, next_id, false FROM tokens
     UNION ALL
     SELECT * FROM (
         WITH open AS (SELECT * FROM step WHERE NOT done),
@@ -140,8 +139,10 @@ class Database:
             piece = np.repeat(np.arange(len(part), dtype=np.int32), size[part])
             place = np.arange(len(piece), dtype=np.int32)
             begins = np.cumsum(size[part]) - size[part]
-            self._load("tokens", piece=piece, place=place,
-                       id=self.singles[data[place + (bounds[part] - begins)[piece]]])
+            ids_here = self.singles[data[place + (bounds[part] - begins)[piece]]]
+            last = np.diff(piece, append=-1) != 0
+            self._load("tokens", piece=piece, place=place, id=ids_here, next_place=pa.array(place + 1, mask=last),
+                       next_id=pa.array(np.roll(ids_here, -1), mask=last))
             found = self.run.sql(_MERGE).to_arrow_table()
             parts.append(found["id"].to_numpy())
             sizes[part] = np.bincount(piece[found["place"].to_numpy()], minlength=len(part))
