@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from gridfit.functions import cells as C
 from gridfit.operators import cells as ops
-from gridfit.operators import layouts
+from gridfit.operators import layouts, search
 from gridfit.operators import validate as V
 from gridfit.session import work_dir
 from gridfit.tables import read_table
@@ -142,6 +142,11 @@ def canvas_sizes(spark: SparkSession, data_dir: str) -> DataFrame:
                        (F.col("height") * CELL_SIZE).alias("canvas_height"))
 
 
+def solve_mazes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per valid maze: whether its exit can be reached from its entrance, and in how few moves."""
+    return search.solve_mazes(V.valid_cells(maze_cells(spark, data_dir)))
+
+
 def maze_size_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
     dims = V.valid_dimensions(maze_cells(spark, data_dir))
     return dims.groupBy("width", "height").agg(F.count(F.lit(1)).alias("n_mazes"),

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import SparkSession
+from uuid import uuid4
+
+from pyspark.sql import DataFrame, SparkSession
 
 #: Settings the jobs are written for. AQE turns small per-maze tables into broadcast joins at
 #: run time (after measuring them) and splits skewed join partitions, such as the one maze that
@@ -47,3 +49,10 @@ def work_dir(spark: SparkSession) -> str:
     if not sc.getCheckpointDir():
         sc.setCheckpointDir(path)
     return (sc.getCheckpointDir() or path).rstrip("/")
+
+
+def stage(frame: DataFrame, name: str) -> DataFrame:
+    """Write ``frame`` below the session's shared folder and read it back, so that no lineage builds up."""
+    path = f"{work_dir(frame.sparkSession)}/{name}-{uuid4().hex}"
+    frame.write.parquet(path)
+    return frame.sparkSession.read.schema(frame.schema).parquet(path)
