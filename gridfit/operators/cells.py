@@ -160,13 +160,13 @@ def lookup_cells(cells: DataFrame, keys: DataFrame) -> DataFrame:
     """Fetch cells by position; ``keys`` has ``maze_id, k``.
 
     ``k >= 0`` addresses ``pos = k``; a negative ``k`` counts from the end of the maze
-    (``pos = n + k`` with ``n`` the maze's row count). Unknown mazes and positions out of
-    range give null cell columns.
+    (``pos = n + k`` with ``n`` the maze's row count, 0 for an unknown maze). Unknown mazes
+    and positions out of range give null cell columns.
     """
     counts = cells.groupBy("maze_id").agg(F.count(F.lit(1)).alias("n"))
     # The block join keys requests by position, so a hot maze's requests are spread too.
     target = join_by_block(keys, counts, how="left", pos="k").withColumn(
-        "pos", F.when(F.col("k") >= 0, F.col("k")).otherwise(F.col("n") + F.col("k")))
+        "pos", F.when(F.col("k") >= 0, F.col("k")).otherwise(F.coalesce("n", F.lit(0)) + F.col("k")))
     found = dedupe_positions(cells)
     return (target.join(found, ["maze_id", "pos"], "left")
                   .select("maze_id", "k", "pos", "row_idx", "col_idx", "border", "role"))

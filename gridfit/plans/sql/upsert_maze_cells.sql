@@ -1,15 +1,6 @@
--- Stored table: cells of the newest pre-cutoff version of each maze when that version is
--- valid. Batch: the newest valid later version replaces them when it is newer.
-WITH o AS (SELECT * FROM {{file_outcomes}} x),
-early AS (SELECT maze_id, max(modified_at) AS modified_at FROM maze_files
-          WHERE modified_at < TIMESTAMP '2026-04-01' GROUP BY maze_id),
-stored AS (SELECT o.maze_id, o.modified_at FROM o JOIN early USING (maze_id, modified_at) WHERE o.error IS NULL),
-incoming AS (SELECT maze_id, max(modified_at) AS modified_at FROM o
-             WHERE error IS NULL AND modified_at >= TIMESTAMP '2026-04-01' GROUP BY maze_id),
-winner AS (SELECT i.maze_id, i.modified_at FROM incoming i LEFT JOIN stored s USING (maze_id)
-           WHERE s.modified_at IS NULL OR i.modified_at > s.modified_at),
-chosen AS (SELECT * FROM winner
-           UNION ALL SELECT * FROM stored WHERE maze_id NOT IN (SELECT maze_id FROM winner))
+-- Every version is judged by itself: each maze has the cells of its newest valid one.
+WITH chosen AS (SELECT maze_id, max(modified_at) AS modified_at FROM {{file_outcomes}} x
+                WHERE error IS NULL GROUP BY maze_id)
 SELECT c.maze_id, c.pos, c.cell_idx, c.row_idx, c.col_idx, CAST(c.border AS INTEGER) AS border,
        CAST(c.role AS INTEGER) AS role, c.modified_at
 FROM {{file_cells}} c JOIN chosen USING (maze_id, modified_at)
