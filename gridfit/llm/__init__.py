@@ -10,6 +10,9 @@
 * ``chat`` - conversations laid out as training text with a loss mask.
 * ``language_model`` - n-gram scores from a log-frequency Bloom filter.
 * ``toxicity`` - character n-gram classifier with naive Bayes feature weights.
+* ``sequence_packing`` - tokenised documents packed into training sequences of a fixed length.
+* ``ranked_search`` - the best documents for each of many queries, ranked by shared terms.
+* ``spelling_variants`` - words whose spellings differ by a single edit, grouped by their usual form.
 * ``sharding`` - best-fit-decreasing packing of documents into shards.
 * ``warc`` - WARC archives with an index for ranged reads.
 """

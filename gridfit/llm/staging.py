@@ -1,25 +1,13 @@
-"""Writing intermediate tables to the shared work folder."""
+"""Writing intermediate tables to the shared work folder, and sending small ones to every task."""
 
 from __future__ import annotations
 
-from uuid import uuid4
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gridfit.session import work_dir
-
-
-def staged(frame: DataFrame, name: str) -> DataFrame:
-    """Write ``frame`` as Parquet below the session's checkpoint folder and read it back.
-
-    Later steps then start from stored files: nothing is computed twice, and a lost
-    executor takes no intermediate result with it.
-    """
-    path = f"{work_dir(frame.sparkSession)}/{name}-{uuid4().hex}"
-    frame.write.parquet(path)
-    return frame.sparkSession.read.schema(frame.schema).parquet(path)
+from gridfit.session import stage as staged
 
+__all__ = ["broadcast_if_small", "staged"]
 
 #: Up to this many rows of a few numbers each are sent to every task; more are joined by shuffle.
 BROADCAST_ROWS = 4_000_000
