@@ -31,6 +31,8 @@ MERGES = 64
 CENTRE_ROWS = 1000
 #: Features are dependent if their directions, scaled to length 1, differ by less than this.
 DEPENDENT = 1e-13
+#: A row with less than this left of its leverage alone decides one of the parameters.
+SETTLED = 1e-10
 
 
 def _reduced(rows: np.ndarray) -> np.ndarray:
@@ -48,14 +50,19 @@ class Triangle:
         size = len(centre)
         self.rows, self.centre = np.asarray(values, float).reshape(size, size), np.asarray(centre, float)
 
+    def independent(self) -> bool:
+        """Whether the features don't depend on each other."""
+        features = self.rows[:-1, :-1]
+        scale = np.linalg.norm(features, axis=0)
+        return (np.isfinite(self.rows).all() and (scale > 0).all()
+                and np.linalg.svd(features / scale, compute_uv=False).min() > DEPENDENT * len(scale))
+
     def fit(self) -> np.ndarray | None:
         """The parameters of the smallest loss; none if features depend on each other."""
+        if not self.independent():
+            return None
         features, label = self.rows[:-1, :-1], self.rows[:-1, -1]
         scale = np.linalg.norm(features, axis=0)
-        if not np.isfinite(self.rows).all() or (scale == 0).any():
-            return None
-        if np.linalg.svd(features / scale, compute_uv=False).min() <= DEPENDENT * len(scale):
-            return None
         theta = np.linalg.solve(features / scale, label) / scale
         moved = [*theta[:-1].tolist(), -1.0]
         theta[-1] = theta[-1] - math.sumprod(moved, [*self.centre[:-2].tolist(), self.centre[-1]])
@@ -157,3 +164,39 @@ def fit_least_squares(rows: DataFrame, by: Sequence[str] = (), total: bool = Fal
             yield out
 
     return found.mapInPandas(solve, schema)
+
+
+def held_out_errors(rows: DataFrame, by: str, dim: int = 4, centre: Sequence[float] | None = None) -> DataFrame:
+    """Per row: the ``prediction`` of a fit on all other rows of its group, and the ``error``.
+
+    Nothing is fitted again. A row pulls its own prediction towards its label by its leverage,
+    the squared length of its features measured in the group's triangle; dividing the residual
+    by what is left of 1 takes that pull away. Both results are null if the other rows alone
+    don't settle the parameters. ``rows`` have ``row_id``, ``features``, ``label`` and ``by``.
+    """
+    found, centre = triangles(rows, dim, (by,), centre=centre)
+    kind = rows.schema[by].dataType
+
+    def measures(batches):
+        for pdf in batches:
+            out = []
+            for key, values in zip(pdf[by], pdf["triangle"], strict=True):
+                triangle = Triangle(values, centre)
+                if triangle.independent():
+                    inverse = np.linalg.inv(triangle.rows[:-1, :-1])
+                    out.append([key, inverse.T.ravel().tolist(), (inverse @ triangle.rows[:-1, -1]).tolist()])
+            yield pd.DataFrame(out, columns=["_group", "_inverse", "_theta"])
+
+    schema = T.StructType([T.StructField("_group", kind), T.StructField("_inverse", T.ArrayType(T.DoubleType())),
+                           T.StructField("_theta", T.ArrayType(T.DoubleType()))])
+    joined = rows.join(found.mapInPandas(measures, schema), F.col(by).eqNullSafe(F.col("_group")), "left")
+    last = feature(dim - 1)
+    moved = [feature(j) - last * F.lit(c) for j, c in enumerate(centre[:-2])] + [last]
+    residual = F.col("label") - last * F.lit(centre[-1])
+    for j, x in enumerate(moved):
+        residual = residual - x * F.col("_theta")[j]
+    lengths = [sum((x * F.col("_inverse")[k * dim + j] for j, x in enumerate(moved)), F.lit(0.0)) for k in range(dim)]
+    left = F.lit(1.0) - sum((x * x for x in lengths), F.lit(0.0))
+    error = F.when(left > SETTLED, residual / left)
+    return joined.select("row_id", by, "label", error.alias("error")).select(
+        "row_id", by, (F.col("label") - F.col("error")).alias("prediction"), "error")

@@ -105,6 +105,12 @@ def fit_weighted(spark: SparkSession, data_dir: str) -> DataFrame:
                                         triangular.centre_of(read_points(spark, data_dir), DIM))
 
 
+def held_out_errors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per usable row: what a fit on the other rows of its group predicts, and how far off that is."""
+    return triangular.held_out_errors(usable(spark, data_dir), "grp", DIM,
+                                      triangular.centre_of(read_points(spark, data_dir), DIM))
+
+
 def fit_polynomial(spark: SparkSession, data_dir: str, degree: int = 2) -> DataFrame:
     """theta = [c0, c1, c2] of label ~ c0 + c1 x + c2 x^2 with x the first feature."""
     return R.fit_polynomial(usable(spark, data_dir), F.col("features").getItem(0), degree, "grp")

@@ -56,3 +56,28 @@ def test_groups_without_name_and_few_rows(spark):
     assert found["one", 1] == ("singular", None)
     assert found[None, 2][1] == pytest.approx([2, 3])
     assert triangular.fit_least_squares(rows.where(F.lit(False)), ("grp",), True, dim=2).collect() == []
+
+
+def test_held_out_errors_equal_fits_without_the_row(spark):
+    pick = np.random.default_rng(8)
+    rows = []
+    for name, count, start in (("a", 30, 0), ("b", 12, 1e6), ("few", 3, 0), ("alone", 6, 0), (None, 5, 0)):
+        x = np.column_stack([pick.normal(size=(count, 2)) + start, np.ones(count)])
+        if name == "alone":
+            # Only the first row tells the first two features apart.
+            x[1:, 0] = x[1:, 1]
+        rows += [(len(rows) + k, v.tolist(), float(v.sum() + pick.normal()), name) for k, v in enumerate(x)]
+    frame = spark.createDataFrame(rows, "row_id long, features array<double>, label double, grp string").repartition(5)
+    found = {r.row_id: r for r in triangular.held_out_errors(frame, "grp", 3).collect()}
+    assert len(found) == len(rows)
+    for row_id, x, label, name in rows:
+        others = [(a, b) for k, a, b, g in rows if g == name and k != row_id]
+        a, b = np.array([v for v, _ in others]), np.array([v for _, v in others])
+        centre = np.array([a[:, 0].mean(), a[:, 1].mean(), 0])
+        theta, _, rank, _ = np.linalg.lstsq(a - centre, b, rcond=1e-10)
+        got = found[row_id]
+        if rank < 3:
+            assert got.error is None and got.prediction is None
+        else:
+            assert got.prediction == pytest.approx((np.array(x) - centre) @ theta, rel=1e-7, abs=1e-7)
+            assert got.error == pytest.approx(label - got.prediction, abs=1e-7)
