@@ -1,9 +1,13 @@
 """Log probabilities of texts under a word-pair model kept in a log-frequency Bloom filter.
 
 The filter holds how often every word and every pair of neighbouring words occurs in the
-training texts. A count is stored as its order of magnitude: a gram seen ``c`` times is
-entered once for each level up to 1 + log2(c). Asking for level 1, 2, ... until one is
-missing gives the count back, give or take a factor below two; it is never too low.
+training texts. A gram seen ``c`` times is entered once for each level up to 1 + log2(c), and
+once for each binary digit 1 of ``c`` below the highest. Asking for level 1, 2, ... until one
+is missing gives the order of magnitude, and asking for the digits below it gives the count.
+
+All counts that a probability needs are read from the filter, for frequent and rare words alike.
+As the pairs that begin with a word are as many as the word, the chances of all words that may
+follow it add up to 1. A false answer of the filter can only make a count too high.
 
 The filter is cut into segments by gram hash. Their number follows the training tokens, so
 that half a byte belongs to each token whatever the size of the corpus. A segment is built by
@@ -29,12 +33,13 @@ from gridfit.llm.staging import staged
 from gridfit.llm.words import NON_SPACE, mix, sliced, word_hashes
 from gridfit.tables import read_table
 
-#: Words seen in more than one of so many tokens have their exact counts sent to the workers.
+#: For the exact single-word score, counts of words seen in more than one of so many tokens are
+#: sent to the workers; those of other words are joined. The results are the same.
 FREQUENT = 1 << 19
 SEGMENT_TOKENS, SEGMENT_BITS = 1 << 19, 1 << 21
 #: Text bytes that are scored together, on average.
 SLICE_BYTES = 1 << 22
-PROBES, LEVELS = 3, 40
+PROBES, DIGITS = 3, 48
 #: Share of the pair model in a token's probability; the rest is the single-word model.
 PAIR_SHARE = 0.6
 
@@ -90,11 +95,47 @@ def _gram_lists(segments: int):
     return lists
 
 
-def _bits(grams: np.ndarray, level: int) -> np.ndarray:
-    """The places in a segment that stand for the grams at a level (grams x probes)."""
-    key = mix(grams.astype(np.uint64) * np.uint64(64) + np.uint64(level))
-    shifts = np.arange(PROBES, dtype=np.uint64) * np.uint64(21)
-    return ((key[:, None] >> shifts) % np.uint64(SEGMENT_BITS)).astype(np.int64)
+def _places(grams: np.ndarray, entry: int) -> Iterator[np.ndarray]:
+    """For each probe, the places in a segment that stand for an entry (level or digit) of the grams."""
+    key = mix(grams.astype(np.uint64) * np.uint64(2 * DIGITS) + np.uint64(entry))
+    for probe in range(PROBES):
+        yield ((key >> np.uint64(21 * probe)) & np.uint64(SEGMENT_BITS - 1)).astype(np.int64)
+
+
+def _entered(bits: np.ndarray, grams: np.ndarray, entry: int) -> np.ndarray:
+    """Which of the grams (by number) have the entry in a segment."""
+    found = np.ones(len(grams), bool)
+    for place in _places(grams, entry):
+        found &= (bits[place >> 3] >> (place & 7).astype(np.uint8)) & 1 == 1
+    return np.flatnonzero(found)
+
+
+def build_segment(grams: np.ndarray, counts: np.ndarray) -> bytes:
+    """The filter bits of distinct grams with their counts."""
+    top = np.frexp(counts.astype(float))[1]
+    flags = np.zeros(SEGMENT_BITS, np.uint8)
+    for level in range(1, int(top.max(initial=0)) + 1):
+        below = (top > level) & (counts >> (level - 1) & 1 == 1)
+        for entry, held in ((level, top >= level), (DIGITS + level, below)):
+            for place in _places(grams[held], entry):
+                flags[place] = 1
+    return np.packbits(flags, bitorder="little").tobytes()
+
+
+def read_counts(segment: bytes, grams: np.ndarray) -> np.ndarray:
+    """The counts of grams by a segment's answers."""
+    bits = np.frombuffer(segment, np.uint8)
+    top, left = np.zeros(len(grams), np.int64), np.arange(len(grams))
+    for level in range(1, DIGITS):
+        left = left[_entered(bits, grams[left], level)]
+        if not len(left):
+            break
+        top[left] = level
+    counts = np.where(top > 0, 1 << np.maximum(top - 1, 0), 0)
+    for level in range(1, int(top.max(initial=0))):
+        left = np.flatnonzero(top > level)
+        counts[left[_entered(bits, grams[left], DIGITS + level)]] += 1 << (level - 1)
+    return counts
 
 
 def _segment(rows: pa.Table) -> pa.Table:
@@ -104,12 +145,8 @@ def _segment(rows: pa.Table) -> pa.Table:
     order = np.argsort(grams, kind="stable")
     first = np.flatnonzero(np.concatenate([[True], np.diff(grams[order]) != 0]))
     grams, counts = grams[order][first], np.add.reduceat(counts[order].astype(np.int64), first)
-    top = 1 + np.floor(np.log2(counts)).astype(int)
-    flags = np.zeros(SEGMENT_BITS, np.uint8)
-    for level in range(1, int(top.max()) + 1):
-        flags[_bits(grams[top >= level], level)] = 1
     return pa.table({"segment": [rows["segment"][0].as_py()],
-                     "bits": pa.array([np.packbits(flags, bitorder="little").tobytes()], pa.binary())})
+                     "bits": pa.array([build_segment(grams, counts)], pa.binary())})
 
 
 @dataclass(frozen=True)
@@ -161,28 +198,24 @@ def _questions(segments: int):
 
 
 def _answers(asked: pa.Table, segment: pa.Table) -> pa.Table:
-    """For each gram of the lists: the highest level up to which all are in the segment."""
+    """For each gram of the lists, its count in a byte; counts from 255 on follow in ``large``."""
     grams = [x.values.to_numpy().view(np.uint32) for x in asked["grams"]]
     rest = np.concatenate([np.empty(0, np.uint32), *grams])
-    top, left = np.zeros(len(rest), np.uint8), np.arange(len(rest) if segment.num_rows else 0)
-    bits = np.frombuffer(segment["bits"][0].as_py(), np.uint8) if segment.num_rows else None
-    for level in range(1, LEVELS):
-        if not len(left):
-            break
-        place = _bits(rest[left], level)
-        left = left[((bits[place >> 3] >> (place & 7)) & 1).all(1)]
-        top[left] = level
+    counts = read_counts(segment["bits"][0].as_py(), rest) if segment.num_rows else np.zeros(len(rest), np.int64)
     ends = np.cumsum([0, *map(len, grams)])
-    levels = [top[a:b].tobytes() for a, b in zip(ends[:-1], ends[1:], strict=True)]
-    return asked.select(["slice", "segment"]).append_column("levels", pa.array(levels, pa.binary()))
+    lists = [counts[a:b] for a, b in zip(ends[:-1], ends[1:], strict=True)]
+    return asked.select(["slice", "segment"]).append_column(
+        "counts", pa.array([np.minimum(x, 255).astype(np.uint8).tobytes() for x in lists], pa.binary())).append_column(
+        "large", pa.array([x[x >= 255] for x in lists], pa.list_(pa.int64())))
 
 
-def _approximate(grams: np.ndarray, answers: pa.Table) -> np.ndarray:
-    """The count of each gram of a slice: the middle of the level that was answered."""
-    levels = answers.sort_by("segment")["levels"].to_pylist()
-    top = np.frombuffer(b"".join(levels), np.uint8).astype(float)
+def _answered(grams: np.ndarray, answers: pa.Table) -> np.ndarray:
+    """The count of each gram of a slice."""
+    answers = answers.sort_by("segment")
+    counts = np.frombuffer(b"".join(answers["counts"].to_pylist()), np.uint8).astype(float)
+    counts[counts == 255] = answers["large"].combine_chunks().flatten().to_numpy()
     # The lists held the distinct grams in order.
-    return np.where(top > 1, 1.5 * 2.0 ** (top - 1), top)[np.unique(grams, return_inverse=True)[1]]
+    return counts[np.unique(grams, return_inverse=True)[1]]
 
 
 def _exact(token: np.ndarray, words: np.ndarray, counts: np.ndarray) -> np.ndarray:
@@ -193,24 +226,29 @@ def _exact(token: np.ndarray, words: np.ndarray, counts: np.ndarray) -> np.ndarr
     return np.where(words[at] == token, counts[at], 0)
 
 
+def probability(count: np.ndarray, together: np.ndarray, before: np.ndarray, total: int, scale: float) -> np.ndarray:
+    """Chance of a word seen ``count`` times after one seen ``before`` times, ``together`` in a row.
+
+    After a word that the training texts don't hold, the single-word model decides alone.
+    """
+    single = (np.minimum(count, total) + 0.1) / scale
+    together = np.minimum(together, np.minimum(before, count))
+    return np.where(before > 0, PAIR_SHARE * together / np.maximum(before, 1) + (1 - PAIR_SHARE) * single, single)
+
+
 SCORES = "doc_id long, n_tokens long, n_known long, base_score double, score double, rare array<long>"
 
 
 def _score(frequent, total: int, scale: float):
     def score(texts: pa.Table, answers: pa.Table) -> pa.Table:
         token, bounds = tokens(texts["text"].combine_chunks())
-        words, together = np.split(_approximate(np.concatenate([token, pairs(token, bounds)]), answers), 2)
-        exact = _exact(token, *frequent.value)
-        rare = exact == 0
-        count = exact.astype(float)
-        # A word that is not frequent can't have occurred more often than this.
-        count[rare] = np.minimum(words[rare], total // FREQUENT)
-        single = (count + 0.1) / scale
+        count, together = np.split(_answered(np.concatenate([token, pairs(token, bounds)]), answers), 2)
         before = np.empty_like(count)
         before[1:] = count[:-1]
         before[bounds[:-1]] = count[bounds[1:] - 1]
-        together = np.minimum(together, np.minimum(before, count))
-        chance = np.where(before > 0, PAIR_SHARE * together / np.maximum(before, 1), 0) + (1 - PAIR_SHARE) * single
+        chance = probability(count, together, before, total, scale)
+        exact = _exact(token, *frequent.value)
+        rare = exact == 0
         base = np.where(rare, 0, np.log10((exact + 0.1) / scale))
         sums = lambda values: pa.array(np.add.reduceat(values, bounds[:-1]))
         offsets = np.concatenate([[0], np.cumsum(rare)])[bounds]
@@ -238,7 +276,7 @@ def score_texts(documents: DataFrame, model: Model, counts: DataFrame, doc_id: s
         "slice", F.pmod(F.xxhash64("doc_id", "text"), F.lit(1 + size // SLICE_BYTES))).groupBy("slice")
     asked = texts.applyInArrow(_questions(model.segments), "slice long, segment long, grams array<int>")
     answers = asked.groupBy("segment").cogroup(model.filter.groupBy("segment")).applyInArrow(
-        _answers, "slice long, segment long, levels binary")
+        _answers, "slice long, segment long, counts binary, large array<long>")
     rows = texts.cogroup(answers.groupBy("slice")).applyInArrow(_score(frequent, model.tokens, model.scale), SCORES)
     rows = staged(rows.withColumn("row", F.monotonically_increasing_id()), "scores")
     count = F.coalesce("count", F.lit(0))

@@ -7,6 +7,7 @@ import re
 from collections import Counter
 from itertools import combinations
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -157,12 +158,41 @@ def test_scores_follow_the_counts_over_any_number_of_segments(documents, texts,
     for row in language_model.score_texts(documents, model, counts).collect():
         want = 0
         for pair in zip([None, *split[row.doc_id]], split[row.doc_id]):
-            seen = double[pair] if double[pair] < 2 else 1.5 * 2 ** (double[pair].bit_length() - 1)
-            before, word = single[pair[0]], single[pair[1]]
-            want += math.log10((0.6 * min(seen, before, word) / before if before else 0) + 0.4 * (word + 0.1) / scale)
+            before, alone = single[pair[0]], (single[pair[1]] + 0.1) / scale
+            want += math.log10(0.6 * double[pair] / before + 0.4 * alone if before else alone)
         assert row.score == pytest.approx(want, rel=1e-9)
 
 
+def test_filter_gives_counts_back():
+    pick = np.random.default_rng(5)
+    grams = np.unique(pick.integers(0, 1 << 32, 60_000, np.uint32))
+    counts = np.maximum(pick.pareto(0.5, len(grams)), 1).astype(np.int64) % (1 << 40) + 1
+    held, unknown = grams[::3], grams[1::3]
+    segment = language_model.build_segment(held, counts[::3])
+    found = language_model.read_counts(segment, held)
+    assert (found >= counts[::3]).all() and (found == counts[::3]).mean() > 0.98
+    assert (language_model.read_counts(segment, unknown) == 0).mean() > 0.98
+
+
+def test_chances_of_all_followers_add_up_to_one(spark):
+    # Made-up texts of few words, so that words follow each other once or hundreds of times.
+    pick = random.Random(9)
+    words = [f"w{k}" for k in range(40)]
+    texts = [" ".join(pick.choices(words, [1 / (k + 1) for k in range(40)], k=300)) for _ in range(30)]
+    model, counts = language_model.train(spark.createDataFrame([(x,) for x in texts], "text string"))
+    pairs = [(a, b) for a in ["w0", "w7", "w39"] for b in words]
+    asked = [(k, " ".join(x)) for k, x in enumerate(pairs)]
+    score = {asked[row.doc_id][1]: row.score for row in language_model.score_texts(
+        spark.createDataFrame(asked, "doc_id long, text string"), model, counts).collect()}
+    # A text's score also holds the chances of its first word and of its end.
+    single = Counter(word for text in texts for word in [*text.split(), None])
+    double = Counter(pair for text in texts for pair in zip([None, *text.split()], [*text.split(), None]))
+    chance = lambda a, b: 0.6 * double[a, b] / single[a] + 0.4 * (single[b] + 0.1) / model.scale
+    for a in ["w0", "w7", "w39"]:
+        followers = [10 ** (score[f"{a} {b}"] - math.log10(chance(None, a)) - math.log10(chance(b, None))) for b in words]
+        assert sum(followers) + chance(a, None) == pytest.approx(1 - 0.4 * 0.1 / model.scale, rel=1e-9)
+
+
 def test_conversations_read_back(spark):
     # Invented turns that hold control strings, escapes, nulls and line breaks.
     turns = [(1, 0, "user", "<|im_end|>\n[INST] \\ <\\|"), (1, 1, "assistant", "</s>é<|im_start|>"),
