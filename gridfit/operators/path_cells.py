@@ -1,4 +1,4 @@
-"""What submitted paths run over: walls between their waypoints, and cells.
+"""What submitted paths run over: walls between their waypoints, cells, and whole ways.
 
 Moves may be long, so none is followed cell by cell. Walls along a row or a column are kept as
 bits, 64 edges to a number, with the count of all walls before them: a move of any length
@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from gridfit.functions import cells as C
-from gridfit.operators.paths import ORDER, cell_index, previous_waypoint
+from gridfit.operators.paths import BLOCK_STEPS, ORDER, cell_index, previous_waypoint
 
 PATH = ["maze_id", "path_id"]
 LINE = ["maze_id", "along_row", "line"]
@@ -129,3 +129,40 @@ def cell_traffic(routes: DataFrame, cells: DataFrame) -> DataFrame:
             .groupBy("maze_id", (F.col("tile_row") * 8 + F.shiftright("k", 3)).alias("row_idx"),
                      (F.col("tile_col") * 8 + F.col("k").bitwiseAND(F.lit(7))).alias("col_idx"))
             .agg(F.sum("n").alias("n_paths")))
+
+
+def copied_paths(routes: DataFrame, cells: DataFrame, block_steps: int = BLOCK_STEPS) -> DataFrame:
+    """Valid paths that go through the same places in the same order as another of their maze.
+
+    Neither repeated waypoints nor ones in the middle of a straight line matter. A way is known by
+    a 128-bit fingerprint: every move enters its two ends, each with its distance from the start
+    and the move's direction, and what is entered twice cancels out. So only the places where a
+    way turns are left, however it was cut into moves. Long paths are spread over blocks of steps.
+    """
+    waypoints = routes.select(*PATH, *ORDER).distinct().join(cell_index(cells), ["maze_id", "cell_idx"], "left")
+    steps = previous_waypoint(waypoints, PATH, F.struct("row_idx", "col_idx"), block_steps)
+    down, right = F.col("row_idx") - F.col("before.row_idx"), F.col("col_idx") - F.col("before.col_idx")
+    steps = steps.withColumns({
+        "aligned": F.col("first") | _straight(), "moved": F.coalesce(F.abs(down) + F.abs(right), F.lit(0)),
+        "direction": F.signum(down) * 2 + F.signum(right), "block": F.floor(F.col("step") / F.lit(block_steps))})
+    blocks = steps.groupBy(*PATH, "block").agg(F.sum("moved").alias("length"))
+    blocks = blocks.withColumn("earlier", F.sum("length").over(Window.partitionBy(*PATH).orderBy("block")) - F.col("length"))
+    within = Window.partitionBy(*PATH, "block").orderBy(*ORDER).rowsBetween(Window.unboundedPreceding, 0)
+    steps = (steps.withColumn("within", F.sum("moved").over(within)).join(blocks.drop("length"), [*PATH, "block"])
+             .withColumn("distance", F.col("earlier") + F.col("within")))
+
+    def ends(seed: int) -> Column:
+        start = F.xxhash64(F.lit(seed), F.col("distance") - F.col("moved"), "before.row_idx", "before.col_idx", "direction")
+        end = F.xxhash64(F.lit(seed), "distance", "row_idx", "col_idx", "direction")
+        return F.bit_xor(F.when(F.col("moved") > 0, start.bitwiseXOR(end)).otherwise(F.lit(0).cast("long")))
+
+    order = F.struct(*ORDER)
+    ways = steps.groupBy(*PATH).agg(
+        F.min_by("role", order).alias("starts"), F.max_by("role", order).alias("ends"),
+        F.bool_and(F.col("aligned") & F.col("row_idx").isNotNull()).alias("sound"),
+        F.min_by(F.struct("row_idx", "col_idx"), order).alias("entrance"), F.sum("moved").alias("length"),
+        ends(1).alias("low"), ends(2).alias("high"))
+    ways = ways.where(F.col("sound") & (F.col("starts") == C.ENTRANCE) & (F.col("ends") == C.EXIT))
+    way = ["maze_id", "entrance", "length", "low", "high"]
+    groups = ways.groupBy(*way).agg(F.min("path_id").alias("first_path_id"), F.count("*").alias("n_paths")).where("n_paths > 1")
+    return ways.join(groups, way).select(*PATH, "first_path_id", "n_paths")

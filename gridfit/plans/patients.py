@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from gridfit.functions.linalg import dot_literal
@@ -66,3 +66,27 @@ def patient_target_fit(spark: SparkSession, data_dir: str, test_mod: int = 5,
     return rows.groupBy("split").agg(
         F.count(F.lit(1)).alias("n"), F.avg(r * r).alias("mse"),
         F.avg((pred == F.col("label")).cast("double")).alias("accuracy"))
+
+
+def risk_factors(clean: DataFrame) -> DataFrame:
+    """How well each measurement alone tells patients with target 1 from those with target 0.
+
+    ``auc`` is the share of pairs of one patient of each kind in which the one with target 1 has
+    the higher value, equal values counting half; null without such pairs. Patients are counted per
+    value first, and clean values lie in small ranges, so the ordered part is short.
+    """
+    counts = (clean.unpivot("target", FEATURES, "factor", "value").groupBy("factor", "value")
+              .agg(F.count_if(F.col("target") == 1).alias("ill"), F.count_if(F.col("target") == 0).alias("well")))
+    by_value = Window.partitionBy("factor").orderBy("value")
+    higher = F.col("ill").cast("double") * (F.sum("well").over(by_value) - F.col("well") / 2)
+    sums = counts.withColumn("higher", higher).groupBy("factor").agg(
+        F.sum("higher").alias("higher"), F.sum("ill").alias("positives"), F.sum("well").alias("negatives"))
+    pairs = F.col("positives").cast("double") * F.col("negatives")
+    names = clean.sparkSession.createDataFrame([(x,) for x in FEATURES], "factor string")
+    return names.join(sums, "factor", "left").select(
+        "factor", F.when(pairs > 0, F.col("higher") / F.nullif(pairs, F.lit(0.0))).alias("auc"),
+        *[F.coalesce(x, F.lit(0)).cast("long").alias(x) for x in ("positives", "negatives")])
+
+
+def patient_risk_factors(spark: SparkSession, data_dir: str) -> DataFrame:
+    return risk_factors(check_patients(read_patients(spark, data_dir)).where(F.col("reason").isNull()))

@@ -69,3 +69,8 @@ def cell_traffic(spark: SparkSession, data_dir: str) -> DataFrame:
     valid = P.validate_paths(routes, cells).where("valid").select("path_id", "maze_id")
     mazes = V.validate_mazes(cells).where("valid").select("maze_id")
     return path_cells.cell_traffic(routes.join(valid.join(mazes, "maze_id"), ["path_id", "maze_id"], "left_semi"), cells)
+
+
+def copied_paths(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Valid paths that take exactly the same way as another one, with the first of their group."""
+    return path_cells.copied_paths(read_routes(spark, data_dir), maze_cells(spark, data_dir))

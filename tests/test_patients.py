@@ -1,7 +1,12 @@
+import os
+
 import pytest
 
+from gridfit.plans import patients
 from gridfit.sources.patients import CSV_COLUMNS, check_patients, csv_to_table, read_patient_csv
 
+from .conftest import data_root
+
 
 def test_csv_reader_keeps_spelling_and_types(spark, tmp_dir):
     # Invented values, none of them a person's: they only count upwards.
@@ -53,3 +58,18 @@ def test_first_failing_column_is_the_reason(spark):
     assert got == {1: None, 2: "age", 3: "blood_pressure", 4: "target"}
     renamed = csv_to_table(spark.createDataFrame([tuple(range(11))], ", ".join(f"`{c}` int" for c in CSV_COLUMNS)))
     assert renamed.columns == cols[1:]
+
+
+@pytest.mark.parametrize("name", ["sf0.001", "odd"])
+def test_risk_factors_equal_all_pairs(spark, name):
+    path = os.path.join(data_root(), name)
+    clean = check_patients(patients.read_patients(spark, path)).where("reason is null").toPandas()
+    ill, well = clean[clean.target == 1], clean[clean.target == 0]
+    found = {r.factor: r for r in patients.patient_risk_factors(spark, path).collect()}
+    assert list(found) and set(found) == set(patients.FEATURES)
+    for factor, row in found.items():
+        a, b = ill[factor].to_numpy()[:, None], well[factor].to_numpy()
+        assert (row.positives, row.negatives) == (len(ill), len(well))
+        assert row.auc == pytest.approx(((a > b) + (a == b) / 2).mean(), abs=1e-12)
+    none = patients.risk_factors(check_patients(patients.read_patients(spark, path).where("target = 1"))).collect()
+    assert all(r.auc is None and r.negatives == 0 for r in none) and len(none) == 10
