@@ -19,9 +19,9 @@ from pyspark.sql import functions as F
 from gridfit.functions.linalg import all_finite, is_finite
 from gridfit.operators import descent as D
 from gridfit.operators import regression as R
-from gridfit.operators import triangular
+from gridfit.operators import many_starts, triangular
 from gridfit.operators.row_loss import fit_row_loss
-from gridfit.session import work_dir
+from gridfit.session import stage, work_dir
 from gridfit.tables import read_table
 
 DIM = 4
@@ -122,6 +122,31 @@ def fit_smooth_absolute(spark: SparkSession, data_dir: str, out_dir: str | None
     return fit_row_loss(usable(spark, data_dir), out, dim=DIM)
 
 
+def fit_majority_rule(spark: SparkSession, data_dir: str, out_dir: str | None = None,
+                      row_loss: many_starts.RowLoss = many_starts.majority_loss, drawn: int = 400,
+                      kept: int = 24) -> DataFrame:
+    """The one linear rule that most usable rows follow, whatever the others do.
+
+    Starts are all stored parameter sets and the ``kept`` best of ``drawn`` models through a few
+    rows each. What every start reached is written to ``starts`` below ``out_dir``.
+    """
+    out = (out_dir or f"{work_dir(spark)}/fit_majority_rule").rstrip("/")
+    rows = stage(usable(spark, data_dir).select("features", "label"), "rows")
+    n = rows.count()
+    sets = read_sets(spark, data_dir).where(all_finite("theta")).orderBy("set_id").collect() if n else []
+    found = many_starts.drawn_starts(rows, DIM, drawn)
+    if len(found):
+        found = found[np.argsort(many_starts.row_sums(rows, found, row_loss, slopes=False)[:, 0], kind="stable")[:kept]]
+    starts = np.vstack([np.array([x.theta for x in sets]).reshape(-1, DIM), found])
+    models, losses = many_starts.fit_from_starts(rows, starts, row_loss) if len(starts) else (starts, np.empty(0))
+    ids = [x.set_id for x in sets] + [None] * len(found)
+    reached = [(i, a.tolist(), b.tolist(), float(c)) for i, a, b, c in zip(ids, starts, models, losses, strict=True)]
+    spark.createDataFrame(reached, "set_id long, start array<double>, theta array<double>, loss double"
+                          ).write.mode("overwrite").parquet(f"{out}/starts")
+    return (spark.read.parquet(f"{out}/starts").orderBy("loss").limit(1)
+            .select("theta", "loss", F.lit(n).cast("long").alias("n")))
+
+
 def stable_step_limit(spark: SparkSession, data_dir: str) -> DataFrame:
     stats = R.gram_stats(usable(spark, data_dir), DIM, ("grp",), total=True)
     return R.step_limits(stats, ("grp",), "grp string")
