@@ -5,11 +5,15 @@ tiles lead into it, and reports where the flood leaves the tile and after how ma
 that are reached sooner than before are flooded again, until nothing improves. Most mazes are
 one tile and done after the first round; a huge one is spread over many tasks, and the number
 of rounds follows the tiles along its longest way, not its cells.
+
+Ways that may break through walls are found alike: a broken wall counts as more moves than any
+way can have. The way itself is then followed back from the exit, again tile by tile.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pandas as pd
@@ -22,6 +26,8 @@ from gridfit.session import stage
 #: Cells along a tile's side.
 TILE = 256
 FAR = np.iinfo(np.int64).max
+#: What breaking a wall costs, in moves.
+WALL = 1 << 32
 
 _KEYS = ["maze_id", "tile_row", "tile_col"]
 _LEAVES = "array<struct<tile_row: long, tile_col: long, row: int, col: int, side: int, moves: long>>"
@@ -57,33 +63,57 @@ def flood(walls: np.ndarray, moves: np.ndarray, starts: np.ndarray, after: np.nd
         edge = edge[known[edge] > now]
 
 
+def break_through(walls: np.ndarray, costs: np.ndarray, starts: np.ndarray, after: np.ndarray) -> None:
+    """As ``flood``, but sides with walls can be passed too, for ``WALL`` moves more."""
+    width, known = walls.shape[1], costs.ravel()
+    while len(starts):
+        level = after // WALL == after.min() // WALL
+        before = known.copy()
+        flood(walls, costs, starts[level], after[level])
+        row, col = np.divmod(np.flatnonzero(known < before), width)
+        later, at = [starts[~level]], [after[~level]]
+        for _, _, down, right in _SIDES:
+            inside = (row + down >= 0) & (row + down < walls.shape[0]) & (col + right >= 0) & (col + right < width)
+            here = row[inside] * width + col[inside]
+            later.append(here + down * width + right)
+            at.append(known[here] + 1 + WALL)
+        starts, after = np.concatenate(later), np.concatenate(at)
+        useful = known[starts] > after
+        starts, after = starts[useful], after[useful]
+
+
 def _leaves(walls: np.ndarray, moves: np.ndarray, better: np.ndarray, tile: tuple[int, int], size: tuple[int, int],
-            side: int) -> list[tuple]:
-    """Where improved cells at the tile's rim lead into the neighbouring tiles."""
+            side: int, breaking: bool) -> list[tuple]:
+    """Where improved cells at the tile's rim lead into the neighbouring tiles.
+
+    With ``breaking``, they also lead through their own walls; the side is then 0, as it is paid for.
+    """
     out = []
     for own, other, down, right in _SIDES:
         rim = np.zeros(walls.shape, bool)
         rim[(0 if down < 0 else -1) if down else slice(None), (0 if right < 0 else -1) if right else slice(None)] = True
-        for r, c in np.argwhere(rim & better & (walls & own == 0)).tolist():
+        for r, c in np.argwhere(rim & better & ((walls & own == 0) | breaking)).tolist():
             row, col = tile[0] * side + r + down, tile[1] * side + c + right
             if 0 <= row < size[0] and 0 <= col < size[1]:
-                out.append((row // side, col // side, row % side, col % side, other, int(moves[r, c]) + 1))
+                wall = bool(walls[r, c] & own)
+                out.append((row // side, col // side, row % side, col % side, 0 if wall else other,
+                            int(moves[r, c]) + 1 + wall * WALL))
     return out
 
 
-def _flooded(row, starts, after, side: int) -> tuple:
+def _flooded(row, starts, after, side: int, breaking: bool) -> tuple:
     tile, size = (row.tile_row, row.tile_col), (row.height, row.width)
     shape = tuple(min(side, size[k] - tile[k] * side) for k in range(2))
     walls = np.frombuffer(row.walls, np.uint8).reshape(shape)
     before = np.frombuffer(row.moves, np.int64).reshape(shape)
     moves = before.copy()
-    flood(walls, moves, starts, after)
+    (break_through if breaking else flood)(walls, moves, starts, after)
     out = moves.ravel()[row.exit] if row.exit >= 0 else FAR
     return (row.maze_id, *size, *tile, row.walls, row.exit, moves.tobytes(), int((moves < FAR).sum()),
-            None if out == FAR else int(out), _leaves(walls, moves, moves < before, tile, size, side))
+            None if out == FAR else int(out), _leaves(walls, moves, moves < before, tile, size, side, breaking))
 
 
-def _first(side: int):
+def _first(side: int, breaking: bool):
     def first(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             rows = []
@@ -93,13 +123,13 @@ def _first(side: int):
                 exits, entrance = np.flatnonzero(role == C.EXIT), np.flatnonzero(role == C.ENTRANCE)
                 row = row._replace(walls=walls.tobytes(), moves=np.full(len(cells), FAR).tobytes(),
                                    exit=int(exits[0]) if len(exits) else -1)
-                rows.append(_flooded(row, entrance, np.zeros(len(entrance), np.int64), side))
+                rows.append(_flooded(row, entrance, np.zeros(len(entrance), np.int64), side, breaking))
             yield pd.DataFrame(rows, columns=_names())
 
     return first
 
 
-def _further(side: int):
+def _further(side: int, breaking: bool):
     def further(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             rows = []
@@ -107,8 +137,12 @@ def _further(side: int):
                 width = min(side, row.width - row.tile_col * side)
                 walls = np.frombuffer(row.walls, np.uint8)
                 entries = np.array([(x["row"] * width + x["col"], x["side"], x["moves"]) for x in row.entries], np.int64)
-                entries = entries[walls[entries[:, 0]] & entries[:, 1] == 0]
-                rows.append(_flooded(row, entries[:, 0], entries[:, 2], side))
+                wall = walls[entries[:, 0]] & entries[:, 1] != 0
+                if breaking:
+                    entries[wall, 2] += WALL
+                else:
+                    entries = entries[~wall]
+                rows.append(_flooded(row, entries[:, 0], entries[:, 2], side, breaking))
             yield pd.DataFrame(rows, columns=_names())
 
     return further
@@ -118,19 +152,14 @@ def _names() -> list[str]:
     return ["maze_id", "height", "width", "tile_row", "tile_col", "walls", "exit", "moves", "reached", "exit_moves", "leaves"]
 
 
-def solve_mazes(cells: DataFrame, side: int = TILE) -> DataFrame:
-    """Per maze: whether its exit can be reached, the fewest ``moves``, and ``reached_cells``.
-
-    ``cells`` are those of valid mazes within their grids, with ``height`` and ``width``
-    (``validate.valid_cells``). A move leads to a neighbouring cell unless either cell has a
-    wall between them. Without an entrance in the grid, nothing is reached.
-    """
+def _searched(cells: DataFrame, side: int, breaking: bool = False) -> DataFrame:
+    """All tiles with the fewest moves to each of their cells."""
     place = (F.col("row_idx") % side) * side + F.col("col_idx") % side
     tiles = (cells.groupBy("maze_id", "height", "width", F.expr(f"row_idx div {side}").alias("tile_row"),
                            F.expr(f"col_idx div {side}").alias("tile_col"))
              .agg(F.collect_list(place * 256 + F.col("role") * 16 + F.col("border")).alias("cells"))
              .withColumns({"walls": F.lit(b""), "moves": F.lit(b""), "exit": F.lit(-1)}))
-    state = stage(tiles.mapInPandas(_first(side), _STATE), "tiles")
+    state = stage(tiles.mapInPandas(_first(side, breaking), _STATE), "tiles")
     split = (F.col("height") > side) | (F.col("width") > side)
     done = state.where(~split)
     waiting = active = state.where(split)
@@ -141,7 +170,89 @@ def solve_mazes(cells: DataFrame, side: int = TILE) -> DataFrame:
         entries = stage(entries, "entries")
         if entries.isEmpty():
             break
-        active = stage(waiting.join(entries, _KEYS).mapInPandas(_further(side), _STATE), "tiles")
+        active = stage(waiting.join(entries, _KEYS).mapInPandas(_further(side, breaking), _STATE), "tiles")
         waiting = stage(waiting.join(entries, _KEYS, "left_anti").unionByName(active), "tiles")
-    return (done.union(waiting).groupBy("maze_id").agg(F.min("exit_moves").alias("moves"), F.sum("reached").alias("reached_cells"))
+    return done.unionByName(waiting)
+
+
+def solve_mazes(cells: DataFrame, side: int = TILE) -> DataFrame:
+    """Per maze: whether its exit can be reached, the fewest ``moves``, and ``reached_cells``.
+
+    ``cells`` are those of valid mazes within their grids, with ``height`` and ``width``
+    (``validate.valid_cells``). A move leads to a neighbouring cell unless either cell has a
+    wall between them. Without an entrance in the grid, nothing is reached.
+    """
+    return (_searched(cells, side).groupBy("maze_id").agg(F.min("exit_moves").alias("moves"), F.sum("reached").alias("reached_cells"))
             .select("maze_id", F.col("moves").isNotNull().alias("solvable"), "moves", "reached_cells"))
+
+
+def _follow(row, side: int) -> tuple | None:
+    """The way back through a tile from one of the cells asked for, and where it may go on."""
+    width, height = min(side, row.width - row.tile_col * side), min(side, row.height - row.tile_row * side)
+    walls, costs = np.frombuffer(row.walls, np.uint8), np.frombuffer(row.moves, np.int64)
+
+    def leads(at: int, wall: int, cost: int) -> bool:
+        return costs[at] < FAR and costs[at] + 1 + (WALL if walls[at] & wall else 0) == cost
+
+    found = [x["row"] * width + x["col"] for x in row.entries if leads(x["row"] * width + x["col"], x["side"], x["moves"])]
+    if not found:
+        return None
+    way, further = [found[0]], []
+    while not further and costs[way[-1]] > 0:
+        r, c = divmod(way[-1], width)
+        for own, other, down, right in _SIDES:
+            y, x, cost = r + down, c + right, int(costs[way[-1]])
+            # A wall that this cell declares is paid for, whatever the other one declares.
+            wall, cost = (0, cost - WALL) if walls[way[-1]] & own else (other, cost)
+            if 0 <= y < height and 0 <= x < width:
+                if leads(y * width + x, wall, cost):
+                    way.append(y * width + x)
+                    further = []
+                    break
+            else:
+                y, x = row.tile_row * side + y, row.tile_col * side + x
+                if 0 <= y < row.height and 0 <= x < row.width:
+                    further.append((y // side, x // side, y % side, x % side, wall, cost))
+        else:
+            if not further:
+                raise RuntimeError(f"the way through maze {row.maze_id!r} is broken off")
+    cells = [(row.tile_row * side + at // width) * row.width + row.tile_col * side + at % width for at in way]
+    return row.maze_id, cells, further
+
+
+def _followed(side: int):
+    def followed(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            rows = [_follow(row, side) for row in batch.itertuples()]
+            yield pd.DataFrame([x for x in rows if x], columns=["maze_id", "cells", "leaves"])
+
+    return followed
+
+
+def open_mazes(cells: DataFrame, side: int = TILE) -> DataFrame:
+    """Per maze, a way from entrance to exit that breaks the fewest walls, and of those the shortest.
+
+    ``cells`` as for ``solve_mazes``. ``way`` lists the cells by index. All is null for mazes whose
+    entrance or exit isn't in the grid. A way is one value, so it must fit into a task.
+    """
+    tiles = stage(_searched(cells, side, breaking=True), "tiles")
+    width = F.least(F.lit(side), F.col("width") - F.col("tile_col") * side)
+    asked = tiles.where("exit_moves is not null").select(*_KEYS, F.array(F.struct(
+        F.floor(F.col("exit") / width).cast("int").alias("row"), (F.col("exit") % width).cast("int").alias("col"),
+        F.lit(0).alias("side"), (F.col("exit_moves") + 1).alias("moves"))).alias("entries"))
+    parts = []
+    while True:
+        rows = tiles.join(asked, _KEYS).mapInPandas(_followed(side), f"maze_id string, cells array<long>, leaves {_LEAVES}")
+        # Several tiles may lead to the same cell equally well.
+        one = rows.groupBy("maze_id").agg(F.min(F.struct("cells", "leaves")).alias("x")).select("maze_id", "x.*")
+        parts.append(stage(one, "ways").withColumn("part", F.lit(-len(parts))))
+        asked = stage(parts[-1].select("maze_id", F.inline("leaves")).groupBy(*_KEYS).agg(
+            F.collect_list(F.struct("row", "col", "side", "moves")).alias("entries")), "entries")
+        if asked.isEmpty():
+            break
+    ways = reduce(DataFrame.union, parts).groupBy("maze_id").agg(
+        F.flatten(F.transform(F.sort_array(F.collect_list(F.struct("part", F.reverse("cells").alias("cells")))),
+                              lambda x: x["cells"])).alias("way"))
+    costs = tiles.groupBy("maze_id").agg(F.min("exit_moves").alias("cost"))
+    return costs.join(ways, "maze_id", "left").select(
+        "maze_id", F.shiftright("cost", 32).alias("walls_to_open"), (F.col("cost") % WALL).alias("moves"), "way")

@@ -147,6 +147,11 @@ def solve_mazes(spark: SparkSession, data_dir: str) -> DataFrame:
     return search.solve_mazes(V.valid_cells(maze_cells(spark, data_dir)))
 
 
+def open_blocked_mazes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per valid maze: the fewest walls to open on a way from entrance to exit, and such a way."""
+    return search.open_mazes(V.valid_cells(maze_cells(spark, data_dir)))
+
+
 def maze_size_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
     dims = V.valid_dimensions(maze_cells(spark, data_dir))
     return dims.groupBy("width", "height").agg(F.count(F.lit(1)).alias("n_mazes"),

@@ -1,12 +1,13 @@
 """Ways through mazes, against a plain search from cell to cell."""
 
+import heapq
 import os
 import random
 from collections import defaultdict, deque
 
 import pytest
 
-from gridfit.operators.search import solve_mazes
+from gridfit.operators.search import open_mazes, solve_mazes
 from gridfit.operators.validate import valid_cells
 from gridfit.plans import mazes
 from gridfit.plans.mazes import maze_cells
@@ -66,3 +67,66 @@ def test_demonstration_maze(spark):
 
 def test_no_mazes(spark):
     assert solve_mazes(valid_cells(demo_cells(spark).limit(0))).collect() == []
+
+
+def wall_between(cells, a, b):
+    """Whether either of two neighbouring cells declares a wall to the other; None if they aren't neighbours."""
+    for own, other, down, right in SIDES:
+        if (a[0] + down, a[1] + right) == b:
+            return bool(cells[a][0] & own or cells[b][0] & other)
+    return None
+
+
+def opened(cells):
+    """(walls, moves) of the best way, by a plain search over all cells."""
+    waiting, done = [(0, 0, k) for k, (_, role) in cells.items() if role == 3], set()
+    while waiting:
+        walls, moves, at = heapq.heappop(waiting)
+        if cells[at][1] == 4:
+            return walls, moves
+        if at not in done:
+            done.add(at)
+            for _, _, down, right in SIDES:
+                to = (at[0] + down, at[1] + right)
+                if to in cells:
+                    heapq.heappush(waiting, (walls + wall_between(cells, at, to), moves + 1, to))
+    return None, None
+
+
+def check_ways(found, mazes):
+    assert len(found) == len(mazes)
+    for row in found:
+        cells = mazes[row.maze_id]
+        assert (row.walls_to_open, row.moves) == opened(cells), row.maze_id
+        if row.way is None:
+            assert row.moves is None
+            continue
+        width = max(c for _, c in cells) + 1
+        way = [divmod(k, width) for k in row.way]
+        assert cells[way[0]][1] == 3 and cells[way[-1]][1] == 4 and len(set(way)) == row.moves + 1
+        assert sum(wall_between(cells, a, b) for a, b in zip(way, way[1:])) == row.walls_to_open
+
+
+@pytest.mark.parametrize("side", [1000, 6])
+def test_fewest_walls_are_opened(spark, side):
+    # Made-up mazes with so many walls that most exits are out of reach.
+    pick = random.Random(2)
+    rows, mazes = [], {}
+    for maze, (height, width) in enumerate([(17, 14), (13, 20), (1, 15), (9, 1), (5, 5), (4, 6)]):
+        grid = {(r, c): [sum(b for b in (1, 2, 4, 8) if pick.random() < 0.45), 0] for r in range(height) for c in range(width)}
+        first, last = pick.sample(sorted(grid), 2)
+        grid[first][1] = 3
+        if maze < 5:
+            grid[last][1] = 4
+        mazes[str(maze)] = grid
+        rows += [(str(maze), height, width, r, c, border, role) for (r, c), (border, role) in grid.items()]
+    frame = spark.createDataFrame(rows, "maze_id string, height long, width long, row_idx long, col_idx long, border int, role int")
+    check_ways(open_mazes(frame, side).collect(), mazes)
+
+
+def test_ways_through_the_table(spark):
+    path = os.path.join(data_root(), "odd")
+    cells = defaultdict(dict)
+    for c in valid_cells(maze_cells(spark, path)).collect():
+        cells[c.maze_id][c.row_idx, c.col_idx] = (c.border, c.role)
+    check_ways(mazes.open_blocked_mazes(spark, path).collect(), cells)
