@@ -28,7 +28,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from gridfit.llm.staging import broadcast_if_small, staged
+from gridfit.llm.staging import looked_up, staged
 from gridfit.llm.words import PIECE, RollingHash, text_bytes
 from gridfit.tables import read_table
 
@@ -150,7 +150,7 @@ def repeated_spans(texts: DataFrame) -> DataFrame:
     names = staged(samples.groupBy("name").agg(F.count("*").alias("n"), F.min("stretch").alias("low"),
                                                F.max("stretch").alias("high"))
                    .where("n > 1").select("name", (F.col("low") != F.col("high")).alias("mixed")), "names")
-    shared = staged(samples.join(broadcast_if_small(names), "name").drop("name"), "shared-samples")
+    shared = staged(samples.join(looked_up(names), "name").drop("name"), "shared-samples")
     whole = shared.where("not mixed").select(*keys, "first", (F.col("last") + LENGTH).alias("last"))
 
     mixed = shared.where("mixed")
@@ -160,7 +160,7 @@ def repeated_spans(texts: DataFrame) -> DataFrame:
               .select(*keys, "first", (F.col("last") + LENGTH).alias("last")))
     wanted = staged(stretches.select("x.*", "stretch").groupBy(*keys)
                     .agg(F.collect_list(F.struct("first", "last", "stretch")).alias("stretches")), "wanted")
-    strings = (texts.join(broadcast_if_small(wanted), keys).select("text", "stretches")
+    strings = (texts.join(looked_up(wanted, "stretches"), keys).select("text", "stretches")
                .mapInArrow(_strings, "stretch long, names array<long>")
                .select("stretch", F.posexplode("names").alias("step", "name")))
     # A text that the table holds twice names its strings twice; that makes them no less repeated.
@@ -180,7 +180,7 @@ def _with_spans(documents: DataFrame, kept: Column, text: str) -> DataFrame:
     texts = documents.select(kept, data.alias("text"), F.xxhash64(data).alias("key_a"),
                              F.xxhash64(F.lit(1), data).alias("key_b"))
     found = repeated_spans(texts)
-    return texts.join(broadcast_if_small(found), ["key_a", "key_b"], "left").drop("key_a", "key_b")
+    return texts.join(looked_up(found, "spans"), ["key_a", "key_b"], "left").drop("key_a", "key_b")
 
 
 def without_repeats(documents: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:

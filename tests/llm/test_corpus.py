@@ -11,7 +11,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from gridfit.llm import chat, decontamination, language_model, near_duplicates, quality, repeated_spans, sharding, warc
+from gridfit.llm import chat, decontamination, language_model, near_duplicates, quality, repeated_spans, sharding, staging, warc
 
 WORDS = re.compile(r"[^\x20\x09-\x0D]+")
 
@@ -215,3 +215,13 @@ def test_archives_refer_to_stored_copies(spark, tmp_dir):
         (4, "response", None, 999), (5, "response", None, 0)]
     assert rows[1].payload_digest == hashlib.sha1(b"p" * 1000).hexdigest() and rows[1].url == pages[0][1]
     assert warc.read_archives(index.where("page_id = 4"), tmp_dir).first().payload == b"p" * 999
+
+
+def test_repeats_are_found_without_sending_large_tables_to_every_task(spark, monkeypatch):
+    rows = [(k, f"{k} " * 90 + "a passage that both texts have " * 9 + f"{k}" * (k % 3)) for k in range(6)]
+    documents = spark.createDataFrame(rows, "doc_id long, text string")
+    expected = sorted(map(str, repeated_spans.without_repeats(documents).collect()))
+    monkeypatch.setattr(staging, "LOOKED_UP", 5)
+    found = repeated_spans.without_repeats(documents)
+    assert "rightHint=(strategy=broadcast)" not in found._jdf.queryExecution().optimizedPlan().toString()
+    assert sorted(map(str, found.collect())) == expected
