@@ -3,6 +3,7 @@
 import os
 
 import pyarrow.parquet as pq
+import pytest
 
 from gridfit.operators import paths as P
 from gridfit.operators import training_logs as TL
@@ -129,3 +130,14 @@ def test_validation_jobs_write_their_tables(spark, sf0001, tmp_dir):
         (k, r.error) for k, r in verdicts.items() if not r.valid}
     same(routes.validate_path_submissions(spark, sf0001, f"{tmp_dir}/paths"),
          spark.read.parquet(f"{tmp_dir}/paths/verdicts"))
+
+
+@pytest.mark.parametrize("job, table", [
+    (J.stream_training_monitor, "fit_log")])
+def test_all_files_that_have_arrived_are_one_batch(spark, sf0001, tmp_dir, job, table):
+    os.makedirs(f"{tmp_dir}/in/{table}.parquet")
+    for name in {"maze_cells", "param_sets"} - {table}:
+        os.symlink(f"{sf0001}/{name}.parquet", f"{tmp_dir}/in/{name}.parquet")
+    split_table(f"{sf0001}/{table}.parquet", f"{tmp_dir}/in/{table}.parquet", "part", 5)
+    same(job(spark, f"{tmp_dir}/in", f"{tmp_dir}/out"), job(spark, sf0001, f"{tmp_dir}/whole"))
+    assert [x for x in os.listdir(f"{tmp_dir}/out/_checkpoint/commits") if x.isdigit()] == ["0"]
