@@ -133,7 +133,8 @@ def test_validation_jobs_write_their_tables(spark, sf0001, tmp_dir):
 
 
 @pytest.mark.parametrize("job, table", [
-    (J.stream_training_monitor, "fit_log"), (J.stream_path_verdicts, "routes")])
+    (J.stream_path_verdicts, "routes"), (J.stream_points_loss, "points"), (J.stream_training_monitor, "fit_log"),
+    (J.stream_ingest_maze_files, "maze_files")])
 def test_all_files_that_have_arrived_are_one_batch(spark, sf0001, tmp_dir, job, table):
     os.makedirs(f"{tmp_dir}/in/{table}.parquet")
     for name in {"maze_cells", "param_sets"} - {table}:
