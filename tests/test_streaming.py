@@ -142,3 +142,12 @@ def test_all_files_that_have_arrived_are_one_batch(spark, sf0001, tmp_dir, job,
     split_table(f"{sf0001}/{table}.parquet", f"{tmp_dir}/in/{table}.parquet", "part", 5)
     same(job(spark, f"{tmp_dir}/in", f"{tmp_dir}/out"), job(spark, sf0001, f"{tmp_dir}/whole"))
     assert [x for x in os.listdir(f"{tmp_dir}/out/_checkpoint/commits") if x.isdigit()] == ["0"]
+
+
+def test_merges_and_loads_never_sort_cells(spark, sf0001, tmp_dir, monkeypatch):
+    monkeypatch.setattr(PF, "BROADCAST_MAZES", -1)
+    stored = PF.upsert_maze_cells(spark, sf0001, f"{tmp_dir}/merge")
+    merged, _ = PF.merge_versions(stored, PF.read_files(spark, sf0001))
+    plan = merged._jdf.queryExecution().sparkPlan().toString()
+    assert "ShuffledHashJoin" in plan and "LeftAnti" in plan.split("ShuffledHashJoin")[1].split("\n")[0]
+    same(merged, stored)
