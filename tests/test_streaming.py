@@ -146,6 +146,8 @@ def test_all_files_that_have_arrived_are_one_batch(spark, sf0001, tmp_dir, job,
 
 def test_merges_and_loads_never_sort_cells(spark, sf0001, tmp_dir, monkeypatch):
     monkeypatch.setattr(PF, "BROADCAST_MAZES", -1)
+    PF.ingest_maze_files(spark, sf0001, f"{tmp_dir}/load")
+    assert os.listdir(f"{tmp_dir}/load/_stage") == ["files"]
     stored = PF.upsert_maze_cells(spark, sf0001, f"{tmp_dir}/merge")
     merged, _ = PF.merge_versions(stored, PF.read_files(spark, sf0001))
     plan = merged._jdf.queryExecution().sparkPlan().toString()
