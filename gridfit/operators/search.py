@@ -3,7 +3,7 @@
 A maze is cut into square tiles. A task floods a tile from the entrance, or from where other
 tiles lead into it, and reports where the flood leaves the tile and after how many moves. Tiles
 that are reached sooner than before are flooded again, until nothing improves. Most mazes are
-one tile and done after the first round; a huge one is spread over many tasks, and the number
+one tile: a task floods many of them at once, and they are done after the first round; a huge one is spread over many tasks, and the number
 of rounds follows the tiles along its longest way, not its cells.
 
 Ways that may break through walls are found alike: a broken wall counts as more moves than any
@@ -25,6 +25,8 @@ from gridfit.session import stage
 
 #: Cells along a tile's side.
 TILE = 256
+#: Cells of small mazes that are searched together.
+TOGETHER = 1 << 17
 FAR = np.iinfo(np.int64).max
 #: What breaking a wall costs, in moves.
 WALL = 1 << 32
@@ -32,56 +34,87 @@ WALL = 1 << 32
 _KEYS = ["maze_id", "tile_row", "tile_col"]
 _LEAVES = "array<struct<tile_row: long, tile_col: long, row: int, col: int, side: int, moves: long>>"
 _STATE = ("maze_id string, height long, width long, tile_row long, tile_col long, walls binary, exit int, "
-          f"moves binary, reached long, exit_moves long, leaves {_LEAVES}")
+          f"moves binary, reached long, exit_moves long, leaves {_LEAVES}, way array<long>")
 #: Each side of a cell: its bit, the bit of the cell beyond, and the step there.
 _SIDES = ((C.TOP, C.BOTTOM, -1, 0), (C.BOTTOM, C.TOP, 1, 0), (C.LEFT, C.RIGHT, 0, -1), (C.RIGHT, C.LEFT, 0, 1))
 
 
-def flood(walls: np.ndarray, moves: np.ndarray, starts: np.ndarray, after: np.ndarray) -> None:
-    """Lower ``moves`` (per cell, in place) by entering at ``starts`` (flat) after so many moves."""
-    height, width = walls.shape
-    flat, known = walls.ravel(), moves.ravel()
-    row, col = np.divmod(np.arange(flat.size), width)
-    steps = []
+#: Per side of every cell: the cell beyond, whether there is one, and whether no wall is between.
+Sides = list[tuple[np.ndarray, np.ndarray, np.ndarray]]
+
+
+def neighbours(walls: np.ndarray, heights: np.ndarray, widths: np.ndarray) -> Sides:
+    """The sides of all cells of some grids, whose ``walls`` lie one grid after the other."""
+    sizes = heights * widths
+    every = np.arange(len(walls))
+    height, width = np.repeat(heights, sizes), np.repeat(widths, sizes)
+    row, col = np.divmod(every - np.repeat(np.cumsum(sizes) - sizes, sizes), width)
+    sides = []
     for own, other, down, right in _SIDES:
         inside = (row + down >= 0) & (row + down < height) & (col + right >= 0) & (col + right < width)
-        step = down * width + right
-        beyond = np.where(inside, np.arange(flat.size) + step, 0)
-        steps.append((step, inside & (flat & own == 0) & (flat[beyond] & other == 0)))
+        beyond = np.where(inside, every + down * width + right, every)
+        sides.append((beyond, inside, inside & (walls & own == 0) & (walls[beyond] & other == 0)))
+    return sides
+
+
+def flood(sides: Sides, moves: np.ndarray, starts: np.ndarray, after: np.ndarray) -> np.ndarray:
+    """Lower ``moves`` (per cell, in place) by entering at ``starts`` after so many moves.
+
+    Grids are flooded side by side. Returns the cells whose moves are fewer now.
+    """
     order = np.argsort(after, kind="stable")
     starts, after = starts[order], after[order]
-    edge, at, now = np.empty(0, np.int64), 0, 0
+    edge, at, now, lowered = np.empty(0, np.int64), 0, 0, [np.empty(0, np.int64)]
     while len(edge) or at < len(starts):
         if not len(edge):
             now = int(after[at])
-        until = int(np.searchsorted(after, now, "right"))
+        until = at + int(np.searchsorted(after[at:], now, "right"))
         edge = np.concatenate([edge, starts[at:until]])
-        edge = np.unique(edge[known[edge] > now])
-        known[edge] = now
+        edge = np.unique(edge[moves[edge] > now])
+        moves[edge] = now
+        lowered.append(edge)
         at, now = until, now + 1
-        edge = np.concatenate([edge[free[edge]] + step for step, free in steps])
-        edge = edge[known[edge] > now]
+        edge = np.concatenate([beyond[edge[free[edge]]] for beyond, _, free in sides])
+        edge = edge[moves[edge] > now]
+    return np.concatenate(lowered)
 
 
-def break_through(walls: np.ndarray, costs: np.ndarray, starts: np.ndarray, after: np.ndarray) -> None:
+def break_through(sides: Sides, costs: np.ndarray, starts: np.ndarray, after: np.ndarray) -> None:
     """As ``flood``, but sides with walls can be passed too, for ``WALL`` moves more."""
-    width, known = walls.shape[1], costs.ravel()
     while len(starts):
         level = after // WALL == after.min() // WALL
-        before = known.copy()
-        flood(walls, costs, starts[level], after[level])
-        row, col = np.divmod(np.flatnonzero(known < before), width)
+        lowered = flood(sides, costs, starts[level], after[level])
         later, at = [starts[~level]], [after[~level]]
-        for _, _, down, right in _SIDES:
-            inside = (row + down >= 0) & (row + down < walls.shape[0]) & (col + right >= 0) & (col + right < width)
-            here = row[inside] * width + col[inside]
-            later.append(here + down * width + right)
-            at.append(known[here] + 1 + WALL)
+        for beyond, inside, free in sides:
+            here = lowered[inside[lowered] & ~free[lowered]]
+            later.append(beyond[here])
+            at.append(costs[here] + 1 + WALL)
         starts, after = np.concatenate(later), np.concatenate(at)
-        useful = known[starts] > after
+        useful = costs[starts] > after
         starts, after = starts[useful], after[useful]
 
 
+def ways_back(sides: Sides, costs: np.ndarray, exits: np.ndarray) -> list[np.ndarray]:
+    """For each of ``exits``: the cells on a cheapest way that ends there, in order."""
+    which, at = np.arange(len(exits)), exits
+    steps = [(which, at)]
+    while True:
+        going = costs[at] > 0
+        which, at = which[going], at[going]
+        if not len(at):
+            break
+        before = np.full(len(at), -1)
+        for beyond, inside, free in sides:
+            to = beyond[at]
+            leads = inside[at] & (costs[at] - costs[to] == np.where(free[at], 1, 1 + WALL))
+            before[leads] = to[leads]
+        at = before
+        steps.append((which, at))
+    which, cells = (np.concatenate(x) for x in zip(*reversed(steps), strict=True))
+    order = np.argsort(which, kind="stable")
+    return np.split(cells[order], np.cumsum(np.bincount(which, minlength=len(exits)))[:-1]) if len(exits) else []
+
+
 def _leaves(walls: np.ndarray, moves: np.ndarray, better: np.ndarray, tile: tuple[int, int], size: tuple[int, int],
             side: int, breaking: bool) -> list[tuple]:
     """Where improved cells at the tile's rim lead into the neighbouring tiles.
@@ -107,17 +140,41 @@ def _flooded(row, starts, after, side: int, breaking: bool) -> tuple:
     walls = np.frombuffer(row.walls, np.uint8).reshape(shape)
     before = np.frombuffer(row.moves, np.int64).reshape(shape)
     moves = before.copy()
-    (break_through if breaking else flood)(walls, moves, starts, after)
+    sides = neighbours(walls.ravel(), *np.array(shape)[:, None])
+    (break_through if breaking else flood)(sides, moves.ravel(), starts, after)
     out = moves.ravel()[row.exit] if row.exit >= 0 else FAR
     return (row.maze_id, *size, *tile, row.walls, row.exit, moves.tobytes(), int((moves < FAR).sum()),
-            None if out == FAR else int(out), _leaves(walls, moves, moves < before, tile, size, side, breaking))
+            None if out == FAR else int(out), _leaves(walls, moves, moves < before, tile, size, side, breaking), None)
+
+
+def _whole(mazes: pd.DataFrame, breaking: bool) -> pd.DataFrame:
+    """Mazes of one tile, all searched together. Nothing else needs their cells afterwards."""
+    sizes = mazes["cells"].map(len).to_numpy()
+    maze = np.repeat(np.arange(len(mazes)), sizes)
+    cells = np.sort(np.concatenate(mazes["cells"].to_list()) + (maze << 40))
+    role, sides = cells >> 4 & 15, neighbours(cells & 15, mazes["height"].to_numpy(), mazes["width"].to_numpy())
+    moves, entrances = np.full(len(cells), FAR), np.flatnonzero(role == C.ENTRANCE)
+    (break_through if breaking else flood)(sides, moves, entrances, np.zeros(len(entrances), np.int64))
+    exits = np.flatnonzero((role == C.EXIT) & (moves < FAR))
+    out, ways = np.full(len(mazes), None), np.full(len(mazes), None)
+    out[maze[exits]] = moves[exits]
+    if breaking:
+        first = np.cumsum(sizes) - sizes
+        for k, way in zip(maze[exits].tolist(), ways_back(sides, moves, exits), strict=True):
+            ways[k] = way - first[k]
+    return mazes.assign(moves=b"", reached=np.bincount(maze[moves < FAR], minlength=len(mazes)),
+                        exit_moves=pd.array(out, "Int64"), leaves=None, way=ways)[_names()]
 
 
 def _first(side: int, breaking: bool):
     def first(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
+            whole = (batch["height"] <= side) & (batch["width"] <= side)
+            mazes = batch[whole]
+            for _, part in mazes.groupby((mazes["height"] * mazes["width"]).cumsum() // TOGETHER):
+                yield _whole(part, breaking)
             rows = []
-            for row in batch.itertuples():
+            for row in batch[~whole].itertuples():
                 cells = np.sort(np.asarray(row.cells, np.int64))
                 role, walls = cells >> 4 & 15, (cells & 15).astype(np.uint8)
                 exits, entrance = np.flatnonzero(role == C.EXIT), np.flatnonzero(role == C.ENTRANCE)
@@ -149,11 +206,12 @@ def _further(side: int, breaking: bool):
 
 
 def _names() -> list[str]:
-    return ["maze_id", "height", "width", "tile_row", "tile_col", "walls", "exit", "moves", "reached", "exit_moves", "leaves"]
+    return ["maze_id", "height", "width", "tile_row", "tile_col", "walls", "exit", "moves", "reached", "exit_moves", "leaves",
+            "way"]
 
 
-def _searched(cells: DataFrame, side: int, breaking: bool = False) -> DataFrame:
-    """All tiles with the fewest moves to each of their cells."""
+def _searched(cells: DataFrame, side: int, breaking: bool = False) -> tuple[DataFrame, DataFrame]:
+    """Mazes of one tile, done, and all tiles of the others with the fewest moves to each cell."""
     place = (F.col("row_idx") % side) * side + F.col("col_idx") % side
     tiles = (cells.groupBy("maze_id", "height", "width", F.expr(f"row_idx div {side}").alias("tile_row"),
                            F.expr(f"col_idx div {side}").alias("tile_col"))
@@ -172,7 +230,7 @@ def _searched(cells: DataFrame, side: int, breaking: bool = False) -> DataFrame:
             break
         active = stage(waiting.join(entries, _KEYS).mapInPandas(_further(side, breaking), _STATE), "tiles")
         waiting = stage(waiting.join(entries, _KEYS, "left_anti").unionByName(active), "tiles")
-    return done.unionByName(waiting)
+    return done, waiting
 
 
 def solve_mazes(cells: DataFrame, side: int = TILE) -> DataFrame:
@@ -182,7 +240,9 @@ def solve_mazes(cells: DataFrame, side: int = TILE) -> DataFrame:
     (``validate.valid_cells``). A move leads to a neighbouring cell unless either cell has a
     wall between them. Without an entrance in the grid, nothing is reached.
     """
-    return (_searched(cells, side).groupBy("maze_id").agg(F.min("exit_moves").alias("moves"), F.sum("reached").alias("reached_cells"))
+    done, tiles = _searched(cells, side)
+    found = tiles.groupBy("maze_id").agg(F.min("exit_moves").alias("exit_moves"), F.sum("reached").alias("reached"))
+    return (done.select(found.columns).union(found).withColumnsRenamed({"exit_moves": "moves", "reached": "reached_cells"})
             .select("maze_id", F.col("moves").isNotNull().alias("solvable"), "moves", "reached_cells"))
 
 
@@ -235,7 +295,7 @@ def open_mazes(cells: DataFrame, side: int = TILE) -> DataFrame:
     ``cells`` as for ``solve_mazes``. ``way`` lists the cells by index. All is null for mazes whose
     entrance or exit isn't in the grid. A way is one value, so it must fit into a task.
     """
-    tiles = stage(_searched(cells, side, breaking=True), "tiles")
+    done, tiles = _searched(cells, side, breaking=True)
     width = F.least(F.lit(side), F.col("width") - F.col("tile_col") * side)
     asked = tiles.where("exit_moves is not null").select(*_KEYS, F.array(F.struct(
         F.floor(F.col("exit") / width).cast("int").alias("row"), (F.col("exit") % width).cast("int").alias("col"),
@@ -254,5 +314,6 @@ def open_mazes(cells: DataFrame, side: int = TILE) -> DataFrame:
         F.flatten(F.transform(F.sort_array(F.collect_list(F.struct("part", F.reverse("cells").alias("cells")))),
                               lambda x: x["cells"])).alias("way"))
     costs = tiles.groupBy("maze_id").agg(F.min("exit_moves").alias("cost"))
-    return costs.join(ways, "maze_id", "left").select(
+    found = costs.join(ways, "maze_id", "left").select("maze_id", "cost", "way")
+    return done.select("maze_id", F.col("exit_moves").alias("cost"), "way").union(found).select(
         "maze_id", F.shiftright("cost", 32).alias("walls_to_open"), (F.col("cost") % WALL).alias("moves"), "way")

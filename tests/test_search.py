@@ -4,9 +4,13 @@ import heapq
 import os
 import random
 from collections import defaultdict, deque
+from types import SimpleNamespace
 
+import numpy as np
+import pandas as pd
 import pytest
 
+from gridfit.operators import search
 from gridfit.operators.search import open_mazes, solve_mazes
 from gridfit.operators.validate import valid_cells
 from gridfit.plans import mazes
@@ -124,6 +128,25 @@ def test_fewest_walls_are_opened(spark, side):
     check_ways(open_mazes(frame, side).collect(), mazes)
 
 
+def test_small_mazes_are_searched_together():
+    # Made-up mazes; every third has no exit.
+    pick = random.Random(4)
+    rows, grids = [], {}
+    for maze in range(60):
+        height, width = pick.randint(1, 9), pick.randint(2, 9)
+        grid = {(r, c): [sum(b for b in (1, 2, 4, 8) if pick.random() < 0.4), 0] for r in range(height) for c in range(width)}
+        first, last = pick.sample(sorted(grid), 2)
+        grid[first][1], grid[last][1] = 3, 4 if maze % 3 else 0
+        grids[str(maze)] = grid
+        cells = [(r * 10 + c) * 256 + role * 16 + border for (r, c), (border, role) in grid.items()]
+        rows.append((str(maze), height, width, 0, 0, b"", b"", -1, np.array(pick.sample(cells, len(cells)))))
+    batch = pd.DataFrame(rows, columns=["maze_id", "height", "width", "tile_row", "tile_col", "walls", "moves", "exit", "cells"])
+    parts = [x for x in search._first(10, True)(iter([batch])) if len(x)]
+    assert len(parts) == 1
+    check_ways([SimpleNamespace(maze_id=r.maze_id, way=r.way, walls_to_open=None if r.way is None else r.exit_moves >> 32,
+                                moves=None if r.way is None else r.exit_moves % search.WALL) for r in parts[0].itertuples()], grids)
+
+
 def test_ways_through_the_table(spark):
     path = os.path.join(data_root(), "odd")
     cells = defaultdict(dict)
