@@ -135,6 +135,7 @@ def fit_majority_rule(spark: SparkSession, data_dir: str, out_dir: str | None =
     n = rows.count()
     sets = read_sets(spark, data_dir).where(all_finite("theta")).orderBy("set_id").collect() if n else []
     found = many_starts.drawn_starts(rows, DIM, drawn)
+    rows = stage(many_starts.packed(rows), "blocks")
     if len(found):
         found = found[np.argsort(many_starts.row_sums(rows, found, row_loss, slopes=False)[:, 0], kind="stable")[:kept]]
     starts = np.vstack([np.array([x.theta for x in sets]).reshape(-1, DIM), found])

@@ -3,6 +3,7 @@
 import numpy as np
 import pytest
 
+from gridfit.operators import many_starts
 from gridfit.operators.many_starts import drawn_starts, fit_from_starts, majority_loss, row_sums
 from gridfit.plans import fitting
 
@@ -30,6 +31,24 @@ def test_majority_wins_wherever_the_search_begins(spark, mixed):
     assert models[losses.argmin()] == pytest.approx([2, -1, 5], abs=0.1) and losses.min() < losses[0] - 100
 
 
+def test_starts_that_meet_are_moved_once(mixed, monkeypatch):
+    rows, x, y = mixed
+    moved, sums = [], many_starts.row_sums
+
+    def counted(rows, models, *rest):
+        moved.append(len(models))
+        return sums(rows, models, *rest)
+
+    monkeypatch.setattr(many_starts, "row_sums", counted)
+    starts = np.array([[2.0, -1.0, 5.0 + k / 100] for k in range(20)] + [[-3.0, 4.0, 90.0]])
+    models, losses = fit_from_starts(rows, starts)
+    # Two steps are tried for each way that is still followed: one for each of the two rules.
+    assert moved[0] == 21 and max(moved[3:]) <= 4
+    assert (models[:20] == models[0]).all() and models[0] == pytest.approx([2, -1, 5], abs=0.1)
+    assert losses == pytest.approx([majority_loss(y, x @ m).sum() for m in models], rel=1e-9)
+    assert models[20] == pytest.approx([-3, 4, 90], abs=0.1)
+
+
 def test_any_other_loss_is_accepted(mixed):
     rows, x, y = mixed
     models, losses = fit_from_starts(rows, np.zeros((1, 3)), lambda label, at: (label - at) ** 2)
