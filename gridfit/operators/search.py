@@ -104,7 +104,8 @@ def ways_back(sides: Sides, costs: np.ndarray, exits: np.ndarray) -> list[np.nda
         if not len(at):
             break
         before = np.full(len(at), -1)
-        for beyond, inside, free in sides:
+        # The first side that leads back is taken.
+        for beyond, inside, free in reversed(sides):
             to = beyond[at]
             leads = inside[at] & (costs[at] - costs[to] == np.where(free[at], 1, 1 + WALL))
             before[leads] = to[leads]

@@ -147,6 +147,12 @@ def test_small_mazes_are_searched_together():
                                 moves=None if r.way is None else r.exit_moves % search.WALL) for r in parts[0].itertuples()], grids)
 
 
+def test_of_equal_ways_the_first_side_back_is_taken():
+    sides = search.neighbours(np.zeros(6, np.int64), np.array([2]), np.array([3]))
+    ways = search.ways_back(sides, np.array([0, 1, 2, 1, 2, 3]), np.array([5, 4]))
+    assert [x.tolist() for x in ways] == [[0, 1, 2, 5], [0, 1, 4]]
+
+
 def test_ways_through_the_table(spark):
     path = os.path.join(data_root(), "odd")
     cells = defaultdict(dict)
