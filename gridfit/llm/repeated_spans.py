@@ -10,12 +10,13 @@ by content, and the text that begins there is compared by hashes, only as far as
    every string that belongs to the sample contains. Most names occur once; those suffixes
    and all strings around them are unique and drop out.
 3. *Compare.* Samples with equal names are told apart by the whole stretch of text around
-   them. Where all stretches are equal, every string in them is repeated.
-4. *Merge the rest.* Only where stretches differ, near the ends of a repeat, are the
-   suffixes between samples named one by one and compared.
+   them. Where a stretch occurs again, every string in it is repeated.
+4. *Merge the rest.* Only where stretches differ, near the ends of a repeat, are their bytes
+   brought together by the same name, and the strings between samples compared one by one.
 
 Names are 64-bit hashes; equal ones lie together after a shuffle, which is all that an
-order is needed for here.
+order is needed for here. Samples are shuffled once, and so are the texts: the search for
+differing stretches and the final cut read the same shuffled texts.
 """
 
 from __future__ import annotations
@@ -28,8 +29,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from gridfit.llm.staging import looked_up, staged
-from gridfit.llm.words import PIECE, RollingHash, text_bytes
+from gridfit.llm.staging import staged
+from gridfit.llm.words import PIECE, RollingHash, sliced_by_size, text_bytes
 from gridfit.tables import read_table
 
 LENGTH = 200
@@ -37,15 +38,27 @@ REACH = 128
 GRAM = 8
 #: Bytes behind a sample that all strings belonging to it contain.
 CORE = LENGTH - REACH + 1
+#: Up to this many samples with one name are compared in one task; the strings of more are dealt out singly.
+TOGETHER = 100_000
 
+KEYS = ["key_a", "key_b"]
 SAMPLES = "key_a long, key_b long, first long, last long, name long, stretch long"
+STRETCHES = "key_a long, key_b long, first long, name long, bytes binary"
+SPANS = "key_a long, key_b long, first long, last long"
+
+
+def _names(schema: str) -> list[str]:
+    return [x.split()[0] for x in schema.split(", ")]
 
 
 def _samples(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """For each sample: the strings that belong to it start at ``first`` to ``last``."""
+    """For each sample: the strings that belong to it start at ``first`` to ``last``.
+
+    Where a text goes on repeating itself, the second of the equal samples stands for all that follow.
+    """
     for batch in batches:
-        data, offsets = text_bytes(batch.column(2))
-        keys = [batch.column(k).to_numpy() for k in (0, 1)]
+        data, offsets = text_bytes(batch.column("text"))
+        keys = [batch.column(k).to_numpy() for k in KEYS]
         end = int(offsets[-1])
         for at in range(int(offsets[0]), end, PIECE):
             piece = data[at:min(at + PIECE + LENGTH, end)]
@@ -71,28 +84,84 @@ def _samples(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             name = rolling.spans(sample, sample + CORE)
             # The sample's place within the stretch follows from the stretch's own bytes.
             stretch = rolling.spans(first, last + LENGTH) + (last - first).astype(np.uint64)
+            same = (np.diff(name) == 0) & (np.diff(stretch) == 0) & (np.diff(row) == 0)
+            kept = np.flatnonzero(np.append(True, ~(same & np.append(False, same)[:-1])))
+            last = last[np.append(kept[1:], len(last)) - 1]
+            row, first, name, stretch = row[kept], first[kept], name[kept], stretch[kept]
             from_text = at - offsets[row]
             yield pa.RecordBatch.from_arrays(
                 [pa.array(keys[0][row]), pa.array(keys[1][row]), pa.array(first + from_text),
                  pa.array(last + from_text), pa.array(name.view(np.int64)), pa.array(stretch.view(np.int64))],
-                [x.split()[0] for x in SAMPLES.split(", ")])
+                _names(SAMPLES))
 
 
-def _strings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Names of all strings that start within the given stretches."""
-    for batch in batches:
-        for text, stretches in zip(batch.column(0), batch.column(1), strict=True):
-            data = np.frombuffer(text.as_py().encode(), np.uint8)
-            first, last = (stretches.values.field(x).to_pylist() for x in ("first", "last"))
-            names = []
-            for a, b in zip(first, last, strict=True):
-                start = np.arange(b - a + 1)
-                names.append(RollingHash(data[a:b + LENGTH]).spans(start, start + LENGTH))
-            offsets = pa.array(np.cumsum([0, *map(len, names)]), pa.int32())
-            yield pa.RecordBatch.from_arrays(
-                [stretches.values.field("stretch"),
-                 pa.ListArray.from_arrays(offsets, pa.array(np.concatenate(names).view(np.int64)))],
-                ["stretch", "names"])
+def _stretches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The bytes of the wanted stretches; strings to be dealt out singly have their own names instead."""
+    seen = set()
+    for batch in sliced_by_size(batches):
+        rows = []
+        for *key, text, wanted in zip(*(batch.column(x) for x in (*KEYS, "text", "wanted")), strict=True):
+            key = [x.as_py() for x in key]
+            # One copy of a text is enough.
+            if tuple(key) in seen:
+                continue
+            seen.add(tuple(key))
+            data = text.as_py().encode()
+            for first, last, name, single in zip(*(x.to_pylist() for x in wanted.values.flatten()), strict=True):
+                if single:
+                    start = np.arange(last - first + 1)
+                    strings = RollingHash(np.frombuffer(data, np.uint8)[first:last + LENGTH]).spans(start, start + LENGTH)
+                    rows += [(*key, first + k, x, None) for k, x in enumerate(strings.view(np.int64).tolist())]
+                else:
+                    rows.append((*key, first, name, data[first:last + LENGTH]))
+        if rows:
+            columns = [pa.array(x, pa.int64() if k < 4 else pa.binary()) for k, x in enumerate(zip(*rows, strict=True))]
+            yield pa.RecordBatch.from_arrays(columns, _names(STRETCHES))
+
+
+def _compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The ranges of strings that occur more than once, from stretches in the order of their names."""
+    waiting: list[pa.RecordBatch] = []
+    name = None
+    for batch in filter(len, batches):
+        names = batch.column("name").to_numpy()
+        if names[-1] != name:
+            # The next batch may go on with the last name.
+            cut = int(np.searchsorted(names, names[-1]))
+            yield _repeated([*waiting, batch.slice(0, cut)])
+            waiting, name, batch = [], names[-1], batch.slice(cut)
+        elif not batch.column("bytes")[-1].is_valid:
+            # A string dealt out singly: one row is enough to tell that all that follow are repeated.
+            yield _repeated([*waiting, batch])
+            waiting, batch = [], batch.slice(len(batch) - 1)
+        waiting.append(batch)
+    if waiting:
+        yield _repeated(waiting)
+
+
+def _repeated(parts: list[pa.RecordBatch]) -> pa.RecordBatch:
+    counts, strings = [], []
+    for part in parts:
+        data, offsets = text_bytes(part.column("bytes"))
+        data, offsets = data[offsets[0]:offsets[-1]], offsets - offsets[0]
+        count = np.maximum(np.diff(offsets) - LENGTH + 1, 0)
+        start = np.arange(count.sum()) + np.repeat(offsets[:-1] - np.cumsum(count) + count, count)
+        single = count == 0
+        count[single] = 1
+        string = np.repeat(part.column("name").to_numpy(), count)
+        string[~np.repeat(single, count)] = RollingHash(data).spans(start, start + LENGTH).view(np.int64)
+        counts.append(count)
+        strings.append(string)
+    count = np.concatenate(counts)
+    _, which, times = np.unique(np.concatenate(strings), return_inverse=True, return_counts=True)
+    row = np.repeat(np.arange(len(count)), count)
+    again = np.flatnonzero(times[which] > 1)
+    new = np.flatnonzero(np.append(True, (np.diff(again) > 1) | (np.diff(row[again]) > 0))[:len(again)])
+    begin, end = again[new], again[np.append(new[1:], len(again))[:len(new)] - 1]
+    *keys, first = (np.concatenate([part.column(x).to_numpy() for part in parts]) for x in (*KEYS, "first"))
+    place = np.arange(len(row)) + np.repeat(first - np.cumsum(count) + count, count)
+    return pa.RecordBatch.from_arrays(
+        [pa.array(x) for x in (keys[0][row[begin]], keys[1][row[begin]], place[begin], place[end] + LENGTH)], _names(SPANS))
 
 
 def _join_spans(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -143,35 +212,28 @@ _CUT = pa.schema([("doc_id", pa.int64()), ("n_bytes", pa.int64()), ("kept", pa.b
 def repeated_spans(texts: DataFrame) -> DataFrame:
     """(key_a, key_b, spans): the repeated byte ranges of each text that has any.
 
-    ``texts`` has ``key_a``, ``key_b``, which tell texts apart, and ``text``.
+    ``texts`` has ``key_a``, ``key_b``, which tell texts apart, and ``text``. Its other columns
+    are not needed, but a later join of the same ``texts`` by their keys can reuse the shuffle made here.
     """
-    keys = ["key_a", "key_b"]
-    samples = texts.select(*keys, "text").mapInArrow(_samples, SAMPLES)
-    names = staged(samples.groupBy("name").agg(F.count("*").alias("n"), F.min("stretch").alias("low"),
-                                               F.max("stretch").alias("high"))
-                   .where("n > 1").select("name", (F.col("low") != F.col("high")).alias("mixed")), "names")
-    shared = staged(samples.join(looked_up(names), "name").drop("name"), "shared-samples")
-    whole = shared.where("not mixed").select(*keys, "first", (F.col("last") + LENGTH).alias("last"))
-
-    mixed = shared.where("mixed")
-    stretches = staged(mixed.groupBy("stretch").agg(
-        F.count("*").alias("n"), F.min(F.struct(*keys, "first", "last")).alias("x")), "stretches")
-    copied = (mixed.join(stretches.where("n > 1").select("stretch"), "stretch", "left_semi")
-              .select(*keys, "first", (F.col("last") + LENGTH).alias("last")))
-    wanted = staged(stretches.select("x.*", "stretch").groupBy(*keys)
-                    .agg(F.collect_list(F.struct("first", "last", "stretch")).alias("stretches")), "wanted")
-    strings = (texts.join(looked_up(wanted, "stretches"), keys).select("text", "stretches")
-               .mapInArrow(_strings, "stretch long, names array<long>")
-               .select("stretch", F.posexplode("names").alias("step", "name")))
-    # A text that the table holds twice names its strings twice; that makes them no less repeated.
-    again = (strings.withColumn("n", F.count("*").over(Window.partitionBy("name"))).where("n > 1")
-             .groupBy("stretch").agg(F.collect_set("step").alias("steps")))
-    single = stretches.join(again, "stretch").select("x.*", F.explode("steps").alias("step")).select(
-        *keys, (F.col("first") + F.col("step")).alias("first"),
-        (F.col("first") + F.col("step") + LENGTH).alias("last"))
-    found = (whole.union(copied).union(single).groupBy(*keys)
-             .agg(F.collect_set(F.struct("first", "last")).alias("spans")))
-    return staged(found.mapInArrow(_join_spans, found.schema), "spans")
+    alike = Window.partitionBy("name").orderBy("stretch")
+    whole = alike.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    samples = texts.select(*KEYS, "text").mapInArrow(_samples, SAMPLES).repartition("name")
+    shared = staged(samples.select(
+        "*", F.lag("stretch").over(alike).alias("before"), F.lead("stretch").over(alike).alias("after"),
+        F.min("stretch").over(whole).alias("low"), F.max("stretch").over(whole).alias("high"),
+        F.count("*").over(whole).alias("n")).where("n > 1").select(
+            *KEYS, "first", "last", F.expr("before <=> stretch or after <=> stretch").alias("copied"),
+            # One of each of the stretches that differ is compared with the others.
+            F.expr("if(low != high and not before <=> stretch, name, null)").alias("name"),
+            (F.col("n") > TOGETHER).alias("single")), "shared-samples")
+
+    wanted = shared.where("name is not null").groupBy(*KEYS).agg(F.collect_list(F.struct(
+        "first", F.least("last", F.col("first") + REACH - 1).alias("last"), "name", "single")).alias("wanted"))
+    compared = (texts.join(wanted.hint("shuffle_hash"), KEYS).mapInArrow(_stretches, STRETCHES)
+                .repartition("name").sortWithinPartitions("name").mapInArrow(_compare, SPANS))
+    found = (shared.where("copied").select(*KEYS, "first", (F.col("last") + LENGTH).alias("last")).union(compared)
+             .groupBy(*KEYS).agg(F.collect_set(F.struct("first", "last")).alias("spans")))
+    return found.mapInArrow(_join_spans, found.schema)
 
 
 def _with_spans(documents: DataFrame, kept: Column, text: str) -> DataFrame:
@@ -179,8 +241,7 @@ def _with_spans(documents: DataFrame, kept: Column, text: str) -> DataFrame:
     data = F.coalesce(F.col(text), F.lit(""))
     texts = documents.select(kept, data.alias("text"), F.xxhash64(data).alias("key_a"),
                              F.xxhash64(F.lit(1), data).alias("key_b"))
-    found = repeated_spans(texts)
-    return texts.join(looked_up(found, "spans"), ["key_a", "key_b"], "left").drop("key_a", "key_b")
+    return texts.join(repeated_spans(texts).hint("shuffle_hash"), KEYS, "left").drop(*KEYS)
 
 
 def without_repeats(documents: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
@@ -201,7 +262,9 @@ def shortened_documents(documents: DataFrame) -> DataFrame:
 
     A character that a cut runs through goes as a whole. All rows and other columns stay.
     """
-    rows = _with_spans(documents, F.struct(*documents.columns).alias("row"), "text").select("row", "text", "spans")
+    # The row goes without its text, which lies beside it.
+    row = F.struct(*[F.lit("").alias(x) if x == "text" else F.col(x) for x in documents.columns])
+    rows = _with_spans(documents, row.alias("row"), "text").select("row", "text", "spans")
     schema = rows.select("row", "text").schema
     rows = rows.mapInArrow(_shorten, schema)
     return rows.select(*[F.col("text") if x == "text" else F.col("row")[x].alias(x) for x in documents.columns])

@@ -225,3 +225,23 @@ def test_repeats_are_found_without_sending_large_tables_to_every_task(spark, mon
     found = repeated_spans.without_repeats(documents)
     assert "rightHint=(strategy=broadcast)" not in found._jdf.queryExecution().optimizedPlan().toString()
     assert sorted(map(str, found.collect())) == expected
+
+
+def test_texts_are_shuffled_once_to_find_and_to_cut_repeats(spark, texts):
+    documents = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    for found in (repeated_spans.without_repeats(documents), repeated_spans.shortened_documents(documents)):
+        found.collect()
+        assert "ReusedExchange" in found._jdf.queryExecution().executedPlan().toString()
+
+
+@pytest.mark.parametrize("together", [1, 100_000])
+def test_repeats_with_very_common_beginnings_are_found(spark, documents, monkeypatch, together):
+    expected = sorted(map(str, repeated_spans.without_repeats(documents).collect()))
+    monkeypatch.setattr(repeated_spans, "TOGETHER", together)
+    size = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    before = spark.conf.get(size)
+    spark.conf.set(size, 2)
+    try:
+        assert sorted(map(str, repeated_spans.without_repeats(documents).collect())) == expected
+    finally:
+        spark.conf.set(size, before)
